@@ -58,8 +58,14 @@ def great_circle_km(
     latitude_b: ColumnOrName,
 ) -> Column:
     """Haversine distance between two points: exactly 0 for equal ones, null if one is missing."""
-    across = F.sin(F.radians(column(longitude_b) - column(longitude_a)) / 2)
-    along = F.sin(F.radians(column(latitude_b) - column(latitude_a)) / 2)
-    narrowing = F.cos(F.radians(column(latitude_a))) * F.cos(F.radians(column(latitude_b)))
+    east = column(longitude_b) - column(longitude_a)
+    north = column(latitude_b) - column(latitude_a)
+    return haversine_km(east, north, column(latitude_a), column(latitude_b))
+
+
+def haversine_km(east: Column, north: Column, latitude_a: Column, latitude_b: Column) -> Column:
+    """The distance spanned by differences in longitude and latitude between two latitudes."""
+    across, along = F.sin(F.radians(east) / 2), F.sin(F.radians(north) / 2)
+    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
     half_chord = F.sqrt(along * along + narrowing * across * across)
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))

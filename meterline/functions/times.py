@@ -21,6 +21,10 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Watermarks accept only instants, and drop those up to 1970 as late. A shift by whole days lifts
+# every valid time clear of that and leaves windows aligned to midnight.
+_INSTANT_SHIFT_SECONDS = 720_000 * SECONDS_PER_DAY
+
 
 def parse_time(text: ColumnOrName) -> Column:
     """The time that the text spells, or null unless it is a real time in the accepted spelling."""
@@ -66,13 +70,13 @@ def from_clock_seconds(seconds: ColumnOrName) -> Column:
 
 
 def as_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time, cut to the second and read as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(clock_seconds(time))
+    """A stand-in for a wall-clock time, cut to the second, for watermarks and time windows."""
+    return F.timestamp_seconds(clock_seconds(time) + _INSTANT_SHIFT_SECONDS)
 
 
 def as_wall_clock(instant: ColumnOrName) -> Column:
     """The inverse of `as_instant`."""
-    return from_clock_seconds(F.unix_seconds(column(instant)))
+    return from_clock_seconds(F.unix_seconds(column(instant)) - _INSTANT_SHIFT_SECONDS)
 
 
 def days_spanned(first_second: Column, last_second: Column) -> Column:

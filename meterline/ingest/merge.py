@@ -10,18 +10,15 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.functions.times import clock_seconds, parse_time
 from meterline.operators.cleaning import distinct_records, nan_to_null
 from meterline.operators.joins import join_on_values, look_up, rows_not_in
-from meterline.schema import ARRIVAL_SCHEMA, DROPOFF_TIME, TRIP_COLUMNS, TRIP_IDENTITY
+from meterline.schema import ARRIVAL_SCHEMA, DROPOFF_TIME, RECEIPT, TRIP_COLUMNS, TRIP_IDENTITY
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.stored_table import StoredTable, by_date
 from meterline.sources.tables import read_table
 
-RECEIPT = ("arrived_at", "arrival_id")
-
 
 def _receipt() -> Column:
     """Orders records by arrival. Rows that were stored before the feed began come first."""
@@ -29,13 +26,14 @@ def _receipt() -> Column:
 
 
 def _without_receipt(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({n: F.lit(None).cast(ARRIVAL_SCHEMA[n].dataType) for n in RECEIPT})
+    blank = {name: F.lit(None).cast(ARRIVAL_SCHEMA[name].dataType) for name in RECEIPT}
+    return raw.withColumns(blank).select(*ARRIVAL_SCHEMA.names)
 
 
 def record_store(spark: SparkSession, path: str, raw: DataFrame | None = None) -> StoredTable:
     """The table of distinct raw records at a path. A new one starts with those of `raw`."""
-    store = StoredTable(spark, path, ARRIVAL_SCHEMA, by_date(parse_time(DROPOFF_TIME)))
-    if raw is not None and store.version == 0:
+    store = StoredTable(spark, path, by_date(parse_time(DROPOFF_TIME)))
+    if raw is not None and not store.exists():
         store.write(_without_receipt(distinct_records(raw.select(*TRIP_COLUMNS))))
     return store
 
@@ -54,9 +52,8 @@ def append_new_records(store: StoredTable, arrivals: DataFrame) -> None:
 
 def corrected_store(spark: SparkSession, path: str, raw: DataFrame | None = None) -> StoredTable:
     """The table of trips in their latest version. A new one starts with all rows of `raw`."""
-    schema = StructType([*ARRIVAL_SCHEMA, StructField("action", StringType())])
-    store = StoredTable(spark, path, schema, by_date(parse_time(DROPOFF_TIME)))
-    if raw is not None and store.version == 0:
+    store = StoredTable(spark, path, by_date(parse_time(DROPOFF_TIME)))
+    if raw is not None and not store.exists():
         store.write(_without_receipt(nan_to_null(raw)).withColumn("action", F.lit("kept")))
     return store
 
@@ -85,7 +82,7 @@ def apply_corrections(store: StoredTable, arrivals: DataFrame) -> None:
         join_on_values(latest, versions, TRIP_IDENTITY, "left")
         .where(F.col("stored_receipt").isNull() | (F.col("stored_receipt") < _receipt()))
         .withColumn("action", F.when(F.col("predates_feed"), "updated").otherwise("inserted"))
-        .select(*store.schema.names)
+        .select(*ARRIVAL_SCHEMA.names, "action")
     )
     touched = store.partitions_of(changes)
     if not touched:

@@ -10,10 +10,10 @@ from meterline.functions.times import parse_time
 from meterline.functions.tips import is_tipped
 from meterline.ingest.merge import append_new_records, record_store
 from meterline.operators.cleaning import repair_signs
-from meterline.schema import ARRIVAL_SCHEMA, DROPOFF_TIME
+from meterline.schema import DROPOFF_TIME
 from meterline.sources.scratch import work_folder
 from meterline.sources.stored_table import StoredTable, by_date
-from meterline.sources.tables import empty_table, read_table
+from meterline.sources.tables import read_table
 
 
 def summarize_days(records: DataFrame) -> DataFrame:
@@ -34,8 +34,7 @@ def summarize_days(records: DataFrame) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, path: str) -> StoredTable:
-    schema = summarize_days(empty_table(spark, ARRIVAL_SCHEMA)).schema
-    return StoredTable(spark, path, schema, by_date("dropoff_date"))
+    return StoredTable(spark, path, by_date("dropoff_date"))
 
 
 def refresh_summary(summary: StoredTable, records: StoredTable) -> list[str]:

@@ -15,9 +15,11 @@ from meterline.sources.tables import read_table, table_path
 from meterline.sources.warehouse import CatalogWarehouse, Warehouse
 
 
-def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, declared: StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read CSV files that share a header. Names are normalized, and undeclared types inferred."""
-    return infer_types(normalize_names(read_csv_text(spark, path)), declared)
+    return infer_types(normalize_names(read_csv_text(spark, path, line_breaks)), declared)
 
 
 def export_csv(table: DataFrame, path: str) -> Output:

@@ -41,7 +41,10 @@ def _is_job(signature: inspect.Signature) -> bool:
 def stated_sql(job: Job) -> str | None:
     """The self-contained statement of a job's result, or None if it has none."""
     statement = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_sql(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_shared_sql(statement: str) -> str:
+    """A statement with the shared common table expressions put in front."""
     shared = (files(meterline) / "sql" / "shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

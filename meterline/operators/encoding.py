@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, column, labels_where, total
-from meterline.operators.joins import look_up, may_broadcast, row_bytes, rows_not_in
+from meterline.operators.joins import find_hot_keys, look_up, may_broadcast, row_bytes, rows_not_in
 from meterline.operators.ordering import number_rows
 from meterline.schema import CODE_SCHEMA, ROUTE
 from meterline.sources.tables import constant_rows, constant_table
@@ -132,12 +132,15 @@ def encode(
     *,
     within: Sequence[str] = (),
     unseen: str | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace categories by their codes. An unlisted one gives null; one listed twice its lowest.
 
     `unseen` names a column to add, which lists the columns that held an unlisted, non-null value.
+    `skewed_like` is a table with the same hot values that is cheaper to sample than this one.
     """
     small = _small_domains(codes, domains)
+    sampled = table if skewed_like is None else skewed_like
     code_of = {name: f"_code_{name}" for names in domains.values() for name in names}
     for domain, names in domains.items():
         lowest = (
@@ -146,9 +149,10 @@ def encode(
             .agg(F.min("imputed_value").alias("code"))
         )
         outputs = {name: {"code": code_of[name]} for name in names}
-        table = look_up(
-            table, lowest, "original_value", outputs, within=within, small=domain in small
-        )
+        measured = {"small": domain in small}
+        if domain not in small:
+            measured["hot_keys"] = find_hot_keys(sampled, [(*within, name) for name in names])
+        table = look_up(table, lowest, "original_value", outputs, within=within, **measured)
     if unseen:
         missed = {n: column(n).isNotNull() & column(code).isNull() for n, code in code_of.items()}
         table = table.withColumn(unseen, labels_where(missed))

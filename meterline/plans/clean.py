@@ -5,18 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.times import parse_time
-from meterline.operators.cleaning import (
-    DEFAULT_VALUES,
-    SPARSE_COLUMNS,
-    normalize_names,
-    repaired_trips,
-)
+from meterline.operators.cleaning import DEFAULT_VALUES, SPARSE_COLUMNS, normalize_names
 from meterline.operators.encoding import BOOKED, encode, encode_flags, fit_code_table
-from meterline.operators.features import add_features, parse_times
+from meterline.operators.features import prepared_trips
 from meterline.operators.indicators import (
     indicator_columns,
     indicator_values,
@@ -25,6 +20,7 @@ from meterline.operators.indicators import (
 )
 from meterline.plans.load import LOADED_COLUMNS
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_IDENTITY, TRIP_SCHEMA, require_columns
+from meterline.session import side_by_side
 from meterline.sources.outputs import Output
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.tables import read_table
@@ -60,33 +56,35 @@ def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFra
     return encode_flags(one_hot(trips, "vendor", vendors, reserved=(BOOKED, *LOADED_COLUMNS)))
 
 
-def clean(raw: DataFrame, output: Output) -> dict[str, int]:
-    """Clean and encode raw records and save them, with one shuffle of the full rows.
-
-    Returns the number of trips, and how many of their times were missing or invalid.
-    """
-    records = checked_records(raw)
-    # Removing repeats changes no dictionary, so fitting needs only a scan of a few columns.
-    codes = checkpoint(fit_code_table(records))
-    vendors = indicator_values(records, "vendor")
-
-    tally = Observation()
-    trips = _tally_times(repaired_trips(records), tally)
-    encoded = encode(add_features(parse_times(trips)), codes)
-    output.save(encode_vendor_and_flags(encoded, vendors), codes)
-    log.info("cleaned: %s", tally.get)
-    return tally.get
-
-
-def _tally_times(trips: DataFrame, tally: Observation) -> DataFrame:
-    counts = [F.count("*").alias("trips")]
+def count_bad_times(records: DataFrame) -> dict[str, int]:
+    """How many pickup and dropoff times of the records are missing, and how many are invalid."""
+    counts = []
     for end, name in (("pickup", PICKUP_TIME), ("dropoff", DROPOFF_TIME)):
         missing = F.col(name).isNull()
         counts += [
             F.count_if(missing).alias(f"missing_{end}_times"),
             F.count_if(~missing & parse_time(name).isNull()).alias(f"invalid_{end}_times"),
         ]
-    return trips.observe(tally, *counts)
+    return records.agg(*counts).first().asDict()
+
+
+def clean(raw: DataFrame, output: Output) -> dict[str, int]:
+    """Clean and encode raw records and save them. Returns the result of `count_bad_times`.
+
+    Removing repeats is the one shuffle of whole rows. It changes no dictionary, so all that has
+    to be known beforehand comes from scans of a few columns of the raw records.
+    """
+    records = checked_records(raw)
+    codes, vendors, bad_times = side_by_side(
+        raw.sparkSession,
+        lambda: checkpoint(fit_code_table(records)),
+        lambda: indicator_values(records, "vendor"),
+        lambda: count_bad_times(records),
+    )
+    encoded = encode(prepared_trips(records), codes, skewed_like=records)
+    output.save(encode_vendor_and_flags(encoded, vendors), codes)
+    log.info("cleaned into %s: %s", output.path, bad_times)
+    return bad_times
 
 
 def clean_once(raw: DataFrame, output: Output) -> bool:

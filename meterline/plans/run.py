@@ -14,7 +14,13 @@ from meterline.ingest.deliveries import LINE_KEY, ingest, ingested_output
 from meterline.operators.indicators import indicator_columns
 from meterline.plans.clean import clean, cleaned_output, with_vendor_flags
 from meterline.plans.gazetteer import extend_gazetteer, gazetteer_output
-from meterline.plans.load import LOOKUP_TABLE, TRIPS_TABLE, load_trips, loaded_trips
+from meterline.plans.load import (
+    ENRICHMENT_COLUMNS,
+    LOOKUP_TABLE,
+    TRIPS_TABLE,
+    load_trips,
+    loaded_trips,
+)
 from meterline.plans.report import report_output, save_report
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
 from meterline.sources.paths import SharedPath
@@ -130,4 +136,5 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         cache=read_table(spark, data_dir, "gps_cache"),
     )
     run.start()
-    return run.loaded_trips()
+    loaded, last = run.loaded_trips(), ("other_fields", *ENRICHMENT_COLUMNS)
+    return loaded.select(*loaded.drop(*last).columns, *last)

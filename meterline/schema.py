@@ -58,6 +58,9 @@ ARRIVAL_SCHEMA = StructType(
     [*struct_of(arrival_id=LongType(), arrived_at=TimestampNTZType()), *TRIP_SCHEMA]
 )
 
+# The order in which the feed's records were received.
+RECEIPT = ("arrived_at", "arrival_id")
+
 # The code table: `imputed_value` stands for `original_value` in the domain `column_name`.
 CODE_SCHEMA = struct_of(
     column_name=StringType(), original_value=StringType(), imputed_value=LongType()

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterline.session import side_by_side
 from meterline.sources.csv_files import read_csv, write_csv
 from meterline.sources.paths import SharedPath
 
@@ -65,13 +65,8 @@ class Output:
     def save(self, *frames: DataFrame) -> Output:
         """Save a new version from one frame per table. The tables are written side by side."""
         version = self._next_version()
-        with ThreadPoolExecutor(len(self.tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write), rows, version / name)
-                for name, rows in zip(self.tables, frames, strict=True)
-            ]
-        for write in writes:
-            write.result()
+        named = zip(self.tables, frames, strict=True)
+        side_by_side(self.spark, *[partial(self.write, rows, version / n) for n, rows in named])
         return self
 
     def save_once(self, compute: Callable[[], Sequence[DataFrame]]) -> bool:

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from meterline.functions.columns import ColumnOrName, column
 from meterline.operators.joins import rows_not_in
 from meterline.sources.paths import SharedPath
-from meterline.sources.scratch import checkpoint
 from meterline.sources.tables import empty_table
 
 _PARTITION = "part"
@@ -32,14 +31,12 @@ class StoredTable:
     lists the folders that now make up each partition. A commit can record a batch number, so
     that a batch offered again is recognised. One job at a time may write to a table.
 
-    `partition` gives each row its partition's label. Labels must be few, as dates are.
+    The first write fixes the columns. `partition` gives each row its partition's label; labels
+    must be few, as dates are.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
         self.spark = spark
-        self.schema = schema
         self._root = SharedPath(spark, path)
         self._label = (F.lit("all") if partition is None else partition).alias(_PARTITION)
 
@@ -54,6 +51,9 @@ class StoredTable:
         """The latest batch number that a change recorded."""
         return self._commit(self.version)["batch"]
 
+    def exists(self) -> bool:
+        return self.version > 0
+
     def has_batch(self, batch: int) -> bool:
         last = self.last_batch
         return last is not None and batch <= last
@@ -69,15 +69,19 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Later changes do not affect the frame."""
+        commit = self._commit(self.version)
+        if commit["schema"] is None:
+            raise FileNotFoundError(f"nothing has been written to {self._root}")
+        schema = StructType.fromJson(commit["schema"])
         folders = [
             f"{self._root}/data/{change}/{_PARTITION}={label}"
-            for label, changes in self._commit(self.version)["partitions"].items()
+            for label, changes in commit["partitions"].items()
             if partitions is None or label in partitions
             for change in changes
         ]
         if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def write(
         self, rows: DataFrame, *, replacing: Collection[str] = (), batch: int | None = None
@@ -89,7 +93,8 @@ class StoredTable:
         earlier = self._commit(version)
         change = uuid.uuid4().hex
         folder = self._root / "data" / change
-        labelled = rows.select(*map(column, self.schema.names), self._label)
+        schema = earlier["schema"] or rows.schema.jsonValue()
+        labelled = rows.select(*map(column, StructType.fromJson(schema).names), self._label)
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(str(folder))
 
@@ -97,20 +102,24 @@ class StoredTable:
         for name in folder.names():
             if name.startswith(f"{_PARTITION}="):
                 partitions.setdefault(name.partition("=")[2], []).append(change)
-        commit = {"batch": earlier["batch"] if batch is None else batch, "partitions": partitions}
+        last_batch = earlier["batch"] if batch is None else batch
+        commit = {"schema": schema, "batch": last_batch, "partitions": partitions}
         self._commit_file(version + 1).write_text(json.dumps(commit))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
-        """Add the rows in place of stored ones with their key. The key must fix the partition."""
-        rows = checkpoint(rows)
+        """Add the rows in place of stored ones with their key, which must fix the partition.
+
+        The rows are read several times, so they should be cached or saved.
+        """
         touched = self.partitions_of(rows)
-        kept = rows_not_in(self.read(touched), rows, key)
-        self.write(kept.unionByName(rows), replacing=touched, batch=batch)
+        if self.exists():
+            rows = rows.unionByName(rows_not_in(self.read(touched), rows, key))
+        self.write(rows, replacing=touched, batch=batch)
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / "commits" / f"{version:010d}.json"
 
     def _commit(self, version: int) -> dict:
         if version == 0:
-            return {"batch": None, "partitions": {}}
+            return {"schema": None, "batch": None, "partitions": {}}
         return json.loads(self._commit_file(version).read_text())

@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+STANDARD_TABLES = (
+    "raw_trips",
+    "trip_arrivals",
+    "trip_csv_lines",
+    "coded_trips",
+    "saved_codes",
+    "gps_cache",
+    "geocoder_replies",
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the Parquet file or dataset of a table."""
