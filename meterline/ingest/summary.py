@@ -45,7 +45,7 @@ def refresh_summary(summary: StoredTable, records: StoredTable) -> list[str]:
     """
     version = records.version
     dates = records.changed_since(summary.last_batch or 0)
-    if dates:
+    if dates or not summary.exists():
         summary.write(summarize_days(records.read(dates)), replacing=dates, batch=version)
     return dates
 

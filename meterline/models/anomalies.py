@@ -18,12 +18,14 @@ from meterline.sources.scratch import work_folder
 # A cohort with fewer trips gives way to the next broader one.
 MIN_COHORT_TRIPS = 30
 
-# A normal distribution spans 3.29 standard deviations from its 5th to its 95th percentile.
-QUANTILES = (0.05, 0.5, 0.95)
-DEVIATIONS_SPANNED = 3.29
+# A normal distribution spans 4.65 standard deviations from its 1st to its 99th percentile. The
+# range is this wide so that it takes in a cohort's minorities, such as its rarer tariffs.
+QUANTILES = (0.01, 0.5, 0.99)
+DEVIATIONS_SPANNED = 4.65
 
-# The least standard deviation that is assumed, a tenth of the value. Flat fares have none at all.
-MIN_DEVIATION = 0.1
+# The least standard deviation that is assumed for each measure. Flat fares have none of their
+# own, and a tip as large as the fare is generous rather than suspect.
+MIN_DEVIATIONS = {"duration": 0.1, "distance": 0.1, "fare": 0.1, "tip": 0.3}
 
 ALERT_SCORE = 5.0
 
@@ -70,8 +72,8 @@ def score_against(trips: DataFrame, norms: DataFrame) -> DataFrame:
     for name, value in _measures().items():
         # A distance defines the narrower cohorts, so only all trips together can judge it.
         norm = (F.col("city_cohort_norms") if name == "distance" else narrowest)[name]
-        deviation = F.greatest((norm[2] - norm[0]) / DEVIATIONS_SPANNED, F.lit(MIN_DEVIATION))
-        score = F.abs(value - norm[1]) / deviation
+        deviation = (norm[2] - norm[0]) / DEVIATIONS_SPANNED
+        score = F.abs(value - norm[1]) / F.greatest(deviation, F.lit(MIN_DEVIATIONS[name]))
         findings.append(F.when(score.isNotNull(), record(score=score, measure=F.lit(name))))
     score = F.coalesce("worst.score", F.lit(0.0))
     return compared.withColumn("worst", F.greatest(*findings)).select(

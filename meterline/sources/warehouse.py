@@ -129,7 +129,7 @@ class JdbcWarehouse(Warehouse):
 
     def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
         rows = materialize(rows)
-        rows.write.saveAsTable(self.identifier(name))
+        rows.writeTo(self.identifier(name)).create()
         # Each task commits on its own, so one that is retried after its commit inserts twice.
         expected, loaded = rows.count(), self.read(name).count()
         if loaded != expected:

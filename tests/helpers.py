@@ -124,3 +124,15 @@ def plan_of(frame):
 def files_under(folder):
     """Every file below a folder with its time of change, to show that a run touched none."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class ListeningGeocoder:
+    """Passes requests on to another geocoder, and notes the addresses of each call."""
+
+    def __init__(self, geocoder):
+        self.geocoder = geocoder
+        self.asked = []
+
+    def ask(self, requests):
+        self.asked.append([row["address"] for row in requests.collect()])
+        return self.geocoder.ask(requests)

@@ -1,0 +1,34 @@
+"""A day without trips is no error, except for the models that would have to learn from it."""
+
+import pyarrow.parquet as pq
+import pytest
+
+from meterline.jobs import all_jobs, stated_sql
+from meterline.sources.tables import STANDARD_TABLES, table_path
+from tests.helpers import assert_matches_sql
+
+NEED_EXAMPLES = ("predict_", "impute_payment_type")
+JOBS = {name: job for name, job in all_jobs().items() if ".steps." not in job.__module__}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, awkward_dir):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in STANDARD_TABLES:
+        schema = pq.read_schema(table_path(awkward_dir, name))
+        pq.write_table(schema.empty_table(), table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    job = JOBS[name]
+    if stated_sql(job):
+        assert_matches_sql(job, spark, empty_dir)
+    elif name.startswith(NEED_EXAMPLES):
+        with pytest.raises(ValueError, match="no trips to learn from"):
+            job(spark, empty_dir)
+    elif name == "approx_dictionary_sizes":
+        assert {row["estimate"] for row in job(spark, empty_dir).collect()} == {0}
+    else:
+        assert job(spark, empty_dir).isEmpty()
