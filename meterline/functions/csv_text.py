@@ -21,7 +21,6 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Quantifiers are possessive, so that long fields cost neither backtracking nor stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -30,7 +29,13 @@ def split_fields(line: ColumnOrName) -> Column:
     """The line's fields with their quoting removed, or null if the quoting is broken."""
     line = column(line)
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.rlike(_LINE), F.transform(fields, _unquote))
+
+    def unquoted(found: Column) -> Column:
+        # The search skips what is neither a field nor a comma, so only sound fields add up again.
+        return F.when(F.array_join(found, ",") == line, F.transform(found, _unquote))
+
+    # Passing the fields through a function's argument has them searched for only once.
+    return F.transform(F.array(fields), unquoted)[0]
 
 
 def _unquote(field: Column) -> Column:

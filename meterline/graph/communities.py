@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
-from meterline.operators.graphs import Graph, both_ways, connected_components, follow_labels
+from meterline.operators.graphs import Graph, Send, both_ways, connected_components, follow_labels
 from meterline.operators.joins import look_up
 from meterline.sources.scratch import checkpoint, materialize
 from meterline.sources.tables import read_table
@@ -43,18 +43,20 @@ def _with_volumes(graph: Graph, members: DataFrame) -> DataFrame:
     return look_up(members, volumes, "label", {"label": {"volume": "volume"}}, small=graph.is_small)
 
 
-def _assess(graph: Graph, members: DataFrame, total: float) -> _Division:
+def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Division:
     """Score a division (node, label, degree, volume) and find each node's best move, in one pass."""
     is_loop = F.col("source") == F.col("node")
     ties = (
-        graph.send(members)
+        send(members)
         .groupBy("node", F.col("label").alias("other"), F.col("volume").alias("other_volume"))
         .agg(
             _sum_where(~is_loop, F.col("weight")).alias("tie"),
             _sum_where(is_loop, F.col("weight")).alias("loop"),
         )
     )
-    options = graph.attach(ties, members)
+    fetched = {"node": {name: name for name in ("label", "degree", "volume")}}
+    receivers = graph.edges.select(F.col("target").alias("node"))
+    options = look_up(ties, members, "node", fetched, small=graph.is_small, skewed_like=receivers)
 
     degree, volume, stays = F.col("degree"), F.col("volume"), F.col("other") == F.col("label")
     others_there = F.col("other_volume") - F.when(stays, degree).otherwise(0)
@@ -81,11 +83,11 @@ def _sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
 
 
-def _move_nodes(graph: Graph, total: float) -> DataFrame | None:
+def _move_nodes(graph: Graph, send: Send, total: float) -> DataFrame | None:
     """Labels (node, label) that beat leaving each node alone, or None if there are none."""
     degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     alone = degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")})
-    first = best = _assess(graph, alone, total)
+    first = best = _assess(graph, send, alone, total)
     # Moves made at once can spoil each other. Then only one node in `thinning` gets to move,
     # down to the keenest alone, whose gain is certain.
     thinning = 1
@@ -96,7 +98,7 @@ def _move_nodes(graph: Graph, total: float) -> DataFrame | None:
         moves = (F.col("gain") > 0) & (drawn | (F.col("node") == best.keenest_node))
         label = F.when(moves, F.col("move")).otherwise(F.col("label")).alias("label")
         members = _with_volumes(graph, best.nodes.select("node", label, "degree"))
-        trial = _assess(graph, members, total)
+        trial = _assess(graph, send, members, total)
         gain = trial.modularity - best.modularity
         if gain <= 0:
             thinning *= 2
@@ -115,7 +117,11 @@ def find_communities(graph: Graph) -> DataFrame:
     """Labels (node, label) of connected communities, for weighted edges given in both directions."""
     total = graph.edges.agg(F.sum("weight")).first()[0]
     levels, coarse = [], graph
-    while total and (labels := _move_nodes(coarse, total)) is not None:
+    while total:
+        with coarse.messenger() as send:
+            labels = _move_nodes(coarse, send, total)
+        if labels is None:
+            break
         levels.append(labels)
         communities = labels.select(F.col("label").alias("node")).distinct()
         coarse = Graph(_merged(coarse.relabelled_edges(labels)), communities)

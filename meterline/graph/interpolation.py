@@ -1,14 +1,16 @@
 """Estimating where unlocated places lie from the places that they exchange trips with.
 
 Each such place is put at the trip-weighted mean of its neighbours. For all of them at once that
-is a sparse, symmetric linear system per axis. It is solved by conjugate gradients with the node
-degrees as preconditioner, in the form of Chronopoulos and Gear, which needs one pass over the
-edges and one global sum per step. Plain averaging would take n² steps on a chain of n places.
+is a sparse, symmetric linear system per axis. It is solved by conjugate gradients in the form of
+Chronopoulos and Gear, which needs one global sum per step, with two passes of averaging as the
+preconditioner. Averaging alone would take n² steps on a chain of n places.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,15 @@ from meterline.functions.geometry import CITY, Area
 from meterline.functions.places import is_known_address
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
-from meterline.operators.graphs import Graph, both_ways, own
+from meterline.operators.graphs import Graph, Send, both_ways, own
 from meterline.operators.joins import look_up
 from meterline.sources.scratch import checkpoint, materialize
 from meterline.sources.tables import read_table
 
 AXES = ("longitude", "latitude")
 
-# The solution is accepted once no place is further than this from the mean of its neighbours.
-TOLERANCE_DEGREES = 1e-11
+# The solution is accepted once every place is within this, 0.1 mm, of the mean of its neighbours.
+TOLERANCE_DEGREES = 1e-9
 
 
 @dataclass
@@ -34,7 +36,6 @@ class _Axis:
 
     name: str
     step_size: float = 0.0
-    momentum: float = 0.0
     residual_norm: float = 0.0
 
     def __getitem__(self, vector: str) -> Column:
@@ -44,31 +45,36 @@ class _Axis:
         return {f"{self.name}_{vector}": value for vector, value in vectors.items()}
 
     @property
-    def correction(self) -> Column:
+    def gap(self) -> Column:
         """How far a place is from the mean of its neighbours."""
         return self["residual"] / F.col("degree")
 
+    def correction(self) -> dict[str, Column]:
+        """Aggregate over what a node was sent: its own gap plus the mean of its neighbours'."""
+        share = F.when(F.col("own"), self["residual"]).otherwise(F.col("weight") * self.gap)
+        return self.named(correction=F.sum(share) / own("degree"))
+
     def response(self) -> dict[str, Column]:
         """Aggregate over what a node was sent: the system's matrix times the corrections."""
-        pull = F.when(F.col("own"), self["residual"]).otherwise(-F.col("weight") * self.correction)
-        return self.named(response=F.sum(pull))
+        entry = F.when(F.col("own"), F.col("degree")).otherwise(-F.col("weight"))
+        return self.named(response=F.sum(entry * self["correction"]))
 
     def totals(self) -> dict[str, Column]:
         return self.named(
-            norm=F.sum(self["residual"] * self.correction),
-            curvature=F.sum(self["response"] * self.correction),
+            norm=F.sum(self["residual"] * self["correction"]),
+            curvature=F.sum(self["response"] * self["correction"]),
         )
 
     def advance(self, totals: Row) -> dict[str, Column]:
         """Take the next step, given this one's `totals`, and return the new vectors."""
         norm, curvature = totals[f"{self.name}_norm"], totals[f"{self.name}_curvature"]
-        self.momentum = norm / self.residual_norm if self.step_size else 0.0
-        if self.momentum:
-            curvature -= self.momentum * norm / self.step_size
+        momentum = norm / self.residual_norm if self.step_size else 0.0
+        if momentum:
+            curvature -= momentum * norm / self.step_size
         self.step_size = norm / curvature if curvature > 0 else 0.0
         self.residual_norm = norm
-        direction = self.correction + self.momentum * self["direction"]
-        effect = self["response"] + self.momentum * self["effect"]
+        direction = self["correction"] + momentum * self["direction"]
+        effect = self["response"] + momentum * self["effect"]
         return self.named(
             offset=self["offset"] + self.step_size * direction,
             residual=self["residual"] - self.step_size * effect,
@@ -77,26 +83,27 @@ class _Axis:
         )
 
 
-def _solve(graph: Graph, state: DataFrame, axes: list[_Axis]) -> DataFrame:
+def _solve(send: Send, state: DataFrame, axes: list[_Axis]) -> DataFrame:
     """Iterate until the offsets are settled and `reached` has spread from the anchors to its end."""
-    carried = [name for name in state.columns if name not in ("node", "reached")]
-    gathered = {name: own(name) for name in carried}
-    gathered |= {"reached": F.max("reached"), "was_reached": own("reached")}
+    carried = {name: own(name) for name in state.columns if name != "node"}
+    correcting = carried | {"reached": F.max("reached")}
+    responding = correcting | {"was_reached": own("reached")}
     totals = {
         "spreading": F.bool_or(F.col("reached") != F.col("was_reached")),
-        "error": F.max(F.greatest(*[F.abs(axis.correction) for axis in axes])),
+        "error": F.max(F.greatest(*[F.abs(axis.gap) for axis in axes])),
     }
     for axis in axes:
-        gathered |= axis.response()
+        correcting |= axis.correction()
+        responding |= axis.named(correction=own(axis["correction"])) | axis.response()
         totals |= axis.totals()
+    correcting, responding, totals = map(_aliased, (correcting, responding, totals))
     while True:
-        sent = graph.send(state.select("node", "reached", *carried))
-        state = checkpoint(sent.groupBy("node").agg(*_aliased(gathered)))
-        progress = state.agg(*_aliased(totals)).first()
+        state = send(state).groupBy("node").agg(*correcting)
+        state = checkpoint(send(state).groupBy("node").agg(*responding))
+        progress = state.agg(*totals).first()
         if not progress["spreading"] and (progress["error"] or 0.0) <= TOLERANCE_DEGREES:
             return state
-        for axis in axes:
-            state = state.withColumns(axis.advance(progress))
+        state = state.withColumns(reduce(or_, [axis.advance(progress) for axis in axes]))
 
 
 def _aliased(columns: dict[str, Column]) -> list[Column]:
@@ -122,7 +129,8 @@ def interpolate(edges: DataFrame, anchors: DataFrame, origin: tuple[float, float
     state = checkpoint(inward.groupBy(F.col("target").alias("node")).agg(*_aliased(start)))
     graph = Graph(inward.where(~from_anchor).select("source", "target", "weight"), state)
     points = [(a["offset"] + centre).alias(a.name) for a, centre in zip(axes, origin, strict=True)]
-    return _solve(graph, state, axes).where("reached").select("node", *points)
+    with graph.messenger() as send:
+        return _solve(send, state, axes).where("reached").select("node", *points)
 
 
 def estimate_points(trips: DataFrame, gazetteer: DataFrame, area: Area = CITY) -> DataFrame:

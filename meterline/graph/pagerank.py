@@ -3,56 +3,72 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import total
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
-from meterline.operators.graphs import STEPS_PER_CHECKPOINT, Graph, own
+from meterline.operators.graphs import Graph, own
 from meterline.sources.scratch import checkpoint
 from meterline.sources.tables import read_table
 
+STEPS_PER_CYCLE = 8
+
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each node's `score` along weighted edges, within a relative `tolerance` of the fixed point.
 
-    What the nodes spread evenly is a single number. It is worked out at each checkpoint and held
-    for the steps in between, which saves them a global sum and leaves the fixed point unchanged.
+    Whatever the nodes spread evenly only scales the scores. So every node is simply given 1 in
+    each step, and the scores are scaled at the end. After each cycle of steps, the blend of its
+    results that changes least is the next start (reduced-rank extrapolation, or restarted GMRES).
+    That takes about half as many steps as repeating them until they settle.
     """
     if graph.size == 0:
         return graph.nodes.withColumn("score", F.lit(0.0))
     outgoing = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
-    scores = graph.nodes.join(outgoing, "node", "left").withColumn("score", F.lit(1 / graph.size))
+    names = [f"score_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+    scores = [F.col(name) for name in names]
+    kept = [own(name).alias(name) for name in ("out", *names)]
+    inflows = [F.coalesce(F.sum(s * F.col("weight") / F.col("out")), F.lit(0.0)) for s in scores]
+    changes = [(after - before) / scores[-1] for before, after in pairwise(scores)]
+    products = [F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]
     # If a step moves no score by more than a fraction f, then all steps still to come move none
     # by more than f times this. Half the tolerance is kept for scaling the scores to a sum of 1.
     echo = (1 + math.log(graph.size / (1 - damping))) / (1 - damping)
-    even_share = (1 - damping) / graph.size
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(graph, scores, damping, even_share)
-        scores = checkpoint(scores)
-        mass, passed_on, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("out") > 0, damping * F.col("score")).otherwise(0.0)),
-            F.max(F.abs(F.col("score") / F.col("before") - 1)),
-        ).first()
-        if change * echo <= tolerance / 2:
-            return scores.select("node", (F.col("score") / mass).alias("score"))
-        even_share = (mass - passed_on) / graph.size
+
+    state = graph.nodes.join(outgoing, "node", "left")
+    start, least_change = F.lit(1 / (1 - damping)), math.inf
+    with graph.messenger() as send:
+        while True:
+            state = state.select("node", "out", start.alias(names[0]))
+            for step in range(STEPS_PER_CYCLE):
+                score = (1 + damping * inflows[step]).alias(names[step + 1])
+                state = send(state).groupBy("node").agg(*kept[: step + 2], score)
+            state = checkpoint(state)
+            totals = state.agg(F.sum(scores[-1]), F.max(F.abs(changes[-1])), *products)
+            mass, change, *sums = totals.first()
+            if change * echo <= tolerance / 2:
+                return state.select("node", (scores[-1] / mass).alias("score"))
+            # Plain steps always converge, so blending goes on only while it makes progress.
+            blends = change < least_change / 2
+            start = _steadiest_blend(scores[1:], sums) if blends else scores[-1]
+            least_change = change if blends else least_change
 
 
-def _step(graph: Graph, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
-    inflow = F.coalesce(F.sum(F.col("score") * F.col("weight") / F.col("out")), F.lit(0.0))
-    return (
-        graph.send(scores.select("node", "score", "out"))
-        .groupBy("node")
-        .agg(
-            (even_share + damping * inflow).alias("score"),
-            own("score").alias("before"),
-            own("out").alias("out"),
-        )
-    )
+def _steadiest_blend(scores: list[Column], sums: list[float]) -> Column:
+    """The scores, weighted so that the weights sum to 1 and their changes nearly cancel."""
+    upper = np.zeros((len(scores), len(scores)))
+    upper[np.triu_indices(len(scores))] = sums
+    lengths = np.sqrt(np.diag(upper))
+    cosines = (upper + np.triu(upper, 1).T) / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-13 * np.eye(len(scores)), 1 / lengths) / lengths
+    shares = (weights / weights.sum()).tolist()
+    blend = total(share * score for share, score in zip(shares, scores, strict=True))
+    return F.greatest(blend, F.lit(1.0))
 
 
 def rank_locations(trips: DataFrame) -> DataFrame:

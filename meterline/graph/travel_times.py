@@ -25,17 +25,18 @@ def shortest_paths(graph: Graph, origins: DataFrame) -> DataFrame:
     reached = origins.select("node", start.alias("best"), F.lit(True).alias("improved"))
     onward = record(seconds=F.col("best.seconds") + F.col("cost"), legs=F.col("best.legs") + 1)
     best = F.min(F.when(F.col("own"), F.col("best")).otherwise(onward))
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            reached = (
-                graph.send(reached)
-                .where(F.col("own") | F.col("improved"))
-                .groupBy("node")
-                .agg(best.alias("best"), (~best.eqNullSafe(own("best"))).alias("improved"))
-            )
-        reached = checkpoint(reached)
-        if reached.where("improved").isEmpty():
-            return reached.select("node", "best.*")
+    with graph.messenger() as send:
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                reached = (
+                    send(reached)
+                    .where(F.col("own") | F.col("improved"))
+                    .groupBy("node")
+                    .agg(best.alias("best"), (~best.eqNullSafe(own("best"))).alias("improved"))
+                )
+            reached = checkpoint(reached)
+            if reached.where("improved").isEmpty():
+                return reached.select("node", "best.*")
 
 
 def median_legs(trips: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ a folder. Lines look up their file's header, so a huge file is parsed by many ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import any_of, evaluated_once
@@ -19,6 +19,7 @@ from meterline.functions.csv_text import (
 )
 from meterline.operators.joins import look_up
 from meterline.schema import MEASURE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from meterline.session import on_all_cores
 from meterline.sources.outputs import Output
 from meterline.sources.scratch import checkpoint, materialize, work_folder
 from meterline.sources.tables import read_table
@@ -58,7 +59,8 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("read_no").alias("last"))
         .select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
     )
-    shifted = look_up(counted, blocks, "block", {"block": {"shift": "shift"}}, within=["file_name"])
+    fetched = {"block": {"shift": "shift"}}
+    shifted = look_up(on_all_cores(counted), blocks, "block", fetched, within=["file_name"])
     line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
     return shifted.select("file_name", line_no, "line_text")
 
@@ -82,12 +84,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers, with their header's columns and their own `fields`."""
+    """The non-empty lines below the headers, with their header's columns and their own `fields`.
+
+    A missing value is a null field, and broken quoting makes the whole array null.
+    """
+    fields = F.transform(split_fields("line_text"), null_if_missing)
     carried = {name: name for name in headers.columns if name != "file_name"}
     return (
         look_up(lines, headers, "file_name", {"file_name": carried})
         .where((F.col("line_no") > F.col("header_no")) & (F.col("line_text") != ""))
-        .withColumn("fields", evaluated_once(split_fields("line_text")))
+        .withColumn("fields", evaluated_once(fields))
     )
 
 
@@ -103,7 +109,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         *[(F.array_position("names", n) - 1).cast("int").alias(f"{n}_at") for n in TRIP_COLUMNS],
     )
     texts = split_data_lines(lines, layouts).withColumns(
-        {name: _value_at(F.col(f"{name}_at")) for name in TRIP_COLUMNS}
+        {name: F.get("fields", f"{name}_at") for name in TRIP_COLUMNS}
     )
     reason = (
         F.when(F.col("bad_header"), "bad_header")
@@ -111,7 +117,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(any_of(~is_decimal(name) for name in MEASURE_COLUMNS), "bad_number")
     )
-    others = F.transform("others", lambda f: F.concat(f["name"], F.lit("="), _value_at(f["at"])))
+    others = F.transform(
+        "others", lambda field: F.concat(field["name"], F.lit("="), F.get("fields", field["at"]))
+    )
     return texts.withColumn("reason", reason).select(
         *LINE_KEY,
         "reason",
@@ -121,10 +129,6 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _value_at(index: Column) -> Column:
-    return null_if_missing(F.get("fields", index))
-
-
 def accepted_trips(parsed: DataFrame) -> DataFrame:
     """The trips among parsed lines. Fields beyond the trip columns are kept as `name=text`."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
@@ -161,12 +165,12 @@ def ingest(lines: DataFrame, output: Output) -> Output:
 
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered CSV lines into one typed trip table, whatever their files' headers."""
-    output = ingested_output(spark, work_folder(spark, "ingested"))
-    return ingest(read_table(spark, data_dir, "trip_csv_lines"), output).read("trips")
+    lines = on_all_cores(read_table(spark, data_dir, "trip_csv_lines"))
+    return ingest(lines, ingested_output(spark, work_folder(spark, "ingested"))).read("trips")
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the delivered lines that cannot become trips, each with its reason."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
+    lines = on_all_cores(read_table(spark, data_dir, "trip_csv_lines"))
     rejected = rejected_lines(parse_lines(lines, checkpoint(file_headers(lines))))
     return Output(spark, work_folder(spark, "quarantine")).save(rejected).read()

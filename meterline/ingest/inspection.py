@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.csv_text import INFERRED_TYPES, null_if_missing, type_width
+from meterline.functions.csv_text import INFERRED_TYPES, type_width
 from meterline.ingest.deliveries import file_headers, split_data_lines
 from meterline.schema import TRIP_COLUMNS
+from meterline.session import on_all_cores
 from meterline.sources.scratch import checkpoint
 from meterline.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     """
     headers = checkpoint(file_headers(lines))
     shapes = headers.select("file_name", "header_no", "header_text", F.size("names").alias("width"))
-    value = null_if_missing("field")
+    value = F.col("field")
     evidence = (
         split_data_lines(lines, shapes)
         .where((F.size("fields") == F.col("width")) & (F.col("line_text") != F.col("header_text")))
@@ -72,4 +73,4 @@ def audit_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, which decide what gets its signs repaired."""
-    return column_types(read_table(spark, data_dir, "trip_csv_lines"))
+    return column_types(on_all_cores(read_table(spark, data_dir, "trip_csv_lines")))

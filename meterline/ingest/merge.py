@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import clock_seconds, parse_time
 from meterline.operators.cleaning import distinct_records, nan_to_null
-from meterline.operators.joins import join_on_values, look_up, rows_not_in
+from meterline.operators.joins import join_on_values, look_up, narrowed_to, rows_not_in
 from meterline.schema import ARRIVAL_SCHEMA, DROPOFF_TIME, RECEIPT, TRIP_COLUMNS, TRIP_IDENTITY
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.stored_table import StoredTable, by_date
@@ -46,7 +46,7 @@ def append_new_records(store: StoredTable, arrivals: DataFrame) -> None:
         .agg(F.min(_receipt()).alias("receipt"))
         .select("receipt.*", *TRIP_COLUMNS)
     )
-    stored = store.read(store.partitions_of(earliest))
+    stored = narrowed_to(store.read(store.partitions_of(earliest)), earliest, TRIP_COLUMNS)
     store.write(rows_not_in(earliest, stored, TRIP_COLUMNS))
 
 
@@ -71,7 +71,7 @@ def apply_corrections(store: StoredTable, arrivals: DataFrame) -> None:
         .select("record.*")
     )
     versions = (
-        store.read(store.partitions_of(latest))
+        narrowed_to(store.read(store.partitions_of(latest)), latest, TRIP_IDENTITY)
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.struct(*[F.max(name).alias(name) for name in RECEIPT]).alias("stored_receipt"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, column, labels_where, total
-from meterline.operators.joins import find_hot_keys, look_up, may_broadcast, row_bytes, rows_not_in
+from meterline.operators.joins import look_up, may_broadcast, row_bytes, rows_not_in
 from meterline.operators.ordering import number_rows
 from meterline.schema import CODE_SCHEMA, ROUTE
 from meterline.sources.tables import constant_rows, constant_table
@@ -149,10 +149,8 @@ def encode(
             .agg(F.min("imputed_value").alias("code"))
         )
         outputs = {name: {"code": code_of[name]} for name in names}
-        measured = {"small": domain in small}
-        if domain not in small:
-            measured["hot_keys"] = find_hot_keys(sampled, [(*within, name) for name in names])
-        table = look_up(table, lowest, "original_value", outputs, within=within, **measured)
+        sizing = {"small": domain in small, "skewed_like": sampled}
+        table = look_up(table, lowest, "original_value", outputs, within=within, **sizing)
     if unseen:
         missed = {n: column(n).isNotNull() & column(code).isNull() for n, code in code_of.items()}
         table = table.withColumn(unseen, labels_where(missed))

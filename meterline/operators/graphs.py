@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, column, record
-from meterline.operators.joins import find_hot_keys, look_up, may_broadcast
+from meterline.operators.joins import SALT, HotKeys, look_up, may_broadcast
 from meterline.sources.scratch import checkpoint, materialize
 
 # Steps are chained this many at a time before the lineage is cut and progress is checked.
 STEPS_PER_CHECKPOINT = 4
 
+# A task with fewer links than this would spend its step on being started.
+MIN_LINKS_PER_TASK = 50_000
+
 # The most that the values of one node, which must all be of fixed width, take up in a broadcast.
 _NODE_BYTES = 192
 
+Send = Callable[[DataFrame], DataFrame]
+
 
 class Graph:
     """Directed `edges` (source, target, ...) between `nodes` (node), which are bigint numbers.
 
     Beside its edges each node has a link to itself, marked `own`, with null edge columns. That
-    link carries the node's values into the next step, so a step is one lookup and one aggregation,
-    with no join back to the earlier values. Size and hubs are measured once, for all steps.
+    link carries the node's values into the next step, so a step is one join and one aggregation,
+    with no join back to the earlier values.
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
@@ -34,27 +42,44 @@ class Graph:
         self._links = materialize(marked.unionByName(loops, allowMissingColumns=True))
         self.edges = self._links.where(~F.col("own")).drop("own")
         self.nodes = self._links.where("own").select(F.col("source").alias("node"))
-        self.size = self.nodes.count()
+        self.size, self._link_count = self._links.agg(F.count_if("own"), F.count("*")).first()
         self.is_small = may_broadcast(edges.sparkSession, self.size * _NODE_BYTES)
-        hubs = None if self.is_small else find_hot_keys(self._links, [["source"], ["target"]])
-        self._measured = {"small": self.is_small, "hot_keys": hubs}
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """For each link whose source has `values`: those, the link's columns, and the target `node`."""
-        fetched = {name: name for name in values.columns} | {"node": "_sender"}
-        sent = look_up(self._links, values, "node", {"source": fetched}, **self._measured)
-        delivered = sent.where(F.col("_sender").isNotNull()).drop("_sender")
-        return delivered.withColumnRenamed("target", "node")
 
-    def attach(self, rows: DataFrame, values: DataFrame) -> DataFrame:
-        """Add a node's `values` to rows that name it, of which it has at most one per link."""
-        fetched = {name: name for name in values.columns if name != "node"}
-        return look_up(rows, values, "node", {"node": fetched}, **self._measured)
+    @contextmanager
+    def messenger(self) -> Iterator[Send]:
+        """Yields a function that sends a table of node values along the links.
+
+        Its result has a row for each link whose source has values: those values, the link's
+        columns, and the receiving `node`. The links are laid out once and cached, so no step
+        shuffles them: by receiver if the values may be broadcast, else by salted source.
+        """
+        spark = self._links.sparkSession
+        links = self._links.withColumnRenamed("target", "node")
+        hubs = None if self.is_small else HotKeys(links, [["source"]])
+        if hubs is None:
+            wanted = math.ceil(self._link_count / MIN_LINKS_PER_TASK)
+            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            links = links.repartition(max(1, min(wanted, most)), "node")
+        else:
+            links = hubs.spread(links, ["source"]).repartition("source", SALT)
+            links = links.sortWithinPartitions("source", SALT)
+
+        def send(values: DataFrame) -> DataFrame:
+            values = values.withColumnRenamed("node", "source")
+            if hubs is None:
+                return links.join(F.broadcast(values), "source")
+            return links.join(hubs.copy(values, ["source"]), ["source", SALT]).drop(SALT)
+
+        try:
+            links.persist().count()
+            yield send
+        finally:
+            links.unpersist()
 
     def labelled_edges(self, labels: DataFrame) -> DataFrame:
         """The edges, with the `label` of each end's node as `source_label` and `target_label`."""
         fetched = {end: {"label": f"{end}_label"} for end in ("source", "target")}
-        return look_up(self.edges, labels, "node", fetched, **self._measured)
+        return look_up(self.edges, labels, "node", fetched, small=self.is_small)
 
     def relabelled_edges(self, labels: DataFrame) -> DataFrame:
         """The edges, with both ends replaced by their labels."""
@@ -96,9 +121,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     for level in count():
         labels = graph.nodes.withColumn("label", F.col("node"))
         lowest = F.min_by("label", F.xxhash64("label", F.lit(level))).alias("label")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            labels = graph.send(labels).groupBy("node").agg(lowest)
-        levels.append(materialize(labels))
+        with graph.messenger() as send:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                labels = send(labels).groupBy("node").agg(lowest)
+            levels.append(materialize(labels))
         between = graph.relabelled_edges(levels[-1]).where(F.col("source") != F.col("target"))
         remaining = checkpoint(between.distinct())
         if remaining.isEmpty():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import column, fingerprint, total
 from meterline.schema import SchemaError
 
-# The most that a lookup table may measure to be broadcast, and the setting that changes it.
+# The most that a table may measure to be broadcast, and the setting that changes it.
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_SETTING = "spark.meterline.broadcastBytes"
 
@@ -18,10 +18,10 @@ BROADCAST_SETTING = "spark.meterline.broadcastBytes"
 HOT_KEY_COUNT = 1000
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 1024
+SALT = "_salt"
 
 _ROW_OVERHEAD_BYTES = 32
 _VARYING_TYPES = ("string", "binary", "array", "map", "struct")
-_SALT = "_salt"
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -62,14 +62,44 @@ def rows_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return join_on_values(rows, others.select(*map(column, key)), key, "left_anti")
 
 
-def find_hot_keys(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
-    """Fingerprints of the most frequent values of one or more keys.
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows whose key the batch has; all of them if the batch is large.
+
+    This spares a big table the shuffle when it is joined with a small batch.
+    """
+    wanted = batch.select(fingerprint(key).alias("_wanted"))
+    if not is_small(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), fingerprint(key) == F.col("_wanted"), "left_semi")
+
+
+class HotKeys:
+    """The most frequent values of one or more keys of a table, and how to salt a join for them.
 
     They are judged by a sample. That decides only how a join is spread, never what it returns.
     """
-    values = facts.select(F.explode(F.array(*map(fingerprint, keys))).alias("value"))
-    counts = values.sample(HOT_KEY_SAMPLE, seed=0).groupBy("value").count()
-    return [row["value"] for row in counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)]
+
+    def __init__(self, facts: DataFrame, keys: Sequence[Sequence[str]]) -> None:
+        hashes = F.explode(F.array(*map(fingerprint, keys))).alias("value")
+        counts = facts.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).groupBy("value").count()
+        hottest = counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)
+        self._fingerprints = [row["value"] for row in hottest]
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._salts = min(partitions, MAX_SALTS)
+
+    def spread(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add a `SALT` that scatters the facts of each hot key, even identical ones."""
+        # Unlike a random number, the partition number is the same when a task is retried.
+        salt = F.spark_partition_id() % self._salts
+        return facts.withColumn(SALT, F.when(self._is_hot(key), salt).otherwise(0))
+
+    def copy(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add a `SALT`, repeating the rows of each hot key for every value that it can take."""
+        last = F.when(self._is_hot(key), self._salts - 1).otherwise(0)
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+    def _is_hot(self, key: Sequence[str]) -> Column:
+        return fingerprint(key).isin(self._fingerprints)
 
 
 def look_up(
@@ -80,7 +110,7 @@ def look_up(
     *,
     within: Sequence[str] = (),
     small: bool | None = None,
-    hot_keys: Sequence[int] | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns of a lookup table to facts, keeping every fact. Null matches null.
 
@@ -88,32 +118,23 @@ def look_up(
     {name in the table: name in the result}. `within` names columns of both sides that must agree
     too. A fact that matches several rows of the table comes back once for each.
 
-    A table that measures small is broadcast, and the facts are not shuffled. Otherwise both are
-    shuffled: the facts of each hot key are spread over many tasks, and the key's one table row is
-    copied to all of them. Callers who already know `small` or `hot_keys` save the measuring.
+    A table that measures small is broadcast, and the facts are not shuffled; a caller that has
+    measured it can pass `small`. Otherwise the join is salted for the `HotKeys` of the facts, or
+    of `skewed_like`, a table with the same hot keys that is cheaper to sample.
     """
-    if small is None:
-        small = is_small(table)
-    if not small:
-        if hot_keys is None:
-            hot_keys = find_hot_keys(facts, [(*within, source) for source in outputs])
-        salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-        last_salt = F.when(_is_hot((*within, key), hot_keys), salts - 1).otherwise(0)
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    hot = None
+    if not (is_small(table) if small is None else small):
+        sampled = facts if skewed_like is None else skewed_like
+        hot = HotKeys(sampled, [(*within, source) for source in outputs])
+        table = hot.copy(table, (*within, key))
 
     for source, names in outputs.items():
         on = [*within, source]
         fetched = [column(name).alias(new_name) for name, new_name in names.items()]
         wanted = [*within, column(key).alias(source), *fetched]
-        if small:
+        if hot is None:
             facts = join_on_values(facts, F.broadcast(table.select(*wanted)), on, "left")
         else:
-            # Unlike a random number, the partition number is the same when a task is retried.
-            salt = F.when(_is_hot(on, hot_keys), F.spark_partition_id() % salts).otherwise(0)
-            salted, copies = facts.withColumn(_SALT, salt), table.select(*wanted, _SALT)
-            facts = join_on_values(salted, copies, [*on, _SALT], "left").drop(_SALT)
+            copies = table.select(*wanted, SALT)
+            facts = join_on_values(hot.spread(facts, on), copies, [*on, SALT], "left").drop(SALT)
     return facts
-
-
-def _is_hot(key: Sequence[str], hot_keys: Sequence[int]) -> Column:
-    return fingerprint(key).isin(list(hot_keys))

@@ -9,8 +9,9 @@ from meterline.functions.columns import any_of, column
 from meterline.functions.places import is_known_address
 from meterline.operators.encoding import LOCATION, domain_codes
 from meterline.operators.geocoding import point_columns
-from meterline.operators.joins import look_up, require_unique
+from meterline.operators.joins import is_small, look_up, require_unique
 from meterline.schema import ENDS
+from meterline.session import side_by_side
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import CatalogWarehouse, Warehouse
 
@@ -46,16 +47,20 @@ def enrich(trips: DataFrame, codes: DataFrame, gazetteer: DataFrame) -> DataFram
     The codes meet the gazetteer first, which leaves two lookups on the trips instead of four.
     """
     locations = domain_codes(codes, LOCATION)
-    require_unique(locations, ["imputed_value"], "location codes")
-    require_unique(gazetteer, ["city"], "gazetteer cities")
     places = locations.join(gazetteer, F.col("original_value") == F.col("city"), "left").select(
         "imputed_value", "original_value", "longitude", "latitude"
     )
+    small, *_ = side_by_side(
+        trips.sparkSession,
+        lambda: is_small(places),
+        lambda: require_unique(locations, ["imputed_value"], "location codes"),
+        lambda: require_unique(gazetteer, ["city"], "gazetteer cities"),
+    )
     outputs = {
         f"{end}_location": {"original_value": f"{end}_location_address", **point_columns(end)}
         for end in ENDS
     }
-    enriched = look_up(trips, places, "imputed_value", outputs)
+    enriched = look_up(trips, places, "imputed_value", outputs, small=small)
     return enriched.select(*map(column, trips.columns), *ENRICHMENT_COLUMNS)
 
 
@@ -70,10 +75,12 @@ def load_trips(
     """Load the enriched trips and their location codes. Says for each table if it was new."""
     enriched = enrich(trips, codes, gazetteer)
     layout = {INCOMPLETE: any_of(map(lacks_point, ENDS))}
-    return {
-        trips_table: warehouse.load(trips_table, enriched, layout),
-        lookup_table: warehouse.load(lookup_table, domain_codes(codes, LOCATION)),
-    }
+    loaded = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.load(trips_table, enriched, layout),
+        lambda: warehouse.load(lookup_table, domain_codes(codes, LOCATION)),
+    )
+    return dict(zip((trips_table, lookup_table), loaded, strict=True))
 
 
 def loaded_trips(warehouse: Warehouse, trips_table: str = TRIPS_TABLE) -> DataFrame:

@@ -22,6 +22,7 @@ from meterline.plans.load import (
     loaded_trips,
 )
 from meterline.plans.report import report_output, save_report
+from meterline.session import on_all_cores
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
 from meterline.sources.paths import SharedPath
 from meterline.sources.scratch import work_folder
@@ -132,7 +133,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "run"),
         CatalogWarehouse.scratch(spark),
         RecordedGeocoder(read_table(spark, data_dir, "geocoder_replies")),
-        lines=lambda: read_table(spark, data_dir, "trip_csv_lines"),
+        lines=lambda: on_all_cores(read_table(spark, data_dir, "trip_csv_lines")),
         cache=read_table(spark, data_dir, "gps_cache"),
     )
     run.start()

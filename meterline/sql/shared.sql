@@ -188,13 +188,13 @@ encoded AS NOT MATERIALIZED (
     FROM featured AS t
     JOIN (SELECT source, list_sort(list_distinct(list(vendor))) AS vendors FROM featured GROUP BY 1)
         USING (source)
-    JOIN source_codes AS r ON r.source = t.source AND r.column_name = 'rate_type'
+    LEFT JOIN source_codes AS r ON r.source = t.source AND r.column_name = 'rate_type'
         AND r.original_value IS NOT DISTINCT FROM t.rate_type
-    JOIN source_codes AS p ON p.source = t.source AND p.column_name = 'location'
+    LEFT JOIN source_codes AS p ON p.source = t.source AND p.column_name = 'location'
         AND p.original_value IS NOT DISTINCT FROM t.pu_location
-    JOIN source_codes AS d ON d.source = t.source AND d.column_name = 'location'
+    LEFT JOIN source_codes AS d ON d.source = t.source AND d.column_name = 'location'
         AND d.original_value IS NOT DISTINCT FROM t.do_location
-    JOIN source_codes AS y ON y.source = t.source AND y.column_name = 'payment_type'
+    LEFT JOIN source_codes AS y ON y.source = t.source AND y.column_name = 'payment_type'
         AND y.original_value IS NOT DISTINCT FROM t.payment_type
 ),
 
