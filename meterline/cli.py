@@ -78,10 +78,11 @@ def _run(arguments: argparse.Namespace) -> None:
         geocoder = RecordedGeocoder(spark.read.parquet(arguments.recorded_replies))
     else:
         geocoder = configured_geocoder()
+    path = arguments.input
     inputs = {
-        "deliveries": {"lines": lambda: read_lines(spark, arguments.input)},
-        "csv": {"records": lambda: materialize(read_typed_csv(spark, arguments.input, TRIP_SCHEMA))},
-        "parquet": {"records": lambda: spark.read.parquet(arguments.input)},
+        "deliveries": {"lines": lambda: read_lines(spark, path)},
+        "csv": {"records": lambda: materialize(read_typed_csv(spark, path, TRIP_SCHEMA))},
+        "parquet": {"records": lambda: spark.read.parquet(path)},
     }
     run = TripRun(
         spark,

@@ -4,7 +4,8 @@ SELECT
     column_name,
     original_value,
     row_number() OVER (PARTITION BY column_name ORDER BY imputed_value) + coalesce(
-        (SELECT max(s.imputed_value) FROM saved_codes AS s WHERE s.column_name = f.column_name), -1),
+        (SELECT max(s.imputed_value) FROM saved_codes AS s WHERE s.column_name = f.column_name),
+        -1),
     true
 FROM fitted_codes AS f
 WHERE NOT EXISTS (

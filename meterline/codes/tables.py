@@ -28,6 +28,11 @@ def extended_codes(codes: DataFrame, trips: DataFrame) -> DataFrame:
     return listed.unionByName(added.withColumn("is_new", F.lit(True)))
 
 
+def extend_saved_codes(output: Output, trips: DataFrame, initial: DataFrame) -> Output:
+    """Save the `extended_codes` as the next version of a saved code table, or of `initial`."""
+    return output.save(extended_codes(output.read() if output.is_complete() else initial, trips))
+
+
 def code_changes(codes: DataFrame, trips: DataFrame) -> DataFrame:
     """For each value, whether a refit to the trips would keep, move, add or remove its code."""
     saved = (
@@ -53,9 +58,11 @@ def build_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw trips' new categories to the saved code table, and save the result."""
-    saved = read_table(spark, data_dir, "saved_codes")
-    codes = extended_codes(saved, read_table(spark, data_dir, "raw_trips"))
-    return Output(spark, work_folder(spark, "codes")).save(codes).read()
+    return extend_saved_codes(
+        Output(spark, work_folder(spark, "codes")),
+        read_table(spark, data_dir, "raw_trips"),
+        read_table(spark, data_dir, "saved_codes"),
+    ).read()
 
 
 def diff_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Single lines of comma-separated text with RFC 4180 quoting.
 
 Spark's CSV reader guesses its way past broken quoting and needs one column order for all files.
-These expressions let a job judge each line strictly and against its own file's header.
+These expressions let a job check each line strictly and against its own file's header.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Watermarks accept only instants, and drop those up to 1970 as late. A shift by whole days lifts
 # every valid time clear of that and leaves windows aligned to midnight.
-_INSTANT_SHIFT_SECONDS = 720_000 * SECONDS_PER_DAY
+_INSTANT_SHIFT_DAYS = 720_000
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -71,12 +71,14 @@ def from_clock_seconds(seconds: ColumnOrName) -> Column:
 
 def as_instant(time: ColumnOrName) -> Column:
     """A stand-in for a wall-clock time, cut to the second, for watermarks and time windows."""
-    return F.timestamp_seconds(clock_seconds(time) + _INSTANT_SHIFT_SECONDS)
+    shift = F.expr(f"INTERVAL {_INSTANT_SHIFT_DAYS} DAYS")
+    return F.timestamp_seconds(clock_seconds(column(time) + shift))
 
 
 def as_wall_clock(instant: ColumnOrName) -> Column:
     """The inverse of `as_instant`."""
-    return from_clock_seconds(F.unix_seconds(column(instant)) - _INSTANT_SHIFT_SECONDS)
+    shift = _INSTANT_SHIFT_DAYS * SECONDS_PER_DAY
+    return from_clock_seconds(F.unix_seconds(column(instant)) - shift)
 
 
 def days_spanned(first_second: Column, last_second: Column) -> Column:

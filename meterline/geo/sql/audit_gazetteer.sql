@@ -1,5 +1,6 @@
 WITH usage AS (
-    SELECT address, count(*) FILTER (is_pickup) AS pickups, count(*) FILTER (NOT is_pickup) AS dropoffs
+    SELECT address, count(*) FILTER (is_pickup) AS pickups,
+        count(*) FILTER (NOT is_pickup) AS dropoffs
     FROM (
         SELECT unnest([pu_location, do_location]) AS address, unnest([true, false]) AS is_pickup
         FROM trips

@@ -3,7 +3,9 @@ SELECT
     query_text,
     coalesce(answers.tries, 3) AS tries,
     CASE
-        WHEN answers.tries IS NULL THEN 'failed' WHEN longitude IS NULL THEN 'no_result' ELSE 'found'
+        WHEN answers.tries IS NULL THEN 'failed'
+        WHEN longitude IS NULL THEN 'no_result'
+        ELSE 'found'
     END AS outcome,
     longitude,
     latitude

@@ -11,6 +11,7 @@ from meterline.functions.places import is_known_address, request_text
 from meterline.operators.cleaning import distinct_records, nan_to_null
 from meterline.operators.geocoding import known_addresses, newest_points, point_columns
 from meterline.operators.joins import look_up
+from meterline.plans.gazetteer import current_gazetteer, gazetteer_output
 from meterline.plans.load import (
     ENRICHMENT_COLUMNS,
     FILLED_ENDS,
@@ -59,10 +60,13 @@ def gazetteer_findings(gazetteer: DataFrame, trips: DataFrame, area: Area = CITY
     )
 
 
+def _fresh_points(replies: DataFrame) -> DataFrame:
+    return newest_points(replies).select("query_text", F.struct(*_POINT).alias("fresh"))
+
+
 def refreshed_gazetteer(gazetteer: DataFrame, trips: DataFrame, replies: DataFrame) -> DataFrame:
     """The gazetteer with the newest recorded point for its own and for the trips' addresses."""
     cached = nan_to_null(gazetteer).select("city", F.struct(*_POINT).alias("cached"))
-    fresh = newest_points(replies).select("query_text", F.struct(*_POINT).alias("fresh"))
     action = (
         F.when(F.col("cached").isNull(), "inserted")
         .when(F.col("fresh") != F.col("cached"), "updated")
@@ -70,13 +74,20 @@ def refreshed_gazetteer(gazetteer: DataFrame, trips: DataFrame, replies: DataFra
     )
     return (
         cached.join(known_addresses(trips).toDF("city"), "city", "full")
-        .join(fresh, request_text("city") == F.col("query_text"), "left")
+        .join(_fresh_points(replies), request_text("city") == F.col("query_text"), "left")
         .withColumn("point", F.coalesce("fresh", "cached"))
         .where(F.col("point").isNotNull())
         .select("city", "point.*", action.alias("action"))
     )
 
 
+def refresh_saved_gazetteer(
+    output: Output, trips: DataFrame, replies: DataFrame, cache: DataFrame | None = None
+) -> Output:
+    """Save the `refreshed_gazetteer` as the next version of a saved one, or as the first."""
+    return output.save(refreshed_gazetteer(current_gazetteer(output, cache), trips, replies))
+
+
 def backfill_points(
     warehouse: CatalogWarehouse, replies: DataFrame, trips_table: str = TRIPS_TABLE
 ) -> bool:
@@ -89,12 +100,12 @@ def backfill_points(
         warehouse.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({FILLED_ENDS} int)")
     trips = warehouse.read(trips_table).where(F.col(INCOMPLETE)).drop(INCOMPLETE)
 
-    fresh = checkpoint(newest_points(replies).select("query_text", F.struct(*_POINT).alias("point")))
+    fresh = checkpoint(_fresh_points(replies))
     requests = {
         f"_{end}_request": F.when(lacks_point(end), request_text(f"{end}_location_address"))
         for end in ENDS
     }
-    fetched = {f"_{end}_request": {"point": f"_{end}_point"} for end in ENDS}
+    fetched = {f"_{end}_request": {"fresh": f"_{end}_point"} for end in ENDS}
     answered = look_up(trips.withColumns(requests), fresh, "query_text", fetched)
     found = {end: F.col(f"_{end}_point") for end in ENDS}
     newly_filled = total(point.isNotNull().cast("int") for point in found.values())
@@ -120,12 +131,12 @@ def audit_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the geocoder's newest answers into the cached gazetteer, and save the result."""
-    refreshed = refreshed_gazetteer(
-        read_table(spark, data_dir, "gps_cache"),
+    return refresh_saved_gazetteer(
+        gazetteer_output(spark, work_folder(spark, "gazetteer")),
         read_table(spark, data_dir, "raw_trips"),
         read_table(spark, data_dir, "geocoder_replies"),
-    )
-    return Output(spark, work_folder(spark, "gazetteer")).save(refreshed).read()
+        read_table(spark, data_dir, "gps_cache"),
+    ).read()
 
 
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

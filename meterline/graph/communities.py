@@ -44,7 +44,7 @@ def _with_volumes(graph: Graph, members: DataFrame) -> DataFrame:
 
 
 def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Division:
-    """Score a division (node, label, degree, volume) and find each node's best move, in one pass."""
+    """Score a division (node, label, degree, volume) and find each node's best move."""
     is_loop = F.col("source") == F.col("node")
     ties = (
         send(members)
@@ -63,7 +63,8 @@ def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Divi
     appeal = F.col("tie") - degree * others_there / total
     # A node on its own moves only to a heavier community, or two such nodes would just swap.
     heavier = F.struct("other_volume", "other") > F.struct("volume", "label")
-    offer = F.when(~stays & ((volume > degree) | heavier), F.struct(appeal.alias("appeal"), "other"))
+    may_move = ~stays & ((volume > degree) | heavier)
+    offer = F.when(may_move, F.struct(appeal.alias("appeal"), "other"))
     nodes = materialize(
         options.groupBy("node", "label", "degree", "volume").agg(
             F.max(offer)["other"].alias("move"),
@@ -85,8 +86,8 @@ def _sum_where(condition: Column, value: Column) -> Column:
 
 def _move_nodes(graph: Graph, send: Send, total: float) -> DataFrame | None:
     """Labels (node, label) that beat leaving each node alone, or None if there are none."""
-    degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    alone = degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")})
+    alone = graph.outgoing("weight", "degree")
+    alone = alone.withColumns({"label": F.col("node"), "volume": F.col("degree")})
     first = best = _assess(graph, send, alone, total)
     # Moves made at once can spoil each other. Then only one node in `thinning` gets to move,
     # down to the keenest alone, whose gain is certain.
@@ -114,7 +115,7 @@ def _merged(edges: DataFrame) -> DataFrame:
 
 
 def find_communities(graph: Graph) -> DataFrame:
-    """Labels (node, label) of connected communities, for weighted edges given in both directions."""
+    """Labels (node, label) of connected communities, for weighted edges given both ways."""
     total = graph.edges.agg(F.sum("weight")).first()[0]
     levels, coarse = [], graph
     while total:
@@ -146,14 +147,13 @@ def modularity(graph: Graph, labels: DataFrame) -> float | None:
 
 
 def service_areas(trips: DataFrame) -> tuple[DataFrame, float | None]:
-    """Each location's trips and community, named by its first member; and the modularity reached."""
+    """Each location's trips and community, named by its first member; and the modularity."""
     routes = route_weights(trips.where(F.col("pu_location") != F.col("do_location")))
     locations, edges = number_locations(routes)
     graph = Graph(_merged(both_ways(edges)), locations)
     labels = find_communities(graph)
 
-    trips_at = F.sum("weight").cast("bigint").alias("trips")
-    degrees = graph.edges.groupBy(F.col("source").alias("node")).agg(trips_at)
+    degrees = graph.outgoing("weight", "trips").withColumn("trips", F.col("trips").cast("bigint"))
     members = checkpoint(locations.join(labels, "node").join(degrees, "node"))
     names = members.groupBy("label").agg(F.min("location").alias("first"))
     named = look_up(members, names, "label", {"label": {"first": "community"}})

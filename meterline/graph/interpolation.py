@@ -84,7 +84,7 @@ class _Axis:
 
 
 def _solve(send: Send, state: DataFrame, axes: list[_Axis]) -> DataFrame:
-    """Iterate until the offsets are settled and `reached` has spread from the anchors to its end."""
+    """Iterate until the offsets are settled and `reached` has stopped spreading."""
     carried = {name: own(name) for name in state.columns if name != "node"}
     correcting = carried | {"reached": F.max("reached")}
     responding = correcting | {"was_reached": own("reached")}
@@ -134,7 +134,7 @@ def interpolate(edges: DataFrame, anchors: DataFrame, origin: tuple[float, float
 
 
 def estimate_points(trips: DataFrame, gazetteer: DataFrame, area: Area = CITY) -> DataFrame:
-    """Every location's point: the gazetteer's if that lies in the area, else an estimate or null."""
+    """Every location's point: the gazetteer's if in the area, else an estimate or null."""
     between_places = (
         (F.col("pu_location") != F.col("do_location"))
         & is_known_address("pu_location")

@@ -43,7 +43,9 @@ class _Grid:
     def for_distance(cls, within_km: float, area: Area) -> _Grid:
         side_km = within_km / math.sqrt(2)
         narrowest, widest = area.longitude_km
-        across, along = (2.0 ** math.ceil(math.log2(km / side_km)) for km in (widest, KM_PER_DEGREE))
+        across, along = (
+            2.0 ** math.ceil(math.log2(km / side_km)) for km in (widest, KM_PER_DEGREE)
+        )
         # The margin covers the little that a great circle is shorter than a parallel.
         reach_km = 1.01 * within_km
         return cls(

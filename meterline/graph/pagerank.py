@@ -29,7 +29,6 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     """
     if graph.size == 0:
         return graph.nodes.withColumn("score", F.lit(0.0))
-    outgoing = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
     names = [f"score_{step}" for step in range(STEPS_PER_CYCLE + 1)]
     scores = [F.col(name) for name in names]
     kept = [own(name).alias(name) for name in ("out", *names)]
@@ -40,7 +39,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     # by more than f times this. Half the tolerance is kept for scaling the scores to a sum of 1.
     echo = (1 + math.log(graph.size / (1 - damping))) / (1 - damping)
 
-    state = graph.nodes.join(outgoing, "node", "left")
+    state = graph.nodes.join(graph.outgoing("weight", "out"), "node", "left")
     start, least_change = F.lit(1 / (1 - damping)), math.inf
     with graph.messenger() as send:
         while True:

@@ -54,8 +54,7 @@ def times_from_busiest(trips: DataFrame) -> DataFrame:
     """The fastest chain of legs to everywhere from the location where most prepared trips start."""
     locations, edges = number_locations(median_legs(trips))
     graph = Graph(edges, locations)
-    departures = graph.edges.groupBy(F.col("source").alias("node")).agg(F.sum("trips").alias("all"))
-    origin = departures.orderBy(F.desc("all"), "node").limit(1)
+    origin = graph.outgoing("trips", "departures").orderBy(F.desc("departures"), "node").limit(1)
     paths = shortest_paths(graph, origin)
     return locations.join(paths, "node").select("location", "seconds", "legs")
 

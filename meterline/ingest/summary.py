@@ -17,7 +17,7 @@ from meterline.sources.tables import read_table
 
 
 def summarize_days(records: DataFrame) -> DataFrame:
-    """Trips and tips per dropoff date and borough. `added_trips` are those that the feed brought."""
+    """Trips and tips per dropoff date and borough. `added_trips` came from the feed."""
     return (
         repair_signs(records)
         .groupBy(

@@ -16,12 +16,12 @@ from meterline.sources.outputs import Output
 from meterline.sources.scratch import work_folder
 
 # A cohort with fewer trips gives way to the next broader one.
-MIN_COHORT_TRIPS = 30
+MIN_COHORT_TRIPS = 50
 
-# A normal distribution spans 4.65 standard deviations from its 1st to its 99th percentile. The
-# range is this wide so that it takes in a cohort's minorities, such as its rarer tariffs.
-QUANTILES = (0.01, 0.5, 0.99)
-DEVIATIONS_SPANNED = 4.65
+# The middle 95% of a normal distribution span 3.92 standard deviations. That range takes in a
+# cohort's minorities, yet leaves out the one faulty trip that even the smallest cohort may hold.
+QUANTILES = (0.025, 0.5, 0.975)
+DEVIATIONS_SPANNED = 3.92
 
 # The least standard deviation that is assumed for each measure. Flat fares have none of their
 # own, and a tip as large as the fare is generous rather than suspect.
@@ -31,7 +31,7 @@ ALERT_SCORE = 5.0
 
 
 def _measures() -> dict[str, Column]:
-    """What is judged, on a scale that is logarithmic yet defined for zero and below."""
+    """What is compared, on a scale that is logarithmic yet defined for zero and below."""
     return {
         "duration": F.asinh("date_range"),
         "distance": F.asinh("trip_distance"),
@@ -70,7 +70,7 @@ def score_against(trips: DataFrame, norms: DataFrame) -> DataFrame:
     narrowest = F.coalesce(*[f"{cohort}_norms" for cohort in cohorts])
     findings = []
     for name, value in _measures().items():
-        # A distance defines the narrower cohorts, so only all trips together can judge it.
+        # A distance defines the narrower cohorts, so only all trips together can assess it.
         norm = (F.col("city_cohort_norms") if name == "distance" else narrowest)[name]
         deviation = (norm[2] - norm[0]) / DEVIATIONS_SPANNED
         score = F.abs(value - norm[1]) / F.greatest(deviation, F.lit(MIN_DEVIATIONS[name]))

@@ -51,8 +51,10 @@ def forecast_week(
             F.count_if(week == 0).alias("actual"),
         )
     )
+    city_trips = F.lit(slots.agg(F.sum("history")).first()[0])
+    # One row for each hour of the week, so it is safe to broadcast.
     city_rhythm = slots.groupBy("slot").agg(
-        F.try_divide(F.sum("history"), _total_history(slots)).alias("city_share")
+        F.try_divide(F.sum("history"), city_trips).alias("city_share")
     )
     like_city = F.col("city_share") * F.col("borough_history") / history_weeks
     forecast = (F.col("history") + PRIOR_WEEKS * like_city) / (history_weeks + PRIOR_WEEKS)
@@ -74,10 +76,6 @@ def forecast_week(
     )
 
 
-def _total_history(slots: DataFrame) -> Column:
-    return F.lit(slots.agg(F.sum("history")).first()[0])
-
-
 def forecast_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a week of hourly pickups for each borough, and set it against what happened."""
     week = checkpoint(forecast_week(prepared_trips(read_table(spark, data_dir, "raw_trips"))))

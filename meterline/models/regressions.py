@@ -62,7 +62,8 @@ def train_tip_amount(trips: DataFrame, folder: str) -> float:
 def score_tip_amount(trips: DataFrame, folder: str) -> DataFrame:
     """Add `predicted_tip` from a saved model."""
     scored = saved_model(folder).transform(trips.withColumns(_tip_inputs()))
-    return scored.select(*trips.columns, F.greatest("prediction", F.lit(0.0)).alias("predicted_tip"))
+    tip = F.greatest("prediction", F.lit(0.0))
+    return scored.select(*trips.columns, tip.alias("predicted_tip"))
 
 
 def _duration_categories() -> dict[str, Column]:

@@ -23,7 +23,7 @@ MAX_FARE = 1000.0
 
 
 def stored_and_arrived(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """A data folder's distinct stored trips to learn from, and every record of its feed to score."""
+    """A data folder's distinct stored trips to learn from, and its whole feed to score."""
     arrivals = nan_to_null(read_table(spark, data_dir, "trip_arrivals"))
     stored = prepared_trips(read_table(spark, data_dir, "raw_trips"))
     return stored, add_features(parse_times(repair_values(arrivals)))

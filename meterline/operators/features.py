@@ -9,7 +9,7 @@ from meterline.functions.times import is_weekend, parse_time, seconds_between, w
 from meterline.operators.cleaning import repaired_trips
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME
 
-# A duration outside these bounds, a minute and three hours, says more about the meter than the ride.
+# A duration under a minute or over three hours says more about the meter than the ride.
 PLAUSIBLE_SECONDS = (60, 10_800)
 
 

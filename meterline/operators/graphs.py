@@ -76,6 +76,10 @@ class Graph:
         finally:
             links.unpersist()
 
+    def outgoing(self, measure: str, name: str) -> DataFrame:
+        """For each node that has edges, the sum of one of their columns as `name`."""
+        return self.edges.groupBy(F.col("source").alias("node")).agg(F.sum(measure).alias(name))
+
     def labelled_edges(self, labels: DataFrame) -> DataFrame:
         """The edges, with the `label` of each end's node as `source_label` and `target_label`."""
         fetched = {end: {"label": f"{end}_label"} for end in ("source", "target")}

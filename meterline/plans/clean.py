@@ -103,7 +103,7 @@ def with_vendor_flags(trips: DataFrame, indicators: Sequence[str] | None = None)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and encode the raw trips, save them as CSV with their code table, and read them back."""
+    """Clean and encode the raw trips, and save them as CSV with their code table."""
     output = cleaned_output(spark, work_folder(spark, "cleaned"))
     clean_once(read_table(spark, data_dir, "raw_trips"), output)
     return with_vendor_flags(output.read("trips"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.places import is_known_address
 from meterline.operators.cleaning import nan_to_null
-from meterline.operators.encoding import LOCATION, domain_codes, find_categories
+from meterline.operators.encoding import LOCATION, domain_codes, fit_codes
 from meterline.operators.geocoding import gazetteer_entries, geocode
 from meterline.schema import GAZETTEER_SCHEMA, ROUTE
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
@@ -31,23 +31,26 @@ def missing_addresses(codes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def current_gazetteer(output: Output, cache: DataFrame | None = None) -> DataFrame:
+    """The saved gazetteer. Until there is one, `cache` stands in for it."""
+    if output.is_complete():
+        return output.read().select(*GAZETTEER_SCHEMA.names)
+    if cache is None:
+        return empty_table(output.spark, GAZETTEER_SCHEMA)
+    return nan_to_null(cache.select(*GAZETTEER_SCHEMA.names))
+
+
 def extend_gazetteer(
     output: Output, codes: DataFrame, geocoder: Geocoder, cache: DataFrame | None = None
 ) -> None:
-    """Geocode the locations of a code table that the saved gazetteer lacks, and save the sum.
+    """Geocode the locations of a code table that the `current_gazetteer` lacks, and save the sum.
 
-    Until one is saved, `cache` is the gazetteer. Addresses that got no answer are left out, so
-    that a later run asks again; one without news saves nothing.
+    Addresses that got no answer are left out, so that a later run asks again. A run without news
+    saves nothing.
     """
-    saved = output.is_complete()
-    if saved:
-        known = output.read()
-    elif cache is None:
-        known = empty_table(output.spark, GAZETTEER_SCHEMA)
-    else:
-        known = nan_to_null(cache.select(*GAZETTEER_SCHEMA.names))
+    known = current_gazetteer(output, cache)
     answers = checkpoint(gazetteer_entries(geocode(missing_addresses(codes, known), geocoder)))
-    if not (saved and answers.isEmpty()):
+    if not (output.is_complete() and answers.isEmpty()):
         output.save(known.unionByName(answers))
 
 
@@ -56,7 +59,7 @@ def recorded_gazetteer(spark: SparkSession, data_dir: str, trips: DataFrame) ->
     output = gazetteer_output(spark, work_folder(spark, "gazetteer"))
     extend_gazetteer(
         output,
-        find_categories(trips, {LOCATION: ROUTE}),
+        fit_codes(trips, {LOCATION: ROUTE}),
         RecordedGeocoder(read_table(spark, data_dir, "geocoder_replies")),
         read_table(spark, data_dir, "gps_cache"),
     )

@@ -1,7 +1,8 @@
 SELECT
     pickup_month, column_name, original_value,
-    row_number() OVER (PARTITION BY pickup_month, column_name ORDER BY original_value NULLS LAST) - 1
-        AS imputed_value,
+    row_number() OVER (
+        PARTITION BY pickup_month, column_name ORDER BY original_value NULLS LAST
+    ) - 1 AS imputed_value,
     count(*) AS uses
 FROM (
     SELECT

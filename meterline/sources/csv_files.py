@@ -5,16 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from meterline.functions.columns import column
 from meterline.functions.csv_text import INFERRED_TYPES, null_if_missing, type_width
@@ -40,16 +33,16 @@ def write_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     Null is an empty field and empty text is `""`. Times keep their microseconds, and nested
     columns are written as JSON.
     """
-    flat = table.select(*[_as_field(field).alias(field.name) for field in table.schema])
+    times = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
+    flat = nested_as_json(table).withColumns({name: column(name).cast("string") for name in times})
     writer = flat.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def _as_field(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, _NESTED):
-        return F.to_json(value)
-    return value.cast("string") if isinstance(field.dataType, TimestampNTZType) else value
+def nested_as_json(table: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs into JSON text."""
+    nested = [field.name for field in table.schema if isinstance(field.dataType, _NESTED)]
+    return table.withColumns({name: F.to_json(column(name)) for name in nested})
 
 
 def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType) -> DataFrame:

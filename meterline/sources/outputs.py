@@ -91,6 +91,11 @@ class Output:
             folder.move_to(version / name)
             (version / name / SCHEMA_FILE).write_text(schema.json())
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and half-written versions. They may be deleted while no job uses the path."""
+        versions = {str(self._root / name) for name in self._version_names()}
+        return sorted(versions - {str(self._current_version())})
+
     def _version_names(self) -> list[str]:
         return [name for name in self._root.names() if _VERSION_NAME.fullmatch(name)]
 

@@ -116,6 +116,19 @@ class StoredTable:
             rows = rows.unionByName(rows_not_in(self.read(touched), rows, key))
         self.write(rows, replacing=touched, batch=batch)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders."""
+        partitions = self._commit(self.version)["partitions"]
+        if scattered := [label for label, changes in partitions.items() if len(changes) > 1]:
+            self.write(self.read(scattered), replacing=scattered)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that hold no current rows. They may be deleted while no job uses the table."""
+        partitions = self._commit(self.version)["partitions"]
+        used = {change for changes in partitions.values() for change in changes}
+        data = self._root / "data"
+        return [str(data / name) for name in data.names() if name not in used]
+
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / "commits" / f"{version:010d}.json"
 

@@ -6,17 +6,22 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterline.functions.columns import quoted
 from meterline.operators.cleaning import nan_to_null
+from meterline.sources.csv_files import nested_as_json
 from meterline.sources.paths import SharedPath
 from meterline.sources.scratch import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_JDBC_DEFAULTS = {"batchsize": 10_000, "preferTimestampNTZ": True}
+_STANDARD_RENAME = "ALTER TABLE {} RENAME TO {}"
+_RENAME_STATEMENTS = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {} TO {}"}
 
 
 class Warehouse(ABC):
@@ -58,14 +63,14 @@ class Warehouse(ABC):
         log.info("table %s loaded", name)
         return True
 
-    def _rename(self, name: str, new_name: str) -> None:
-        target = ".".join(map(quoted, (*self._namespace[1:], new_name)))
-        self.spark.sql(f"ALTER TABLE {self.identifier(name)} RENAME TO {target}")
-
     @abstractmethod
     def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
         """Create a new table holding exactly these rows, or raise."""
 
+    @abstractmethod
+    def _rename(self, name: str, new_name: str) -> None:
+        """Give a table an unused name, in a single step."""
+
 
 class CatalogWarehouse(Warehouse):
     """A database of the session's catalog, holding Parquet tables with their files in `folder`.
@@ -91,6 +96,10 @@ class CatalogWarehouse(Warehouse):
             path=self._new_folder(),
         )
 
+    def _rename(self, name: str, new_name: str) -> None:
+        target = f"{quoted(self._namespace[-1])}.{quoted(new_name)}"
+        self.spark.sql(f"ALTER TABLE {self.identifier(name)} RENAME TO {target}")
+
     def swap_partition(self, name: str, partition: str, rows: DataFrame) -> None:
         """Replace the rows of one partition, given as in SQL (`flag = true`), in a single step."""
         folder = self._new_folder()
@@ -109,7 +118,8 @@ def _location(folder: str) -> str:
 class JdbcWarehouse(Warehouse):
     """A SQL database such as PostgreSQL, written over at most `connections` connections.
 
-    `options` are those of Spark's JDBC source, such as `user` and `password`.
+    `options` are those of Spark's JDBC source, such as `user` and `password`. Arrays and other
+    nested columns are stored as JSON text, which every database can hold.
     """
 
     def __init__(
@@ -122,15 +132,29 @@ class JdbcWarehouse(Warehouse):
     ) -> None:
         catalog = f"jdbc_{uuid.uuid4().hex}"
         super().__init__(spark, (catalog, schema) if schema else (catalog,))
-        settings = {"url": url, "numPartitions": connections, "batchsize": 10_000}
+        self._url, self._options = url, dict(options or {})
+        settings = {"url": url, "numPartitions": connections, **_JDBC_DEFAULTS, **self._options}
         spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
-        for option, value in {**settings, **(options or {})}.items():
+        for option, value in settings.items():
             spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
 
     def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
-        rows = materialize(rows)
+        rows = materialize(nested_as_json(rows))
         rows.writeTo(self.identifier(name)).create()
         # Each task commits on its own, so one that is retried after its commit inserts twice.
         expected, loaded = rows.count(), self.read(name).count()
         if loaded != expected:
             raise RuntimeError(f"the database received {loaded} rows instead of {expected}")
+
+    def _rename(self, name: str, new_name: str) -> None:
+        # Spark's own rename leaves the new name unquoted, so the database would change its case.
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for option, value in self._options.items():
+            properties.setProperty(option, str(value))
+        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+            parts = (*self._namespace[1:], name, new_name)
+            *old, new = (mark + part.replace(mark, 2 * mark) + mark for part in parts)
+            statement = _RENAME_STATEMENTS.get(self._url.split(":")[1], _STANDARD_RENAME)
+            connection.createStatement().executeUpdate(statement.format(".".join(old), new))

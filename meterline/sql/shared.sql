@@ -286,7 +286,8 @@ hits AS (
 reply_points AS (FROM hits WHERE hit_position = 1),
 newest_points AS (
     FROM reply_points
-    QUALIFY row_number() OVER (PARTITION BY query_text ORDER BY requested_at DESC, reply_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY query_text ORDER BY requested_at DESC, reply_id DESC)
 ),
 answers AS (
     SELECT query_text, tries, longitude, latitude

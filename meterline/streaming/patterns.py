@@ -134,7 +134,8 @@ class ReversalMatching(StreamingJob):
             .where(F.abs("lag_seconds") <= MATCH_WINDOW_SECONDS)
             .select("reversal_id", "charge_id", "amount", "lag_seconds")
         )
-        rows = pairs.unionByName(reversals.select("reversal_id", "amount"), allowMissingColumns=True)
+        unpaired = reversals.select("reversal_id", "amount")
+        rows = pairs.unionByName(unpaired, allowMissingColumns=True)
         return {"matches": rows.writeStream.format("parquet").option("path", self._table)}
 
     @property

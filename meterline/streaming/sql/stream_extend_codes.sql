@@ -14,7 +14,8 @@ SELECT
     column_name,
     original_value,
     row_number() OVER (PARTITION BY column_name ORDER BY arrived_at, arrival_id, place) + coalesce(
-        (SELECT max(s.imputed_value) FROM saved_codes AS s WHERE s.column_name = f.column_name), -1),
+        (SELECT max(s.imputed_value) FROM saved_codes AS s WHERE s.column_name = f.column_name),
+        -1),
     arrival_id
 FROM first_sightings AS f
 WHERE NOT EXISTS (

@@ -26,8 +26,8 @@ LOCATIONS = [
     "South,Back\\slash\\",
     "South,Two\r\nLines",
     "Éast,Pier",
-    "Éast,Pier",
-    "～Wave,Bay",
+    "E\u0301ast,Pier",
+    "\uff5eWave,Bay",
     "\U0001f695Cab,Rank",
     "South," + "long " * 600,
     "EWR,Airfield",
@@ -65,7 +65,8 @@ OFFSETS = [0, 0, 60, 120, 121, 900, 1801, 3600, 3660, 3661]
 DURATIONS = [60, 60, 60, 61, 61, 63, 600, 0, -300, 3600, 10_800, 86_400, 86_401]
 DELAYS = [0, 1, 600, 600, 7200, 172_800, 172_800.000001, 172_801, -0.5, 900_000]
 AMOUNTS = [0.0, -0.0, 2.5, 2.5, -2.5, 0.1 + 0.2, 1e6, NAN, None]
-POINTS = [(-31.4, 44.6), (-31.41, 44.6), (-31.75, 44.35), (-31.05, 44.85), (-31.2, 44.5), (150, -30)]
+CORNERS = [(-31.75, 44.35), (-31.05, 44.85)]
+POINTS = [(-31.4, 44.6), (-31.41, 44.6), *CORNERS, (-31.2, 44.5), (150, -30)]
 
 
 def _trip(draw):
@@ -94,12 +95,13 @@ def _variant(draw, start, record):
     """The record again: as it is, reversed, corrected, or with a shifted clock."""
     shift = timedelta(seconds=draw.choice([1, 120, 121]))
     times = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
+    valid = [name for name in times if record[name] not in BAD_TIMES]
     changes = [
         {},
         {name: NAN for name in ("extra", "congestion_surcharge") if record[name] is None},
         {"total_amount": -(record["total_amount"] or 0.0)},
         {"tip_amount": 9.0},
-        {n: str(datetime.fromisoformat(record[n]) + shift) for n in times if record[n] not in BAD_TIMES},
+        {n: str(datetime.fromisoformat(record[n]) + shift) for n in valid},
     ]
     return start, record | draw.choice(changes)
 
@@ -130,9 +132,10 @@ def _csv_field(draw, value):
 
 def _csv_lines(draw):
     names = TRIP_SCHEMA.names
+    shouted = ",".join(names[::-1]).upper().replace("_", " ")
     headers = {
         "plain.csv": (",".join(names), names),
-        "spelt 100%+.csv": ("﻿" + ",".join(names[::-1]).upper().replace("_", " "), names[::-1]),
+        "spelt 100%+.csv": (f"\ufeff{shouted}", names[::-1]),
         "notes.csv": ('"Z, Note",Vendor,tip amount,extra ,,Seats', None),
         "clash.csv": ("Tip Amount,tip_amount", ["tip_amount"] * 2),
         "broken.csv": ('vendor,"extra', ["vendor", "extra"]),
@@ -141,7 +144,7 @@ def _csv_lines(draw):
     numbers = ["1", "+1.", "-.5", "1e3", "1E-2", " 1", "1d", "0x1", "Infinity", "nan", "."]
     rows = [{"file_name": "bare.csv", "line_no": 1, "line_text": "vendor,extra"}]
     for file_name, (header, columns) in headers.items():
-        lines = [header, "", header.lstrip("﻿"), 'a"b,1', '"a"b,1', '"open,1', ","]
+        lines = [header, "", header.lstrip("\ufeff"), 'a"b,1', '"a"b,1', '"open,1', ","]
         for _, record in _trips(draw, 15):
             if columns:
                 lines.append(",".join(_csv_field(draw, record[name]) for name in columns))
@@ -200,7 +203,8 @@ def _cache():
 
 def _body(draw):
     hits = [{"latitude": y, "longitude": x, "label": "a ] b"} for x, y in POINTS]
-    hits += [{"longitude": "-31.4", "latitude": 44.6}, {"Longitude": -31.4, "latitude": 44.6}, [], None]
+    hits += [{"longitude": "-31.4", "latitude": 44.6}, {"Longitude": -31.4, "latitude": 44.6}]
+    hits += [[], None]
     good = json.dumps({"data": draw.choices(hits, k=draw.randrange(4))})
     spoilt = [good[:-1], good + " x", f"{good},{good}", f"[{good}]", json.dumps(good), "", None]
     odd = [json.dumps({"data": hits[0]}), json.dumps({"Data": hits}), "null", "{}"]

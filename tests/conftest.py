@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from meterline.operators.joins import BROADCAST_SETTING
 from meterline.session import build_session, session_settings
 from tests import awkward_tables
+from tests.helpers import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +52,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every lookup table count as large, as those of a big run are."""
-    settings = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, NO_BROADCAST):
         yield
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.geo.lookups import geocode_live_service, locate
-from meterline.geo.upkeep import backfill_points, refreshed_gazetteer
+from meterline.geo.upkeep import backfill_points, refresh_saved_gazetteer
 from meterline.operators.encoding import fit_code_table
 from meterline.plans.gazetteer import extend_gazetteer, gazetteer_output
 from meterline.plans.load import FILLED_ENDS, load_archive, loaded_trips
@@ -97,7 +97,8 @@ def test_without_a_service_nothing_is_requested(spark, sample_dir, monkeypatch):
 
 def test_a_second_run_asks_only_for_the_unanswered_addresses(spark, sample_dir, tmp_path):
     codes = fit_code_table(read_table(spark, sample_dir, "raw_trips"))
-    geocoder = ListeningGeocoder(RecordedGeocoder(read_table(spark, sample_dir, "geocoder_replies")))
+    replies = read_table(spark, sample_dir, "geocoder_replies")
+    geocoder = ListeningGeocoder(RecordedGeocoder(replies))
     output = gazetteer_output(spark, tmp_path)
     for _ in range(2):
         extend_gazetteer(output, codes, geocoder)
@@ -108,11 +109,11 @@ def test_a_second_run_asks_only_for_the_unanswered_addresses(spark, sample_dir,
     assert [path.name for path in tmp_path.iterdir()] == ["v000001"]
 
 
-def test_a_second_refresh_keeps_every_entry(spark, awkward_dir):
+def test_a_second_refresh_keeps_every_entry(spark, awkward_dir, tmp_path):
     trips = read_table(spark, awkward_dir, "raw_trips")
     replies = read_table(spark, awkward_dir, "geocoder_replies")
-    once = refreshed_gazetteer(read_table(spark, awkward_dir, "gps_cache"), trips, replies)
-    twice = refreshed_gazetteer(once.drop("action"), trips, replies)
+    cache, output = read_table(spark, awkward_dir, "gps_cache"), gazetteer_output(spark, tmp_path)
+    once, twice = (refresh_saved_gazetteer(output, trips, replies, cache).read() for _ in range(2))
     assert rows_of(twice) == rows_of(once.withColumn("action", F.lit("kept")))
 
 

@@ -141,7 +141,8 @@ def modularity(weights, labels):
 def test_communities_are_connected_and_beat_the_boroughs(spark, data_dir):
     names, weights = weight_matrix(routes_in(data_dir, "pu_location <> do_location"))
     weights += weights.T
-    locations, trips, communities = zip(*rows_of(location_communities(spark, data_dir)), strict=True)
+    rows = rows_of(location_communities(spark, data_dir))
+    locations, trips, communities = zip(*rows, strict=True)
     assert (list(locations), list(trips)) == (names, weights.sum(axis=1).tolist())
 
     labels = np.array([names.index(community) for community in communities])

@@ -171,9 +171,9 @@ def test_cleaning_reports_bad_times_and_is_done_once(spark, tmp_path):
 def test_absent_and_mistyped_columns_are_named(spark, tmp_path):
     raw = raw_table(spark, [trip()]).drop("vendor")
     raw = raw.withColumn("extra", raw["extra"].cast("string"))
-    for job in (lambda: clean(raw, cleaned_output(spark, tmp_path)), lambda: validate(raw, tmp_path)):
+    for job, target in ((clean, cleaned_output(spark, tmp_path)), (validate, tmp_path)):
         with pytest.raises(SchemaError, match="vendor is absent; column extra is string"):
-            job()
+            job(raw, target)
 
 
 def test_validation_loses_no_record_and_counts_each_rule(spark, tmp_path):
@@ -221,4 +221,4 @@ def test_lines_are_numbered_through_files_that_many_tasks_read(spark, tmp_path):
         (tmp_path / name).write_bytes(ending.join(lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = rows_of(read_lines(spark, str(tmp_path)))
-    assert numbered == [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert numbered == [(name, *line) for name in files for line in enumerate(files[name], 1)]

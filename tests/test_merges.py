@@ -3,7 +3,7 @@
 import pytest
 
 from meterline.codes.reuse import decode_with, recode, saved_vendors
-from meterline.codes.tables import extended_codes
+from meterline.codes.tables import extend_saved_codes
 from meterline.ingest import merge
 from meterline.ingest.summary import refresh_summary, summary_table
 from meterline.jobs import stated_sql
@@ -32,7 +32,7 @@ def batches(spark, awkward_dir):
     return merge.split_by_arrival(read_table(spark, awkward_dir, "trip_arrivals"), 3)
 
 
-def test_appending_twice_adds_nothing_and_touches_no_file(spark, awkward_dir, raw, batches, tmp_path):
+def test_appends_repeat_nothing_and_change_no_file(spark, awkward_dir, raw, batches, tmp_path):
     store = merge.record_store(spark, tmp_path, raw)
     before = files_under(tmp_path)
     for batch in (*batches, batches[1]):
@@ -66,9 +66,11 @@ def test_the_summary_is_refreshed_only_on_dates_that_gain_a_trip(spark, tmp_path
     assert rows_of(figures) == [(1, 0, 2.0), (2, 1, 3.0)]
 
 
-def test_extending_a_code_table_again_adds_nothing(spark, awkward_dir, raw):
-    once = extended_codes(read_table(spark, awkward_dir, "saved_codes"), raw).drop("is_new")
-    assert rows_of(extended_codes(once, raw).drop("is_new")) == rows_of(once)
+def test_extending_a_code_table_again_adds_nothing(spark, awkward_dir, raw, tmp_path):
+    initial, output = read_table(spark, awkward_dir, "saved_codes"), Output(spark, tmp_path)
+    once, twice = (extend_saved_codes(output, raw, initial).read() for _ in range(2))
+    assert rows_of(twice.drop("is_new")) == rows_of(once.drop("is_new"))
+    assert once.where("is_new").count() > 0 == twice.where("is_new").count()
 
 
 def test_a_recoded_archive_decodes_as_before(spark, awkward_dir, raw):

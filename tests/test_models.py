@@ -160,7 +160,7 @@ def assert_settled_clusters(points, weights, labels, count, tolerance, max_sprea
     """The clusters are a fixed point of k-means and tight enough. Returns their centres."""
     points, weights, labels = map(np.array, (points, weights, labels))
     assert set(labels) == set(range(count))
-    centres = np.array([np.average(points[labels == n], 0, weights[labels == n]) for n in range(count)])
+    centres = np.array([np.average(points, 0, weights * (labels == n)) for n in range(count)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     own = distances[np.arange(len(points)), labels]
     assert (own <= distances.min(axis=1) + tolerance).all()

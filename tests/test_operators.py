@@ -59,8 +59,9 @@ def test_quantiles_are_exact_across_slices(spark):
             float(draw.randrange(-50, 300))
         )
     counts = [(g, v, n) for g, values in groups.items() for v, n in Counter(values).items()]
+    frame = table(spark, "g string, v double, n long", counts)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_rank_ranges(table(spark, "g string, v double, n long", counts), ["g"], ["v"], "n")
+        ranked = with_rank_ranges(frame, ["g"], ["v"], "n")
     fractions = (0.0, 0.25, 0.5, 0.9, 1.0)
     assert_rows(
         ranked.groupBy("g").agg(*[exact_quantile("v", fraction) for fraction in fractions]),

@@ -1,19 +1,80 @@
-"""Every job that has a statement in SQL returns what DuckDB makes of that statement."""
+"""Every job that has a statement in SQL returns what DuckDB makes of that statement.
 
+On tables this small a job mostly waits, so the checks of one test run ahead on a few threads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 
 from meterline.jobs import all_jobs, stated_sql
-from tests.helpers import assert_matches_sql
+from meterline.sources.tables import STANDARD_TABLES, table_path
+from tests.helpers import NO_BROADCAST, assert_matches_sql
+
+JOBS = all_jobs()
+STATED = [name for name, job in JOBS.items() if stated_sql(job)]
+NEED_EXAMPLES = ("predict_", "impute_payment_type")
+
+
+@pytest.fixture(scope="module")
+def pool():
+    threads = ThreadPoolExecutor(4)
+    yield threads, {}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_ahead(request, spark, pool):
+    """Starts `check(name, session)` for all selected cases of a test, and awaits this one's."""
+    threads, started = pool
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                name = case.callspec.params["name"]
+                started[case.nodeid] = threads.submit(check, name, spark.newSession())
+        started[request.node.nodeid].result()
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, awkward_dir):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in STANDARD_TABLES:
+        schema = pq.read_schema(table_path(awkward_dir, name))
+        pq.write_table(schema.empty_table(), table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(run_ahead, sample_dir, name):
+    run_ahead(lambda name, session: assert_matches_sql(JOBS[name], session, sample_dir))
+
 
-STATED_JOBS = {name: job for name, job in all_jobs().items() if stated_sql(job)}
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_without_broadcasts(run_ahead, awkward_dir, name):
+    def check(name, session):
+        for setting in NO_BROADCAST.items():
+            session.conf.set(*setting)
+        assert_matches_sql(JOBS[name], session, awkward_dir)
 
+    run_ahead(check)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(STATED_JOBS[name], spark, sample_dir)
 
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_are_no_error_unless_a_model_must_learn_from_them(run_ahead, empty_dir, name):
+    def check(name, session):
+        job = JOBS[name]
+        if name in STATED:
+            assert_matches_sql(job, session, empty_dir)
+        elif name.startswith(NEED_EXAMPLES):
+            with pytest.raises(ValueError, match="no trips to learn from"):
+                job(session, empty_dir)
+        elif name == "approx_dictionary_sizes":
+            assert {row["estimate"] for row in job(session, empty_dir).collect()} == {0}
+        else:
+            assert job(session, empty_dir).isEmpty()
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    assert_matches_sql(STATED_JOBS[name], spark, awkward_dir)
+    run_ahead(check)

@@ -30,7 +30,7 @@ def failing(spark):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_an_output_gives_back_exactly_what_was_saved(spark, tmp_path, file_format):
-    texts = ["", None, " a ", 'q"q', "b\\", "x\r\ny\rz\n", "NA", "#", "﻿é", "long" * 9000]
+    texts = ["", None, " a ", 'q"q', "b\\", "x\r\ny\rz\n", "NA", "#", "\ufeffé", "long" * 9000]
     moment = datetime(2023, 3, 12, 2, 30, 0, 123456)
     rows = [(text, 5e-324 + n / 3, moment, [text or "", "a,b"]) for n, text in enumerate(texts)]
     schema = "`a, \"b\".c` string, x double, at timestamp_ntz, parts array<string>"
@@ -45,6 +45,7 @@ def test_a_failed_save_leaves_the_earlier_version_of_every_table(spark, tmp_path
     with pytest.raises(Exception, match="task lost"):
         output.save(spark.range(5), failing(spark))
     assert (output.read("first").count(), output.read("second").count()) == (1, 2)
+    assert output.unused_folders() == [str(tmp_path / "v000002")]
 
 
 def test_saving_once_redoes_only_what_is_half_written(spark, tmp_path):
@@ -95,6 +96,16 @@ def test_a_stored_table_takes_a_batch_once_and_only_whole(spark, tmp_path):
     assert (stored.read().count(), stored.has_batch(1)) == (3, False)
 
 
+def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path)
+    for batch in range(2):
+        stored.write(spark.range(batch, batch + 1), batch=batch)
+    assert stored.unused_folders() == []
+    stored.compact()
+    assert (rows_of(stored.read()), stored.last_batch) == ([(0,), (1,)], 1)
+    assert len(stored.unused_folders()) == 2
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -111,12 +122,12 @@ def warehouse(request, spark, tmp_path):
 
 
 def test_a_table_is_loaded_once_and_without_loss(spark, warehouse, awkward_dir, tmp_path):
-    assert load_parquet(warehouse, "trips", table_path(awkward_dir, "raw_trips"))
+    assert load_parquet(warehouse, "Trips", table_path(awkward_dir, "raw_trips"))
     written = files_under(tmp_path)
-    assert not load_parquet(warehouse, "trips", table_path(awkward_dir, "trip_arrivals"))
+    assert not load_parquet(warehouse, "Trips", table_path(awkward_dir, "trip_arrivals"))
     assert files_under(tmp_path) == written
     raw = nan_to_null(read_table(spark, awkward_dir, "raw_trips"))
-    assert rows_of(warehouse.read("trips")) == rows_of(raw)
+    assert rows_of(warehouse.read("Trips")) == rows_of(raw)
 
 
 def test_a_failed_load_leaves_no_table_behind(spark, warehouse):
