@@ -73,7 +73,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark = build_session()
+    # Without a metastore, tables loaded into the catalog would end with this process.
+    catalog = "in-memory" if arguments.jdbc_url else "hive"
+    spark = SparkSession.getActiveSession() or build_session(
+        settings={"spark.sql.catalogImplementation": catalog}
+    )
     if arguments.recorded_replies:
         geocoder = RecordedGeocoder(spark.read.parquet(arguments.recorded_replies))
     else:

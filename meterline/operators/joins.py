@@ -17,14 +17,21 @@ BROADCAST_SETTING = "spark.meterline.broadcastBytes"
 # A key that is not among the 1000 most frequent holds less than a thousandth of the rows.
 HOT_KEY_COUNT = 1000
 HOT_KEY_SAMPLE = 0.01
+
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
 MAX_SALTS = 1024
 SALT = "_salt"
 
 _ROW_OVERHEAD_BYTES = 32
 _VARYING_TYPES = ("string", "binary", "array", "map", "struct")
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast. None may where the session turns that off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     return size_in_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
@@ -76,7 +83,7 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFr
 class HotKeys:
     """The most frequent values of one or more keys of a table, and how to salt a join for them.
 
-    They are judged by a sample. That decides only how a join is spread, never what it returns.
+    They are found in a sample. That decides only how a join is spread, never what it returns.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[Sequence[str]]) -> None:
@@ -85,12 +92,14 @@ class HotKeys:
         hottest = counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)
         self._fingerprints = [row["value"] for row in hottest]
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._salts = min(partitions, MAX_SALTS)
+        self._salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
 
     def spread(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add a `SALT` that scatters the facts of each hot key, even identical ones."""
-        # Unlike a random number, the partition number is the same when a task is retried.
-        salt = F.spark_partition_id() % self._salts
+        # A retried task must salt its rows as before. That rules out random numbers, and also
+        # doubles, which may be sums whose last digits depend on the order of adding.
+        stable = [column(name) for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *stable), self._salts)
         return facts.withColumn(SALT, F.when(self._is_hot(key), salt).otherwise(0))
 
     def copy(self, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from meterline.functions.columns import column
 from meterline.functions.times import clock_seconds, days_spanned, seconds_between
 from meterline.operators.cleaning import distinct_records, nan_to_null
 from meterline.operators.features import add_features, parse_times
+from meterline.operators.joins import narrowed_to
 from meterline.schema import PICKUP_TIME, ROUTE, TRIP_IDENTITY
 from meterline.sources.tables import read_table
 
@@ -29,8 +30,9 @@ def reversal_groups(raw: DataFrame) -> DataFrame:
         .when(F.col("charges") == F.col("reversals"), "cancelled")
         .otherwise("unbalanced")
     )
+    concerned = narrowed_to(raw, raw.where(amount < 0), TRIP_IDENTITY)
     return (
-        distinct_records(raw)
+        distinct_records(concerned)
         .where(amount != 0)
         .groupBy(*TRIP_IDENTITY, F.abs(amount).alias("amount"))
         .agg(F.count_if(amount > 0).alias("charges"), F.count_if(amount < 0).alias("reversals"))

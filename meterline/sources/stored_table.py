@@ -39,6 +39,7 @@ class StoredTable:
         self.spark = spark
         self._root = SharedPath(spark, path)
         self._label = (F.lit("all") if partition is None else partition).alias(_PARTITION)
+        self._clustering = () if partition is None else (_PARTITION,)
 
     @property
     def version(self) -> int:
@@ -96,7 +97,8 @@ class StoredTable:
         schema = earlier["schema"] or rows.schema.jsonValue()
         labelled = rows.select(*map(column, StructType.fromJson(schema).names), self._label)
         # Rebalancing gives a small partition one file and splits a large one among tasks.
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(str(folder))
+        balanced = labelled.hint("rebalance", *self._clustering)
+        balanced.write.partitionBy(_PARTITION).parquet(str(folder))
 
         partitions = {k: v for k, v in earlier["partitions"].items() if k not in replacing}
         for name in folder.names():

@@ -11,11 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterline.jobs import stated_sql, with_shared_sql
-from meterline.operators.joins import BROADCAST_SETTING
 from meterline.schema import ARRIVAL_SCHEMA, TRIP_SCHEMA
 from meterline.sources.tables import STANDARD_TABLES, table_path
 
-NO_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ORDINARY_TRIP = {
     "vendor": "Acme Cabs, Inc.",

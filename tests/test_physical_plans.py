@@ -6,6 +6,7 @@ import pytest
 
 from meterline.jobs import all_jobs
 from meterline.operators.geocoding import geocode, known_addresses
+from meterline.operators.graphs import Graph
 from meterline.sources.geocoders import RecordedGeocoder
 from meterline.sources.tables import read_table
 from tests.helpers import plan_of
@@ -52,6 +53,17 @@ def test_ranks_are_limited_before_the_shuffle(spark, sample_dir):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(result))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_step_through_a_graph_does_not_shuffle_its_links(spark):
+    edges = spark.range(1000).selectExpr("id % 50 AS source", "id % 37 AS target")
+    graph = Graph(edges, spark.range(50).toDF("node"))
+    with graph.messenger() as send:
+        plan = plan_of(send(graph.nodes).groupBy("node").count())
+    # Only sums that have been aggregated within their task may travel, and only in a large graph.
+    above_links = plan.partition("InMemoryTableScan")[0]
+    assert above_links.count("Exchange") == (0 if graph.is_small else 1)
+
+
 def test_a_reply_is_parsed_once_and_only_if_it_succeeded(spark, sample_dir):
     plan = plan_of(JOBS["best_geocode_hit"](spark, sample_dir))
     assert plan.count("parseJson") == 1
