@@ -53,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
         default="csv",
         help="of cleaned trips, code table and gazetteer; parquet suits large runs",
     )
+    run.add_argument("--time-format", help="Spark pattern of the times, if not yyyy-MM-dd HH:mm:ss")
+    run.add_argument("--strict", action="store_true", help="fail on invalid times and flags")
     run.add_argument("--trips-table", default=TRIPS_TABLE)
     run.add_argument("--lookup-table", default=LOOKUP_TABLE)
     run.add_argument("--database", help="catalog database, or schema of the SQL database")
@@ -97,6 +99,8 @@ def _run(arguments: argparse.Namespace) -> None:
         trips_table=arguments.trips_table,
         lookup_table=arguments.lookup_table,
         file_format=arguments.output_format,
+        time_format=arguments.time_format,
+        strict=arguments.strict,
         **inputs[arguments.input_format],
     )
     print(json.dumps(run.start(arguments.stage or STAGES, arguments.redo)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterline.functions.places import borough_of
 from meterline.functions.times import is_weekend, parse_time, seconds_between, week_of_month
@@ -13,6 +14,20 @@ from meterline.schema import DROPOFF_TIME, PICKUP_TIME
 PLAUSIBLE_SECONDS = (60, 10_800)
 
 
+def respell_times(records: DataFrame, pattern: str) -> DataFrame:
+    """Bring time texts in another Spark datetime pattern into the spelling that is accepted.
+
+    Text that does not fit the pattern stays as it is, to be counted as invalid later.
+    """
+    # Only the CSV parser reads a zoneless time by a pattern without failing on bad text.
+    options = {"timestampNTZFormat": pattern, "sep": "\t"}
+    respelt = {}
+    for name in (PICKUP_TIME, DROPOFF_TIME):
+        time = F.from_csv(name, "time timestamp_ntz", options)["time"]
+        respelt[name] = F.coalesce(F.substring_index(time.cast("string"), ".", 1), name)
+    return records.withColumns(respelt)
+
+
 def parse_times(trips: DataFrame) -> DataFrame:
     """Turn both time texts into wall-clock times, or null where they are not valid."""
     return trips.withColumns({name: parse_time(name) for name in (PICKUP_TIME, DROPOFF_TIME)})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import parse_time
 from meterline.operators.cleaning import DEFAULT_VALUES, SPARSE_COLUMNS, normalize_names
-from meterline.operators.encoding import BOOKED, encode, encode_flags, fit_code_table
-from meterline.operators.features import prepared_trips
+from meterline.operators.encoding import BOOKED, encode, encode_flags, fit_code_table, fixed_code
+from meterline.operators.features import prepared_trips, respell_times
 from meterline.operators.indicators import (
     indicator_columns,
     indicator_values,
@@ -44,11 +44,11 @@ def cleaned_output(spark: SparkSession, path: str, file_format: str = "csv") ->
     return Output(spark, path, ("trips", "codes"), file_format)
 
 
-def checked_records(raw: DataFrame) -> DataFrame:
+def checked_records(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """The records under normalized column names, provided that cleaning can work on them."""
     records = normalize_names(raw)
     require_columns(records, [TRIP_SCHEMA[name] for name in NEEDED_COLUMNS])
-    return records
+    return respell_times(records, time_format) if time_format else records
 
 
 def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFrame:
@@ -56,35 +56,49 @@ def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFra
     return encode_flags(one_hot(trips, "vendor", vendors, reserved=(BOOKED, *LOADED_COLUMNS)))
 
 
-def count_bad_times(records: DataFrame) -> dict[str, int]:
-    """How many pickup and dropoff times of the records are missing, and how many are invalid."""
+def count_bad_values(records: DataFrame) -> dict[str, int]:
+    """How many times and flags of the records are missing, and how many are invalid."""
+    flag = "store_and_fwd_flag"
+    readings = {
+        "pickup_times": (PICKUP_TIME, parse_time(PICKUP_TIME)),
+        "dropoff_times": (DROPOFF_TIME, parse_time(DROPOFF_TIME)),
+        "flags": (flag, fixed_code(flag, flag)),
+        "trip_types": ("trip_type", fixed_code("trip_type", BOOKED)),
+    }
     counts = []
-    for end, name in (("pickup", PICKUP_TIME), ("dropoff", DROPOFF_TIME)):
+    for subject, (name, reading) in readings.items():
         missing = F.col(name).isNull()
         counts += [
-            F.count_if(missing).alias(f"missing_{end}_times"),
-            F.count_if(~missing & parse_time(name).isNull()).alias(f"invalid_{end}_times"),
+            F.count_if(missing).alias(f"missing_{subject}"),
+            F.count_if(~missing & reading.isNull()).alias(f"invalid_{subject}"),
         ]
     return records.agg(*counts).first().asDict()
 
 
-def clean(raw: DataFrame, output: Output) -> dict[str, int]:
-    """Clean and encode raw records and save them. Returns the result of `count_bad_times`.
+def clean(
+    raw: DataFrame, output: Output, time_format: str | None = None, strict: bool = False
+) -> dict[str, int]:
+    """Clean and encode raw records and save them. Returns the result of `count_bad_values`.
+
+    Invalid times and flags become null, unless `strict` makes them an error.
 
     Removing repeats is the one shuffle of whole rows. It changes no dictionary, so all that has
     to be known beforehand comes from scans of a few columns of the raw records.
     """
-    records = checked_records(raw)
-    codes, vendors, bad_times = side_by_side(
+    records = checked_records(raw, time_format)
+    codes, vendors, bad_values = side_by_side(
         raw.sparkSession,
         lambda: checkpoint(fit_code_table(records)),
         lambda: indicator_values(records, "vendor"),
-        lambda: count_bad_times(records),
+        lambda: count_bad_values(records),
     )
+    invalid = {kind: n for kind, n in bad_values.items() if n and kind.startswith("invalid")}
+    if strict and invalid:
+        raise ValueError(f"the records hold values that cleaning would lose: {invalid}")
     encoded = encode(prepared_trips(records), codes, skewed_like=records)
     output.save(encode_vendor_and_flags(encoded, vendors), codes)
-    log.info("cleaned into %s: %s", output.path, bad_times)
-    return bad_times
+    log.info("cleaned into %s: %s", output.path, bad_values)
+    return bad_values
 
 
 def clean_once(raw: DataFrame, output: Output) -> bool:

@@ -53,6 +53,8 @@ class TripRun:
     trips_table: str = TRIPS_TABLE
     lookup_table: str = LOOKUP_TABLE
     file_format: str = "csv"
+    time_format: str | None = None
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if (self.lines is None) == (self.records is None):
@@ -109,7 +111,7 @@ class TripRun:
 
     def _clean(self) -> None:
         raw = self.records() if self.records else self.ingested.read("trips").drop(*LINE_KEY)
-        clean(raw, self.cleaned)
+        clean(raw, self.cleaned, self.time_format, self.strict)
 
     def _geocode(self) -> None:
         extend_gazetteer(self.gazetteer, self.cleaned.read("codes"), self.geocoder, self.cache)

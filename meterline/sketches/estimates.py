@@ -64,18 +64,20 @@ def heavy_routes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """The routes that hold at least `share` of the records with a route.
 
     A first scan counts records per hash bucket. A heavy route makes its bucket heavy, and at most
-    1 / `share` buckets can be. The second scan counts only their routes, a fiftieth of all at most.
+    1 / `share` buckets can be. The second scan counts only their routes, about one in fifty.
     """
     bucket = F.pmod(F.xxhash64(*ROUTE), F.lit(int(50 / share)))
     routes = raw.select(*ROUTE).dropna()
     buckets = checkpoint(routes.groupBy(bucket.alias("bucket")).count())
     records = buckets.agg(F.sum("count")).first()[0] or 0
-    heavy = [row["bucket"] for row in buckets.where(F.col("count") >= share * records).collect()]
+    is_heavy = F.try_divide("count", F.lit(records)) >= share
+    heavy = [row["bucket"] for row in buckets.where(is_heavy).collect()]
     return (
         routes.where(bucket.isin(heavy))
         .groupBy(*ROUTE)
-        .agg(F.count("*").alias("estimate"))
-        .where(F.col("estimate") >= share * records)
+        .count()
+        .where(is_heavy)
+        .withColumnRenamed("count", "estimate")
         .withColumn("total_records", F.lit(records).cast("bigint"))
     )
 

@@ -40,12 +40,15 @@ class StoredTable:
         self._root = SharedPath(spark, path)
         self._label = (F.lit("all") if partition is None else partition).alias(_PARTITION)
         self._clustering = () if partition is None else (_PARTITION,)
+        commits = [name for name in (self._root / "commits").names() if name.endswith(".json")]
+        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
 
     @property
     def version(self) -> int:
         """How many changes have been committed."""
-        names = (self._root / "commits").names()
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        while self._commit_file(self._version + 1).exists():
+            self._version += 1
+        return self._version
 
     @property
     def last_batch(self) -> int | None:

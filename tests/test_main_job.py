@@ -168,6 +168,17 @@ def test_cleaning_reports_bad_times_and_is_done_once(spark, tmp_path):
     assert not clean_once(raw, output)
 
 
+def test_strict_cleaning_fails_unless_it_can_read_every_time(spark, tmp_path):
+    raw = raw_table(spark, [trip(lpep_pickup_datetime="Mar 12, 2023 02:30 AM")])
+    output = cleaned_output(spark, tmp_path)
+    with pytest.raises(ValueError, match="invalid_pickup_times"):
+        clean(raw, output, strict=True)
+    assert not output.is_complete()
+    clean(raw, output, time_format="MMM d, yyyy hh:mm a", strict=True)
+    pickup, dropoff = output.read().first()[:2]
+    assert (str(pickup), str(dropoff)) == ("2023-03-12 02:30:00", "2023-11-01 08:10:00")
+
+
 def test_absent_and_mistyped_columns_are_named(spark, tmp_path):
     raw = raw_table(spark, [trip()]).drop("vendor")
     raw = raw.withColumn("extra", raw["extra"].cast("string"))
