@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.places import borough_of
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
 from meterline.operators.graphs import Graph, Send, both_ways, connected_components, follow_labels
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 # Moves that together raise the modularity by less than this are not worth another pass.
 MIN_GAIN = 0.003
 
+# Areas that beat the boroughs by less than this are searched for again, down to a finer gain.
+WANTED_LEAD = 0.02
+THOROUGH_MIN_GAIN = 0.0001
+
 
 @dataclass(frozen=True)
 class _Division:
@@ -84,16 +89,21 @@ def _sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
 
 
-def _move_nodes(graph: Graph, send: Send, total: float) -> DataFrame | None:
-    """Labels (node, label) that beat leaving each node alone, or None if there are none."""
-    alone = graph.outgoing("weight", "degree")
-    alone = alone.withColumns({"label": F.col("node"), "volume": F.col("degree")})
-    first = best = _assess(graph, send, alone, total)
+def _move_nodes(
+    graph: Graph, send: Send, total: float, start: DataFrame | None, min_gain: float
+) -> DataFrame | None:
+    """Improve on the labels `start`, or on leaving each node alone. None if alone is best."""
+    degrees = graph.outgoing("weight", "degree")
+    if start is None:
+        members = degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")})
+    else:
+        members = _with_volumes(graph, checkpoint(degrees.join(start, "node")))
+    first = best = _assess(graph, send, members, total)
     # Moves made at once can spoil each other. Then only one node in `thinning` gets to move,
     # down to the keenest alone, whose gain is certain.
     thinning = 1
     for attempt in count():
-        if best.promised_gain < MIN_GAIN or thinning > 2 * graph.size:
+        if best.promised_gain < min_gain or thinning > 2 * graph.size:
             break
         drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(thinning)) == 0
         moves = (F.col("gain") > 0) & (drawn | (F.col("node") == best.keenest_node))
@@ -105,22 +115,24 @@ def _move_nodes(graph: Graph, send: Send, total: float) -> DataFrame | None:
             thinning *= 2
             continue
         best = trial
-        if gain < MIN_GAIN:
+        if gain < min_gain:
             break
-    return None if best is first else best.nodes.select("node", "label")
+    return None if best is first and start is None else best.nodes.select("node", "label")
 
 
 def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def find_communities(graph: Graph) -> DataFrame:
+def find_communities(
+    graph: Graph, start: DataFrame | None = None, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Labels (node, label) of connected communities, for weighted edges given both ways."""
     total = graph.edges.agg(F.sum("weight")).first()[0]
     levels, coarse = [], graph
     while total:
         with coarse.messenger() as send:
-            labels = _move_nodes(coarse, send, total)
+            labels = _move_nodes(coarse, send, total, None if levels else start, min_gain)
         if labels is None:
             break
         levels.append(labels)
@@ -146,22 +158,35 @@ def modularity(graph: Graph, labels: DataFrame) -> float | None:
     return parts.agg(F.sum("inside") / total - F.sum(F.col("volume") ** 2) / total**2).first()[0]
 
 
+def _best_division(graph: Graph, boroughs: DataFrame) -> tuple[DataFrame, float | None]:
+    """Communities and their modularity, with more effort spent the closer the boroughs come."""
+    labels = find_communities(graph)
+    reached, baseline = modularity(graph, labels), modularity(graph, boroughs)
+    for start in (labels, boroughs):
+        if reached is None or reached >= baseline + WANTED_LEAD:
+            break
+        refined = find_communities(graph, start, THOROUGH_MIN_GAIN)
+        if (score := modularity(graph, refined)) > reached:
+            labels, reached = refined, score
+    log.info("service areas reach a modularity of %s, the boroughs %s", reached, baseline)
+    return labels, reached
+
+
 def service_areas(trips: DataFrame) -> tuple[DataFrame, float | None]:
     """Each location's trips and community, named by its first member; and the modularity."""
     routes = route_weights(trips.where(F.col("pu_location") != F.col("do_location")))
     locations, edges = number_locations(routes)
     graph = Graph(_merged(both_ways(edges)), locations)
-    labels = find_communities(graph)
+    boroughs = locations.select("node", F.xxhash64(borough_of("location")).alias("label"))
+    labels, reached = _best_division(graph, boroughs)
 
     degrees = graph.outgoing("weight", "trips").withColumn("trips", F.col("trips").cast("bigint"))
     members = checkpoint(locations.join(labels, "node").join(degrees, "node"))
     names = members.groupBy("label").agg(F.min("location").alias("first"))
     named = look_up(members, names, "label", {"label": {"first": "community"}})
-    return named.select("location", "trips", "community"), modularity(graph, labels)
+    return named.select("location", "trips", "community"), reached
 
 
 def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the city into service areas within which most trips stay."""
-    areas, reached = service_areas(distinct_records(read_table(spark, data_dir, "raw_trips")))
-    log.info("service areas have a modularity of %s", reached)
-    return areas
+    return service_areas(distinct_records(read_table(spark, data_dir, "raw_trips")))[0]

@@ -159,6 +159,15 @@ def test_two_cliques_with_a_bridge_are_two_communities(spark):
     assert reached == pytest.approx(12 / 13 - 0.5)
 
 
+def test_boroughs_that_cannot_be_beaten_are_matched(spark):
+    north, south = ([f"{borough},{n}" for n in range(3)] for borough in "NS")
+    routes = [*itertools.combinations(north, 2), *itertools.combinations(south, 2)] * 2
+    routes += zip(north, south, strict=True)
+    areas, reached = service_areas(route_table(spark, routes))
+    assert [community for _, _, community in rows_of(areas)] == ["N,0"] * 3 + ["S,0"] * 3
+    assert reached == pytest.approx(12 / 15 - 0.5)
+
+
 def assert_places(places, points):
     names, longitudes, latitudes = zip(*sorted(points), strict=True)
     x, y = np.radians(longitudes), np.radians(latitudes)
