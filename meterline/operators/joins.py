@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import column, fingerprint, total
+from meterline.functions.columns import any_of, column, fingerprint, total
 from meterline.schema import SchemaError
 
 # The most that a table may measure to be broadcast, and the setting that changes it.
@@ -18,6 +18,9 @@ BROADCAST_SETTING = "spark.meterline.broadcastBytes"
 HOT_KEY_COUNT = 1000
 HOT_KEY_SAMPLE = 0.01
 
+# From this share of hot keys on, reading the facts twice costs less than shuffling them all.
+MOSTLY_HOT = 0.75
+
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 4
 MAX_SALTS = 1024
@@ -44,6 +47,8 @@ def row_bytes(table: DataFrame) -> Column:
 
 def is_small(table: DataFrame) -> bool:
     """Measure a table and say whether it may be broadcast."""
+    if not may_broadcast(table.sparkSession, 0):
+        return False
     return may_broadcast(table.sparkSession, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
 
 
@@ -84,13 +89,17 @@ class HotKeys:
     """The most frequent values of one or more keys of a table, and how to salt a join for them.
 
     They are found in a sample. That decides only how a join is spread, never what it returns.
+    `share` is the part of the sampled values that is hot.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[Sequence[str]]) -> None:
         hashes = F.explode(F.array(*map(fingerprint, keys))).alias("value")
-        counts = facts.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).groupBy("value").count()
-        hottest = counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)
-        self._fingerprints = [row["value"] for row in hottest]
+        # The rollup adds a row with the total, which has no value and sorts first.
+        counts = facts.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).rollup("value").count()
+        hottest = dict(counts.orderBy(F.desc("count"), "value").take(HOT_KEY_COUNT + 1))
+        sampled = hottest.pop(None, 1)
+        self.share = sum(hottest.values()) / sampled
+        self._fingerprints = list(hottest)
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
 
@@ -100,14 +109,14 @@ class HotKeys:
         # doubles, which may be sums whose last digits depend on the order of adding.
         stable = [column(name) for name, kind in facts.dtypes if kind in _EXACT_TYPES]
         salt = F.pmod(F.hash(F.spark_partition_id(), *stable), self._salts)
-        return facts.withColumn(SALT, F.when(self._is_hot(key), salt).otherwise(0))
+        return facts.withColumn(SALT, F.when(self.is_hot(key), salt).otherwise(0))
 
     def copy(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add a `SALT`, repeating the rows of each hot key for every value that it can take."""
-        last = F.when(self._is_hot(key), self._salts - 1).otherwise(0)
+        last = F.when(self.is_hot(key), self._salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def _is_hot(self, key: Sequence[str]) -> Column:
+    def is_hot(self, key: Sequence[str]) -> Column:
         return fingerprint(key).isin(self._fingerprints)
 
 
@@ -129,21 +138,31 @@ def look_up(
 
     A table that measures small is broadcast, and the facts are not shuffled; a caller that has
     measured it can pass `small`. Otherwise the join is salted for the `HotKeys` of the facts, or
-    of `skewed_like`, a table with the same hot keys that is cheaper to sample.
+    of `skewed_like`, a table with the same hot keys that is cheaper to sample. If most facts have
+    only hot keys, as most trips run between a few zones, then those get the hot part of the table
+    by broadcast, and only the others are shuffled.
     """
-    hot = None
-    if not (is_small(table) if small is None else small):
-        sampled = facts if skewed_like is None else skewed_like
-        hot = HotKeys(sampled, [(*within, source) for source in outputs])
-        table = hot.copy(table, (*within, key))
-
-    for source, names in outputs.items():
-        on = [*within, source]
-        fetched = [column(name).alias(new_name) for name, new_name in names.items()]
-        wanted = [*within, column(key).alias(source), *fetched]
-        if hot is None:
-            facts = join_on_values(facts, F.broadcast(table.select(*wanted)), on, "left")
-        else:
-            copies = table.select(*wanted, SALT)
-            facts = join_on_values(hot.spread(facts, on), copies, [*on, SALT], "left").drop(SALT)
-    return facts
+
+    def joined(rows: DataFrame, table: DataFrame, salting: HotKeys | None = None) -> DataFrame:
+        for source, names in outputs.items():
+            on = [*within, source]
+            fetched = [column(name).alias(new_name) for name, new_name in names.items()]
+            side = table.select(*within, column(key).alias(source), *fetched)
+            if salting is None:
+                rows = join_on_values(rows, F.broadcast(side), on, "left")
+            else:
+                spread, copies = salting.spread(rows, on), salting.copy(side, on)
+                rows = join_on_values(spread, copies, [*on, SALT], "left").drop(SALT)
+        return rows
+
+    if is_small(table) if small is None else small:
+        return joined(facts, table)
+
+    keys = [(*within, source) for source in outputs]
+    hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
+    hot_part = table.where(hot.is_hot((*within, key)))
+    if hot.share < MOSTLY_HOT or not is_small(hot_part):
+        return joined(facts, table, hot)
+    has_cold_key = any_of(~hot.is_hot(names) for names in keys)
+    shuffled = joined(facts.where(has_cold_key), table, hot)
+    return joined(facts.where(~has_cold_key), hot_part).union(shuffled)

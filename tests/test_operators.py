@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, encoding, indicators
 from meterline.operators.graphs import connected_components
-from meterline.operators.joins import is_small, look_up, require_unique
+from meterline.operators.joins import BROADCAST_SETTING, HotKeys, is_small, look_up, require_unique
 from meterline.operators.ordering import exact_quantile, number_rows, with_rank_ranges
 from meterline.schema import SchemaError
 from meterline.session import session_settings
@@ -39,7 +39,28 @@ def test_a_large_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert max(loads) < 0.35 * 200_000
 
 
-def test_size_is_judged_by_bytes_and_not_by_rows(spark):
+def test_facts_with_only_hot_keys_are_not_shuffled(spark):
+    def key(every):
+        return F.when(F.col("id") % every == 0, F.col("id")).otherwise(F.col("id") % 5)
+
+    facts = spark.range(100_000).select(key(20).alias("a"), key(30).alias("b"))
+    values = spark.range(90_000).select("id", (F.col("id") + 1).alias("next"))
+    with session_settings(spark, {BROADCAST_SETTING: "100000"}):
+        found = look_up(facts, values, "id", {"a": {"next": "a_next"}, "b": {"next": "b_next"}})
+    hot_branch = plan_of(found).partition("Union")[2].partition("Range")[0]
+    assert hot_branch.count("BroadcastHashJoin") == 2 and "Exchange" not in hot_branch
+    successors = {f"{n}_next": F.when(F.col(n) < 90_000, F.col(n) + 1) for n in "ab"}
+    assert Counter(found.collect()) == Counter(facts.withColumns(successors).collect())
+
+
+def test_a_retried_task_salts_its_rows_as_before(spark):
+    facts = spark.range(5000, numPartitions=4).withColumn("key", F.lit("hot"))
+    hot = HotKeys(facts, [["key"]])
+    in_other_order = facts.sortWithinPartitions(F.desc("id"))
+    assert rows_of(hot.spread(in_other_order, ["key"])) == rows_of(hot.spread(facts, ["key"]))
+
+
+def test_size_is_measured_in_bytes_and_not_in_rows(spark):
     long_text = F.repeat(F.col("id").cast("string"), 1_000_000)
     assert is_small(spark.range(100))
     assert not is_small(spark.range(100).select(long_text))
