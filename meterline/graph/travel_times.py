@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import record
 from meterline.graph.routes import number_locations
-from meterline.operators.features import prepared_trips
+from meterline.operators.features import prepared_trips, where_derived
 from meterline.operators.graphs import STEPS_PER_CHECKPOINT, Graph, own
 from meterline.operators.ordering import exact_quantile, with_rank_ranges
 from meterline.schema import ROUTE
@@ -41,8 +41,8 @@ def shortest_paths(graph: Graph, origins: DataFrame) -> DataFrame:
 
 def median_legs(trips: DataFrame) -> DataFrame:
     """The routes between different locations, with their `trips` and median duration as `cost`."""
-    moved = (F.col("pu_location") != F.col("do_location")) & (F.col("date_range") > 0)
-    durations = trips.where(moved).groupBy(*ROUTE, "date_range").count()
+    moved = trips.where(F.col("pu_location") != F.col("do_location"))
+    durations = where_derived(moved, F.col("date_range") > 0).groupBy(*ROUTE, "date_range").count()
     return (
         with_rank_ranges(durations, ROUTE, ["date_range"], "count")
         .groupBy(*ROUTE)

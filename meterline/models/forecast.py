@@ -14,7 +14,7 @@ from meterline.functions.times import (
     from_clock_seconds,
 )
 from meterline.models.training import report_quality
-from meterline.operators.features import prepared_trips
+from meterline.operators.features import prepared_trips, where_derived
 from meterline.schema import PICKUP_TIME
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.tables import read_table
@@ -40,7 +40,7 @@ def forecast_week(
     hour = F.floor((clock_seconds(PICKUP_TIME) - start) / SECONDS_PER_HOUR)
     week = F.floor(hour / HOURS_PER_WEEK)
     slots = checkpoint(
-        trips.where(F.col("pu_location").isNotNull() & week.between(-history_weeks, 0))
+        where_derived(trips.dropna(subset="pu_location"), week.between(-history_weeks, 0))
         .groupBy(
             F.col("pick_up_neighborhood").alias("borough"),
             F.pmod(hour, HOURS_PER_WEEK).alias("slot"),

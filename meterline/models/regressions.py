@@ -20,7 +20,7 @@ from meterline.models.training import (
     saved_model,
     stored_and_arrived,
 )
-from meterline.operators.features import PLAUSIBLE_SECONDS
+from meterline.operators.features import PLAUSIBLE_SECONDS, where_derived
 from meterline.schema import PICKUP_TIME
 from meterline.sources.scratch import materialize, work_folder
 
@@ -87,7 +87,7 @@ def train_duration(trips: DataFrame, folder: str) -> float:
     """Learn the duration of plausible trips, on a logarithmic scale. Returns their median."""
     categories, terms = _duration_categories(), _distance_terms()
     examples = materialize(
-        trips.where(F.col("date_range").between(*PLAUSIBLE_SECONDS))
+        where_derived(trips, F.col("date_range").between(*PLAUSIBLE_SECONDS))
         .withColumns(categories | terms)
         .select(*categories, *terms, F.log("date_range").alias("label"))
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import evaluated_once
 from meterline.functions.places import borough_of
 from meterline.functions.times import is_weekend, parse_time, seconds_between, week_of_month
 from meterline.operators.cleaning import repaired_trips
@@ -55,3 +56,12 @@ def prepared_trips(raw: DataFrame) -> DataFrame:
     This is where the analyses start. Spark computes only the columns that each of them uses.
     """
     return add_features(parse_times(repaired_trips(raw)))
+
+
+def where_derived(trips: DataFrame, condition: Column) -> DataFrame:
+    """Filter on parsed times or their features, by a condition that most trips meet.
+
+    Spark would push a plain filter down to the scan, and parse the times once more for each
+    mention of them. That costs more than the few trips that it keeps out of the shuffle.
+    """
+    return trips.withColumn("_meets", evaluated_once(condition)).where("_meets").drop("_meets")

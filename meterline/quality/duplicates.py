@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import column
 from meterline.functions.times import clock_seconds, days_spanned, seconds_between
 from meterline.operators.cleaning import distinct_records, nan_to_null
-from meterline.operators.features import add_features, parse_times
+from meterline.operators.features import add_features, parse_times, where_derived
 from meterline.operators.joins import narrowed_to
 from meterline.schema import PICKUP_TIME, ROUTE, TRIP_IDENTITY
 from meterline.sources.tables import read_table
@@ -50,8 +50,7 @@ def shifted_copies(raw: DataFrame, within_seconds: int = 120) -> DataFrame:
     second = clock_seconds(PICKUP_TIME)
     in_order = Window.partitionBy(*LOOK_ALIKE, "day").orderBy(PICKUP_TIME)
     return (
-        add_features(parse_times(nan_to_null(raw)))
-        .where(F.col("date_range").isNotNull())
+        where_derived(add_features(parse_times(nan_to_null(raw))), F.col("date_range").isNotNull())
         .select(*LOOK_ALIKE, PICKUP_TIME)
         .distinct()
         .select("*", F.posexplode(days_spanned(second, second + within_seconds)).alias("n", "day"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.features import prepared_trips
+from meterline.operators.features import prepared_trips, where_derived
 from meterline.operators.joins import look_up
 from meterline.operators.ordering import exact_quantile, with_rank_ranges
 from meterline.schema import PICKUP_TIME, ROUTE
@@ -15,7 +15,8 @@ from meterline.sources.tables import read_table
 
 def unusual_durations(trips: DataFrame, min_trips: int = 8, spreads: float = 3.0) -> DataFrame:
     """Prepared trips lying over `spreads` interquartile ranges beyond their route's quartiles."""
-    timed = materialize(trips.select(*ROUTE, PICKUP_TIME, "date_range").dropna())
+    routed = trips.select(*ROUTE, PICKUP_TIME, "date_range").dropna(subset=ROUTE)
+    timed = materialize(where_derived(routed, F.col("date_range").isNotNull()))
     counts = timed.groupBy(*ROUTE, "date_range").count()
     quartiles = checkpoint(
         with_rank_ranges(counts, ROUTE, ["date_range"], "count")

@@ -17,7 +17,7 @@ from meterline.functions.times import (
     hour_of_week,
     hour_start,
 )
-from meterline.operators.features import prepared_trips
+from meterline.operators.features import prepared_trips, where_derived
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME
 from meterline.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def weekly_grid(trips: DataFrame) -> DataFrame:
     slot = F.col("slots")[F.col("slot")]
     pickups = F.coalesce(slot["trips"], F.lit(0))
     return (
-        trips.dropna(subset=[PICKUP_TIME, "pu_location"])
+        where_derived(trips.dropna(subset="pu_location"), F.col(PICKUP_TIME).isNotNull())
         .groupBy(
             F.col("pick_up_neighborhood").alias("borough"), hour_of_week(PICKUP_TIME).alias("slot")
         )
@@ -53,7 +53,7 @@ def weekly_grid(trips: DataFrame) -> DataFrame:
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """The most trips under way at once per pickup borough and date, and when that first was."""
-    pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
+    pickup, dropoff, seconds = F.col(PICKUP_TIME), F.col(DROPOFF_TIME), F.col("date_range")
     midnight = dropoff.cast("date").cast("timestamp_ntz")
     # A trip that runs past midnight starts again there, which makes each day self-contained.
     events = F.array(
@@ -63,7 +63,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     )
     through_day = Window.partitionBy("borough", "pickup_date").orderBy("at")
     return (
-        trips.where((F.col("date_range") > 0) & (F.col("date_range") <= LONGEST_TRIP_SECONDS))
+        where_derived(trips, (seconds > 0) & (seconds <= LONGEST_TRIP_SECONDS))
         .select(F.col("pick_up_neighborhood").alias("borough"), F.inline(events))
         .where(F.col("at").isNotNull())
         .groupBy("borough", "at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.times import month_start
 from meterline.functions.tips import TIP_PARTS, mean_tip, summed_tip_parts, tip_parts
 from meterline.operators.encoding import BOOKED, encode_flags
-from meterline.operators.features import prepared_trips
+from meterline.operators.features import prepared_trips, where_derived
 from meterline.operators.ordering import number_rows
 from meterline.plans.report import borough_cells, mean_passengers, tip_rates, tips_by_borough
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_COLUMNS
@@ -66,8 +66,8 @@ def tip_trend(trips: DataFrame) -> DataFrame:
         return F.try_divide(F.sum("tip_sum").over(span), F.sum("tips_known").over(span))
 
     return (
-        trips.withColumns(tip_parts())
-        .where(F.col(DROPOFF_TIME).isNotNull())
+        where_derived(trips, F.col(DROPOFF_TIME).isNotNull())
+        .withColumns(tip_parts())
         .groupBy(
             F.col(DROPOFF_TIME).cast("date").alias("dropoff_date"),
             F.col("drop_off_neighborhood").alias("borough"),

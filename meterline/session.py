@@ -1,4 +1,4 @@
-"""Spark sessions and their settings."""
+"""Spark sessions: building one, changing its settings for a while, and keeping its cores busy."""
 
 from __future__ import annotations
 
@@ -33,6 +33,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a `with` block, then put the earlier ones back."""

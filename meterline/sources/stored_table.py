@@ -12,11 +12,15 @@ from pyspark.sql.types import StructType
 
 from meterline.functions.columns import ColumnOrName, column
 from meterline.operators.joins import rows_not_in
+from meterline.session import session_settings
 from meterline.sources.paths import SharedPath
 from meterline.sources.tables import empty_table
 
 _PARTITION = "part"
 
+# Opening a file costs more than filling a small one, so many small partitions get many tasks.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def by_date(time: ColumnOrName) -> Column:
     """Partition labels for one partition per calendar date."""
@@ -101,7 +105,8 @@ class StoredTable:
         labelled = rows.select(*map(column, StructType.fromJson(schema).names), self._label)
         # Rebalancing gives a small partition one file and splits a large one among tasks.
         balanced = labelled.hint("rebalance", *self._clustering)
-        balanced.write.partitionBy(_PARTITION).parquet(str(folder))
+        with session_settings(rows.sparkSession, _MANY_WRITERS if self._clustering else {}):
+            balanced.write.partitionBy(_PARTITION).parquet(str(folder))
 
         partitions = {k: v for k, v in earlier["partitions"].items() if k not in replacing}
         for name in folder.names():

@@ -13,7 +13,7 @@ from meterline.ingest.transfer import export_csv, load_parquet, read_typed_csv
 from meterline.operators.cleaning import nan_to_null
 from meterline.schema import TRIP_SCHEMA
 from meterline.sources.outputs import SCHEMA_FILE, Output
-from meterline.sources.scratch import scratch_root
+from meterline.sources.scratch import CHECKPOINT_SETTING, scratch_root, work_folder
 from meterline.sources.stored_table import StoredTable, by_date
 from meterline.sources.tables import read_table, table_path
 from meterline.sources.warehouse import CatalogWarehouse, JdbcWarehouse
@@ -106,6 +106,12 @@ def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, tmp_path):
     assert len(stored.unused_folders()) == 2
 
 
+def test_scratch_goes_where_the_session_says():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "set")
+    named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///scratch/"})
+    assert work_folder(named, "run").startswith("hdfs:///scratch/run-")
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
