@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import any_of, column, fingerprint, total
+from meterline.functions.columns import ColumnOrName, any_of, column, fingerprint, total
 from meterline.schema import SchemaError
 
 # The most that a table may measure to be broadcast, and the setting that changes it.
@@ -89,10 +89,11 @@ class HotKeys:
     """The most frequent values of one or more keys of a table, and how to salt a join for them.
 
     They are found in a sample. That decides only how a join is spread, never what it returns.
-    `share` is the part of the sampled values that is hot.
+    `share` is the part of the sampled values that is hot. They are known by their hashes, so a
+    key must have the same types wherever it is given.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[Sequence[str]]) -> None:
+    def __init__(self, facts: DataFrame, keys: Sequence[Sequence[ColumnOrName]]) -> None:
         hashes = F.explode(F.array(*map(fingerprint, keys))).alias("value")
         # The rollup adds a row with the total, which has no value and sorts first.
         counts = facts.sample(HOT_KEY_SAMPLE, seed=0).select(hashes).rollup("value").count()
@@ -103,7 +104,7 @@ class HotKeys:
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
 
-    def spread(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    def spread(self, facts: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """Add a `SALT` that scatters the facts of each hot key, even identical ones."""
         # A retried task must salt its rows as before. That rules out random numbers, and also
         # doubles, which may be sums whose last digits depend on the order of adding.
@@ -111,12 +112,12 @@ class HotKeys:
         salt = F.pmod(F.hash(F.spark_partition_id(), *stable), self._salts)
         return facts.withColumn(SALT, F.when(self.is_hot(key), salt).otherwise(0))
 
-    def copy(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    def copy(self, table: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """Add a `SALT`, repeating the rows of each hot key for every value that it can take."""
         last = F.when(self.is_hot(key), self._salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def is_hot(self, key: Sequence[str]) -> Column:
+    def is_hot(self, key: Sequence[ColumnOrName]) -> Column:
         return fingerprint(key).isin(self._fingerprints)
 
 
@@ -142,6 +143,11 @@ def look_up(
     only hot keys, as most trips run between a few zones, then those get the hot part of the table
     by broadcast, and only the others are shuffled.
     """
+    types = [table.schema[name].dataType for name in (*within, key)]
+    keys = {
+        source: [column(n).try_cast(kind) for n, kind in zip((*within, source), types, strict=True)]
+        for source in outputs
+    }
 
     def joined(rows: DataFrame, table: DataFrame, salting: HotKeys | None = None) -> DataFrame:
         for source, names in outputs.items():
@@ -151,18 +157,17 @@ def look_up(
             if salting is None:
                 rows = join_on_values(rows, F.broadcast(side), on, "left")
             else:
-                spread, copies = salting.spread(rows, on), salting.copy(side, on)
+                spread, copies = salting.spread(rows, keys[source]), salting.copy(side, on)
                 rows = join_on_values(spread, copies, [*on, SALT], "left").drop(SALT)
         return rows
 
     if is_small(table) if small is None else small:
         return joined(facts, table)
 
-    keys = [(*within, source) for source in outputs]
-    hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
+    hot = HotKeys(facts if skewed_like is None else skewed_like, list(keys.values()))
     hot_part = table.where(hot.is_hot((*within, key)))
     if hot.share < MOSTLY_HOT or not is_small(hot_part):
         return joined(facts, table, hot)
-    has_cold_key = any_of(~hot.is_hot(names) for names in keys)
+    has_cold_key = any_of(~hot.is_hot(values) for values in keys.values())
     shuffled = joined(facts.where(has_cold_key), table, hot)
     return joined(facts.where(~has_cold_key), hot_part).union(shuffled)

@@ -72,7 +72,8 @@ def _vendors_by_month(records: DataFrame) -> dict[str, tuple[str, ...]]:
 def _clean_months(records: DataFrame, vendors: dict[str, tuple[str, ...]], folder: str) -> None:
     spark = records.sparkSession
     fitted = checkpoint(fit_codes(records, within=[_MONTH]))
-    trips = materialize(encode(prepared_trips(records), fitted, within=[_MONTH]))
+    encoded = encode(prepared_trips(records), fitted, within=[_MONTH], skewed_like=records)
+    trips = materialize(encoded)
     fixed = fitted.select(_MONTH).distinct().select(_MONTH, F.inline(fixed_code_rows()))
 
     uses = _write_months(_code_uses(trips, fitted), folder)

@@ -25,6 +25,14 @@ def test_a_lookup_keeps_every_fact_and_matches_null(spark):
     assert_rows(found, [("x", None, 1, 2), ("y", "x", None, 1)] * 500)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_lookup_matches_equal_keys_of_different_types(spark):
+    facts = spark.range(2000).selectExpr("cast(id % 2 AS int) AS code", "double('-0') AS part")
+    names = table(spark, "part double, code bigint, name string", [(0.0, 0, "a"), (0.0, 1, "b")])
+    found = look_up(facts, names, "code", {"code": {"name": "name"}}, within=["part"])
+    assert rows_of(found.groupBy("name").count()) == [("a", 1000), ("b", 1000)]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_large_lookup_spreads_identical_rows_of_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
