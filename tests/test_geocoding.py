@@ -3,9 +3,12 @@
 The service, its address and its key are made up for the tests. No request leaves the process.
 """
 
+import io
 import json
 import time
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 import pandas as pd
 import pytest
@@ -53,6 +56,17 @@ def test_the_live_service_is_asked_only_for_uncached_known_addresses(spark, tmp_
     ]
 
 
+def test_a_get_request_gives_a_status_also_for_errors(monkeypatch):
+    def open_url(url, timeout):
+        if url.endswith("busy"):
+            raise HTTPError(url, 429, "Too Many Requests", {}, None)
+        return addinfourl(io.BytesIO("café".encode()), {}, url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+    assert geocoders.http_get("https://geocoder.invalid/fine", 1) == (200, "café")
+    assert geocoders.http_get("https://geocoder.invalid/busy", 1) == (429, None)
+
+
 def test_a_request_is_retried_until_it_succeeds():
     replies = iter([(429, None), (503, None), (200, "{}")])
     answer = ask(HttpGeocoder(URL, "made-up", get=lambda *_: next(replies), **QUICK), "A")
