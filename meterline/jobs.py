@@ -11,8 +11,9 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +21,40 @@ import meterline
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# The packages that hold jobs over the trip tables.
+JOB_PACKAGES = (
+    "codes",
+    "geo",
+    "graph",
+    "ingest",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sketches",
+    "steps",
+    "streaming",
+)
+
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
+    """Every job over the trip tables, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(meterline.__path__, "meterline."):
-        module = importlib.import_module(found.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == found.name and not name.startswith("_")
+            own = function.__module__ == module.__name__ and not name.startswith("_")
             if own and _is_job(inspect.signature(function)):
                 jobs[name] = function
     return jobs
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"meterline.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def _is_job(signature: inspect.Signature) -> bool:
     takes_folder = list(signature.parameters) == ["spark", "data_dir"]
     return takes_folder and signature.return_annotation == "DataFrame"

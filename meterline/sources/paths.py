@@ -54,6 +54,10 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this file or folder. Only for a path that the caller has itself just made."""
+        self._file_system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

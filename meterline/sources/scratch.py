@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.session import is_local
+from meterline.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a local session may do without naming one."""
@@ -29,8 +33,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder in the scratch folder."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder in the scratch folder, or in the open `ScratchScope`."""
+    return f"{_scope_folder.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -45,7 +49,33 @@ def materialize(table: DataFrame) -> DataFrame:
     This suits large or wide tables: the copy is compressed, later steps read only the columns
     they need, and Spark plans with the copy's real size instead of an inherited estimate.
     """
-    spark = table.sparkSession
-    folder = work_folder(spark, "table")
+    return _written(table, work_folder(table.sparkSession, "table"))
+
+
+def _written(table: DataFrame, folder: str) -> DataFrame:
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+class ScratchScope:
+    """A `with` block whose work folders and materialized tables are freed when it ends.
+
+    They all lie in one new folder that the scope makes for itself, and only that is removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own = SharedPath(spark, work_folder(spark, "scope"))
+        self._kept = work_folder(spark, "kept")
+
+    def __enter__(self) -> ScratchScope:
+        self._own.make_folder()
+        self._outer = _scope_folder.set(str(self._own))
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _scope_folder.reset(self._outer)
+        self._own.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Materialize a table so that it outlives the scope."""
+        return _written(table, f"{self._kept}/{uuid.uuid4().hex}")
