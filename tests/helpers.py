@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from meterline.jobs import stated_sql, with_shared_sql
 from meterline.schema import ARRIVAL_SCHEMA, TRIP_SCHEMA
-from meterline.sources.tables import STANDARD_TABLES, table_path
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -97,10 +97,10 @@ def assert_rows(frame, expected):
 def run_sql(data_dir, statement):
     """Column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in STANDARD_TABLES:
+        for path in Path(data_dir).glob("*.parquet"):
             # Parquet statistics leave NaN out, which DuckDB would take as proof that there is none.
-            scan = f"read_parquet('{table_path(data_dir, name)}', can_have_nan = true)"
-            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
+            scan = f"read_parquet('{path}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
