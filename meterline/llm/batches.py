@@ -39,3 +39,9 @@ def long_lists(parts: Sequence[np.ndarray]) -> pa.Array:
     """An Arrow column with one list of 64-bit integers for each array."""
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *parts]))
+
+
+def binary_column(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    """The stretches of `content` between consecutive byte offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import json
-from array import array
+import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meterline.functions.columns import column
-from meterline.llm.batches import byte_slices, index_ranges
+from meterline.llm.batches import binary_column, byte_slices, index_ranges
 
 ID_BYTES = 4
 
 # A task remembers the ids of this many distinct words, and encodes the others whenever they come.
 _REMEMBERED_WORDS = 1_000_000
 
+# New words go to the tokenizer up to this many at a time, which halves their cost.
+_WORDS_PER_RUN = 64
+
 
 def token_pieces(
     documents: DataFrame,
@@ -54,7 +61,7 @@ def token_pieces(
 
     rows = documents.select(
         column(id_column).cast("long").alias("doc_id"),
-        column(text_column).cast("binary").alias("text"),
+        F.make_valid_utf8(column(text_column)).cast("binary").alias("text"),
     )
     return rows.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -72,19 +79,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int)
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": _binary(offsets, ids.astype("<u4", copy=False)),
+            "ids": binary_column(offsets, ids.astype("<u4", copy=False)),
         }
     )
 
 
-def _binary(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
-    """The stretches of `content` between consecutive byte offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of `_binary`."""
+    """The reverse of `binary_column`."""
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
     return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -99,21 +100,27 @@ class _WordEncoder:
     """
 
     def __init__(self, definition: str, special_as_text: bool) -> None:
+        # Spark gives a task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _safe_cuts(json.loads(definition)).ravel()
+        parsed = json.loads(definition)
+        self._may_cut = _safe_cuts(parsed) if _is_plain_byte_level(parsed) else None
+        self._token_bytes = _token_bytes(parsed) if _is_plain_byte_level(parsed) else None
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""
+        if self._may_cut is None:
+            return self._tokenize(texts)
         bounds, content = _unpacked(texts.cast(pa.binary()))
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._may_cut[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[1:-1] = self._may_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _binary(cuts, content).dictionary_encode()
+        words = binary_column(cuts, content).dictionary_encode()
         offsets, ids = _unpacked(self._ids_of(words.dictionary).take(words.indices))
         ends = offsets[np.searchsorted(cuts, bounds[1:])] // ID_BYTES
         return ids.view(np.uint32), ends.astype(np.int64)
@@ -123,36 +130,62 @@ class _WordEncoder:
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
-        new_ids = [self._encode_word(word) for word in new_words.to_numpy(zero_copy_only=False)]
-        ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
-        if self._may_cut.any() and len(ids) <= _REMEMBERED_WORDS:
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
+        if len(ids) <= _REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words may run together wherever a text might have been cut."""
+        bounds, content = _unpacked(words)
+        is_cut = np.ones(len(bounds), bool)
+        is_cut[1:-1] = ~self._may_cut[content[bounds[1:-1] - 1], content[bounds[1:-1]]]
+        is_cut[::_WORDS_PER_RUN] = True
+        ids, _ = self._tokenize(binary_column(bounds[is_cut], content))
+        spelt = np.append(0, np.cumsum(self._token_bytes[ids]))
+        return binary_column(ID_BYTES * spelt.searchsorted(bounds), ids)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode`, but straight from the tokenizer."""
+        encode = self._tokenizer.encode_batch_fast
+        decoded = texts.cast(pa.string()).to_pylist()
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in decoded]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([*map(len, ids)])
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer splits by the standard pattern, and its tokens spell a text exactly."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    changes_text = [
+        definition["normalizer"],
+        splitter.get("add_prefix_space"),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"]),
+    ]
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not any(changes_text)
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+    )
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes each id stands for. The vocabulary has one character for each byte."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """For each two bytes, whether cutting a text between them leaves its ids as they are."""
-    safe = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    if (
-        definition["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        return safe
-    byte = np.arange(256)
-    is_letter = (byte < 128) & np.char.isalpha(byte.astype(np.uint32).view("U1"))
+    safe, byte = np.zeros((256, 256), bool), np.arange(256)
+    is_letter = np.isin(byte, list(ascii_letters.encode()))
     # A run of letters ends at any other ASCII character.
     safe[np.ix_(is_letter, (byte < 128) & ~is_letter)] = True
     # White space starts a new word after any visible ASCII character.
-    safe[np.ix_((byte > 32) & (byte < 127), np.isin(byte, (9, 10, 13, 32)))] = True
-    for token in added:
+    safe[np.ix_((byte > 32) & (byte < 127), np.isin(byte, list(b" \t\r\n")))] = True
+    for token in definition["added_tokens"]:
         spelling = np.frombuffer(token["content"].encode(), np.uint8)
         safe[spelling[:-1], spelling[1:]] = False
     return safe
