@@ -3,8 +3,8 @@
 1. Equal sets are collapsed, so copies cost nothing further however many there are.
 2. A set with too many shingles that no other has cannot be linked. A sample of the shingles by
    value proves that for most documents, and only the others are shingled in full.
-3. Their shingles are counted and ordered rarest first. Each set chooses how many prefix matches to
-   require, by estimated cost (`prefixes`).
+3. Their shingles are counted (`holders`) and ordered rarest first. Each set chooses how many prefix
+   matches to require, by estimated cost (`prefixes`).
 4. Sets that share a prefix shingle meet in tiles (`neighbourhoods`), where candidates with enough
    matches are verified against the whole sets.
 
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import column, record
+from meterline.llm.holders import ranked_sets, unshared_counts
 from meterline.llm.neighbourhoods import Neighbourhoods
-from meterline.llm.prefixes import Threshold, cheapest_matches
-from meterline.llm.shingles import shingle_set
+from meterline.llm.prefixes import Threshold
+from meterline.llm.shingles import shingle_sets
 from meterline.llm.summaries import with_summary
 from meterline.operators.graphs import connected_components
 from meterline.operators.joins import is_small
@@ -45,7 +46,7 @@ class Links(NamedTuple):
 class JaccardJoin:
     """Links documents whose sets of `shingle_words`-word shingles reach a Jaccard `threshold`.
 
-    See `shingle_set` for the sets. A document that is null or has no word is linked with nothing.
+    See `shingle_sets` for the sets. A document that is null or has no word is linked with nothing.
     Every row is a document: repeated rows are copies of each other, and a row without an id is
     linked like any other but never gives its name to a group that has one. Other columns play no
     part, and an empty table gives empty results. The documents are read more than once.
@@ -65,7 +66,7 @@ class JaccardJoin:
         text_column: str = "text",
     ) -> None:
         self._words, self._threshold = shingle_words, Threshold(threshold)
-        self._screened_share = _SCREEN_MARGIN * max(1 - threshold, 0.05)
+        self._screened_share = min(1, _SCREEN_MARGIN * max(1 - threshold, 0.05))
         self._max_matches, self._block_shingles = max_matches, block_shingles
         self._id_column, self._text_column = id_column, text_column
 
@@ -140,13 +141,9 @@ class JaccardJoin:
     def _prepared(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, Neighbourhoods]:
         """The shingled rows, their distinct sets, and the neighbourhoods of those."""
         texts = documents.select(self._identity(), column(self._text_column).alias("text"))
-        screened = shingle_set(F.col("text"), self._words, self._screened_share)
+        screened = shingle_sets(texts, self._words, self._screened_share)
         # Once written, the numbers stay the same whatever task is run again.
-        rows = materialize(
-            texts.select("identity", screened.alias("set")).select(
-                F.monotonically_increasing_id().alias("node"), "identity", "set.*"
-            )
-        )
+        rows = materialize(screened.withColumn("node", F.monotonically_increasing_id()))
         sets = materialize(
             rows.where(F.col("size") > 0)
             .groupBy("fingerprint", "size")
@@ -161,15 +158,8 @@ class JaccardJoin:
 
     def _suspects(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
         """The `node` and an `identity` of each set that the sample does not prove to be alone."""
-        unshared = (
-            rows.join(sets.select("node"), "node", "left_semi")
-            .select("node", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-            .where(F.col("holders") == 1)
-            .groupBy("node")
-            .agg(F.count("*").alias("unshared"))
-        )
+        sampled = rows.join(sets.select("node"), "node", "left_semi").select("node", "shingles")
+        unshared = unshared_counts(sampled, self._screened_share * _total_size(sets))
         return materialize(
             sets.join(unshared, "node", "left")
             .where(F.zeroifnull("unshared") <= self._threshold.spare(F.col("size")))
@@ -179,32 +169,14 @@ class JaccardJoin:
     def _ranked(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         """A `RankedSet` for each suspect that shares enough of its shingles with other suspects."""
         wanted = F.broadcast(suspects) if is_small(suspects) else suspects
-        whole = materialize(
-            texts.join(wanted, "identity")
-            .dropDuplicates(["node"])
-            .select("node", shingle_set(F.col("text"), self._words).alias("set"))
-            .select("node", "set.size", "set.shingles")
-        )
-        entries = whole.select("node", "size", F.explode("shingles").alias("shingle"))
-        counts = entries.groupBy("shingle").agg(F.count("*").alias("members"))
-        shared = materialize(counts.where(F.col("members") > 1))
-        size, holders = F.col("size"), F.col("ordered.members")
-        matches = cheapest_matches(holders, size, self._threshold, self._max_matches)
-        return materialize(
-            with_summary(entries, shared, "shingle", "node")
-            .where(F.col("members").isNotNull())
-            # A set's shingles are scattered, so collecting them before the shuffle saves nothing.
-            .repartition("node")
-            .groupBy("node", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("ordered"))
-            .where(size - F.size("ordered") <= self._threshold.spare(size))
-            .select(
-                "node",
-                "size",
-                matches.alias("matches"),
-                F.col("ordered.shingle").alias("shared"),
-            )
-        )
+        suspected = texts.join(wanted, "identity").select("node", "text").dropDuplicates(["node"])
+        whole = materialize(shingle_sets(suspected, self._words).drop("fingerprint"))
+        shingles = _total_size(whole)
+        return materialize(ranked_sets(whole, shingles, self._threshold, self._max_matches))
+
+
+def _total_size(sets: DataFrame) -> int:
+    return sets.agg(F.sum("size")).first()[0] or 0
 
 
 def _labels(links: DataFrame) -> DataFrame:

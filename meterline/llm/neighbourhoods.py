@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ _TILE = ("leader", "first_block", "second_block")
 
 
 class Neighbourhoods:
-    """The neighbourhoods of `ranked`, a materialized table with the fields of `RankedSet`.
+    """The neighbourhoods of `ranked`, a materialized result of `ranked_sets`.
 
     Links come as `source`, `target` and `overlap`, possibly more than once.
     """
@@ -105,10 +106,9 @@ class Neighbourhoods:
         is followed by enough shingles in the larger one. So they meet under that shingle's leader.
         """
         threshold, size, place = self._threshold, F.col("size"), F.col("place")
-        unshared = size - F.size("shared")
-        prefix = F.slice("shared", 1, (threshold.spare(size) + 1 - unshared).cast("int"))
+        unshared = (threshold.spare(size) + 1 - F.size("prefix")).alias("unshared")
         entries = self._ranked.select(
-            "node", "size", unshared.alias("unshared"), F.posexplode(prefix).alias("at", "shingle")
+            "node", "size", unshared, F.posexplode("prefix").alias("at", "shingle")
         ).withColumn("place", F.col("unshared") + F.col("at"))
         is_indexed = place <= threshold.spare_as_smaller(size)
         smallest = F.min(F.when(is_indexed, F.struct("size", "node")))
@@ -172,7 +172,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[RankedSet]]:
     """The sets of one tile after another, from batches that are sorted by tile."""
 
     def keyed_sets(batch: pa.RecordBatch) -> Iterator[tuple[tuple, RankedSet]]:
-        shared = (shingles.values.to_numpy() for shingles in batch["shared"])
+        shared = (np.frombuffer(packed.as_py(), np.int64) for packed in batch["shared"])
         fields = (batch[name].to_pylist() for name in RankedSet._fields[:-1])
         tiles = zip(*(batch[name].to_pylist() for name in _TILE), strict=True)
         return zip(tiles, map(RankedSet, *fields, shared), strict=True)

@@ -19,9 +19,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import record
 from meterline.llm.batches import index_ranges
-from meterline.llm.expressions import array_sum, let
 
 
 class Threshold:
@@ -47,6 +45,10 @@ class Threshold:
         """The most shingles of a set that a partner of at least its size can lack."""
         return size - self.overlap(size, size)
 
+    def prefix(self, shared: np.ndarray, size: int, matches: int) -> np.ndarray:
+        """The first of a set's shared shingles, as many as hold `matches` of any partner."""
+        return shared[: self.spare(size) + matches - (size - len(shared))]
+
 
 def _divided_up(dividend, divisor: int):
     if isinstance(dividend, Column):
@@ -54,28 +56,6 @@ def _divided_up(dividend, divisor: int):
     return (dividend + divisor - 1) // divisor
 
 
-def cheapest_matches(holders: Column, size: Column, threshold: Threshold, most: int) -> Column:
-    """How many prefix matches, from 1 to `most`, a set should require of its candidates.
-
-    `holders` says how many sets have each of its shared shingles. Scanning a prefix costs the
-    other holders of its shingles. A candidate uses up as many of these as it needs matches, which
-    bounds their number, and costs the set's size to verify.
-    """
-    shortest = threshold.spare(size) + 1 - (size - F.size(holders))
-
-    def scanned(matches: Column | int) -> Column:
-        prefix = F.slice(holders, 1, (shortest + matches - 1).cast("int"))
-        return array_sum(prefix) - F.size(prefix)
-
-    def costed(matches: Column) -> Column:
-        cost = let(scanned(matches), lambda own: own + size * F.least(scanned(1), own / matches))
-        return record(cost=cost, matches=matches)
-
-    # No more matches can be asked for than the smallest partner shares at all.
-    choices = F.sequence(F.lit(1), F.least(F.lit(most), size - threshold.spare(size)).cast("int"))
-    return F.array_min(F.transform(choices, costed))["matches"]
-
-
 class RankedSet(NamedTuple):
     """A set with its shared shingles, rarest first, and the prefix matches that it requires."""
 
@@ -85,6 +65,30 @@ class RankedSet(NamedTuple):
     shared: np.ndarray
 
 
+def rank_set(
+    node: int, shingles: np.ndarray, holders: np.ndarray, threshold: Threshold, max_matches: int
+) -> RankedSet | None:
+    """Order a set by how many `holders` its shingles have, and choose its cheapest prefix.
+
+    Scanning a prefix costs the other holders of its shingles. A candidate uses up as many of these
+    as it needs matches, which bounds their number, and costs the set's size to verify. Returns
+    `None` if the set shares too little to have any link.
+    """
+    size, unshared = len(shingles), int((holders == 1).sum())
+    if unshared > threshold.spare(size):
+        return None
+    order = np.lexsort((shingles, holders))[unshared:]
+    scan_costs = np.cumsum(holders[order] - 1)
+
+    def cost(matches: int) -> float:
+        shortest, scanned = (int(threshold.prefix(scan_costs, size, m)[-1]) for m in (1, matches))
+        return scanned + size * min(shortest, scanned / matches)
+
+    # No more matches can be asked for than the smallest partner shares at all.
+    choices = range(1, min(max_matches, size - threshold.spare(size)) + 1)
+    return RankedSet(node, size, min(choices, key=cost), shingles[order])
+
+
 class TileJoin:
     """The links among a bounded number of sets, which come in ascending order of size.
 
@@ -137,7 +141,7 @@ class TileJoin:
     def _candidates(self, probe: int) -> np.ndarray:
         """The earlier sets that have the required prefix matches and may still overlap enough."""
         own, (_, size, matches, _) = self._own(probe), self._sets[probe]
-        prefix = own[: self._threshold.spare(size) + matches - (size - len(own))] * len(self._sets)
+        prefix = self._threshold.prefix(own, size, matches) * len(self._sets)
         starts = self._keys.searchsorted(prefix)
         lengths = self._keys.searchsorted(prefix + probe) - starts
         entries = index_ranges(starts, lengths)

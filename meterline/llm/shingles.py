@@ -8,17 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from meterline.llm.batches import byte_slices, long_lists, run_starts
+from meterline.llm.batches import byte_slices, run_starts
 
 # Any large odd number serves to make a shingle's hash depend on the order of its words.
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
-def shingle_set(text: Column, words: int, share: float = 1.0) -> Column:
-    """A struct with the `size`, a 128-bit `fingerprint` and the sorted `shingles` of a text's set.
+def shingle_sets(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame:
+    """Replace `text` by its set's `size`, 128-bit `fingerprint`, and sorted, packed `shingles`.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than
     `words` is one shingle. One that is null or has no word has an empty set and no fingerprint.
@@ -28,21 +28,22 @@ def shingle_set(text: Column, words: int, share: float = 1.0) -> Column:
     """
     highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
 
-    def described(texts: pa.Array) -> pa.Array:
-        sets = [_shingles(hashes, words) for hashes in _word_hashes(texts)]
+    def described(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [_shingles(hashes, words) for hashes in _word_hashes(rows["text"])]
         fingerprints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
-        fields = {
-            "size": pa.array(map(len, sets), pa.int64()),
-            "fingerprint": pa.array(fingerprints, pa.binary()),
-            "shingles": long_lists([own[: own.searchsorted(highest, "right")] for own in sets]),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    @F.arrow_udf("struct<size: long, fingerprint: binary, shingles: array<long>>")
-    def shingled(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([described(texts[part]) for part in byte_slices(texts)])
-
-    return shingled(text)
+        listed = [own[: own.searchsorted(highest, "right")].tobytes() for own in sets]
+        return (
+            rows.drop_columns("text")
+            .append_column("size", pa.array(map(len, sets), pa.int64()))
+            .append_column("fingerprint", pa.array(fingerprints, pa.binary()))
+            .append_column("shingles", pa.array(listed, pa.binary()))
+        )
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (described(batch[part]) for batch in batches for part in byte_slices(batch["text"]))
+
+    added = StructType.fromDDL("size long, fingerprint binary, shingles binary")
+    return texts.mapInArrow(shingled, StructType([*texts.drop("text").schema, *added]))
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:

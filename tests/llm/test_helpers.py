@@ -2,9 +2,11 @@
 
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from meterline.llm import summaries
+from meterline.llm import exchange, summaries
 from meterline.llm.expressions import running_totals
 from meterline.session import session_settings
 from tests.helpers import assert_rows, table
@@ -27,3 +29,20 @@ def test_hot_and_missing_keys_scatter_and_rows_find_their_summary(spark, no_broa
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("members")).collect()
     assert_rows(joined, [(row, key, members.get(key)) for row, key in enumerate(keys)])
     assert max(load[1] for load in loads) < 500
+
+
+def test_equal_keys_meet_in_one_bucket_also_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+
+    def emit(batches):
+        return (np.column_stack(np.divmod(batch["id"].to_numpy(), 500)[::-1]) for batch in batches)
+
+    def counted(batches):
+        for entries in exchange.each_bucket(batches):
+            keys, counts = np.unique(entries[:, 0], return_counts=True)
+            is_even = np.full(len(keys), len(keys) < 20)
+            yield pa.record_batch({"key": keys, "count": counts, "even": is_even})
+
+    cells = exchange.exchange(spark.range(10_000, numPartitions=5), emit, buckets=50)
+    found = cells.mapInArrow(counted, "key long, count long, even boolean")
+    assert_rows(found, [(key, 20, True) for key in range(500)])

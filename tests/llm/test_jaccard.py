@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.jaccard import JaccardJoin
 from meterline.llm.jobs import near_duplicate_components
-from meterline.llm.prefixes import RankedSet, Threshold, TileJoin, cheapest_matches
+from meterline.llm.prefixes import RankedSet, Threshold, TileJoin, rank_set
 from tests.helpers import assert_matches_sql, assert_rows, table
 from tests.llm.samples import ODD_TEXTS, prose, text_table
 
@@ -75,11 +75,14 @@ def test_a_tile_finds_every_link_for_any_required_matches(threshold):
     assert len(spanning) < len(sets)
 
 
-def test_prefixes_grow_until_the_next_shingle_is_too_common(spark):
-    rare, soon_common = [2] * 50, [2] * 12 + [9000] * 38
-    sets = table(spark, "size long, holders array<long>", [(50, rare), (50, soon_common), (1, [2])])
-    chosen = cheapest_matches(F.col("holders"), F.col("size"), Threshold(0.8), 8)
-    assert [row[0] for row in sets.select(chosen).collect()] == [8, 2, 1]
+def test_prefixes_grow_until_the_next_shingle_is_too_common():
+    def ranked(holders):
+        return rank_set(0, np.arange(len(holders)), np.array(holders), Threshold(0.8), 8)
+
+    assert ranked([2] * 50).matches == 8
+    assert ranked([9000] * 38 + [2] * 10 + [1] * 2).matches == 2
+    assert ranked([2]).matches == 1
+    assert ranked([1] * 11 + [2] * 39) is None
 
 
 def test_the_job_matches_its_sql(spark, training_dir):

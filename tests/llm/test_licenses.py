@@ -11,7 +11,8 @@ from meterline.llm.licenses import find_licenses
 from tests.helpers import assert_rows, table
 from tests.llm.samples import ODD_TEXTS, prose, text_table
 
-FRAGMENTS = ["MIT ", "mit", "License", " license ", "apache-", "general\n", "Public_", "MİT ", *"é,"]
+FRAGMENTS = ["MIT ", "mit", "License", " license ", "apache-", "general\n", "Public_"]
+FRAGMENTS += ["MİT ", "é", ", "]
 WORDINGS = {notice.label: notice.wording for notice in NOTICES}
 
 
