@@ -1,3 +1,10 @@
 """Meterline: cleaning, geocoding, loading and analysing cab trip records on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The library's code travels with its tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

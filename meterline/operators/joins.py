@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, any_of, column, fingerprint, total
 from meterline.schema import SchemaError
+from meterline.session import shuffle_partitions
 
 # The most that a table may measure to be broadcast, and the setting that changes it.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,7 +26,7 @@ MOSTLY_HOT = 0.75
 
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 4
-MAX_SALTS = 1024
+MAX_SALTS = 32_768
 SALT = "_salt"
 
 _ROW_OVERHEAD_BYTES = 32
@@ -101,25 +104,42 @@ class HotKeys:
         sampled = hottest.pop(None, 1)
         self.share = sum(hottest.values()) / sampled
         self._fingerprints = list(hottest)
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
+        # A key gets salts in proportion to its share, rounded up to a power of two.
+        all_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        self._by_salts = defaultdict(list)
+        for value, count in hottest.items():
+            # A single sighting is no sign that a key is common.
+            if (wanted := all_salts * (count - 1) / sampled) > 1:
+                self._by_salts[min(2 ** math.ceil(math.log2(wanted)), MAX_SALTS)].append(value)
 
     def spread(self, facts: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """Add a `SALT` that scatters the facts of each hot key, even identical ones."""
         # A retried task must salt its rows as before. That rules out random numbers, and also
         # doubles, which may be sums whose last digits depend on the order of adding.
         stable = [column(name) for name, kind in facts.dtypes if kind in _EXACT_TYPES]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *stable), self._salts)
-        return facts.withColumn(SALT, F.when(self.is_hot(key), salt).otherwise(0))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *stable), self._salts(key))
+        return facts.withColumn(SALT, salt)
 
     def copy(self, table: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """Add a `SALT`, repeating the rows of each hot key for every value that it can take."""
-        last = F.when(self.is_hot(key), self._salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
 
     def is_hot(self, key: Sequence[ColumnOrName]) -> Column:
         return fingerprint(key).isin(self._fingerprints)
 
+    def _salts(self, key: Sequence[ColumnOrName]) -> Column:
+        tiers = [F.when(fingerprint(key).isin(values), n) for n, values in self._by_salts.items()]
+        return F.coalesce(*tiers, F.lit(1))
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that splits a key wherever it is hot: on the left, on the right or on both."""
+    hot_left, hot_right = HotKeys(left, [key]), HotKeys(right, [key])
+    left = hot_left.spread(left, key).withColumnRenamed(SALT, "_left_salt")
+    right = hot_left.copy(right, key).withColumnRenamed(SALT, "_left_salt")
+    salts = ["_left_salt", SALT]
+    return hot_right.copy(left, key).join(hot_right.spread(right, key), [*key, *salts]).drop(*salts)
+
 
 def look_up(
     facts: DataFrame,
