@@ -1,8 +1 @@
 """Preparing text corpora and embeddings for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code of this package travels with its tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
