@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.ingest.deliveries import read_lines
 from meterline.ingest.transfer import read_typed_csv
+from meterline.ingest.wide_csv import WideFile, clean_and_load
 from meterline.jobs import all_jobs
 from meterline.plans.load import LOOKUP_TABLE, TRIPS_TABLE
 from meterline.plans.run import STAGES, TripRun
 from meterline.schema import GAZETTEER_SCHEMA, TRIP_SCHEMA
 from meterline.session import build_session
-from meterline.sources.geocoders import RecordedGeocoder, configured_geocoder
+from meterline.sources.geocoders import (
+    URL_VARIABLE,
+    Geocoder,
+    OfflineGeocoder,
+    RecordedGeocoder,
+    configured_geocoder,
+)
 from meterline.sources.scratch import materialize
 from meterline.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 
@@ -36,10 +43,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="clean, geocode, load and report on a batch of trips")
+    batch = argparse.ArgumentParser(add_help=False)
+    batch.add_argument("--input", required=True, help="folder or file of trips")
+    batch.add_argument("--output", required=True, help="folder for the outputs of all stages")
+    batch.add_argument("--time-format", help="Spark pattern of the times, or the word infer")
+    batch.add_argument("--trips-table", default=TRIPS_TABLE)
+    batch.add_argument("--database", help="catalog database, or schema of the SQL database")
+    batch.add_argument("--jdbc-url", help="load this SQL database instead of the catalog")
+
+    commands.add_parser(
+        "clean-csv", parents=[batch], help="clean and load one CSV file with further columns"
+    ).set_defaults(command=_clean_csv)
+
+    run = commands.add_parser(
+        "run", parents=[batch], help="clean, geocode, load and report on a batch of trips"
+    )
     run.set_defaults(command=_run)
-    run.add_argument("--input", required=True, help="folder or file of trips")
-    run.add_argument("--output", required=True, help="folder for the outputs of all stages")
     run.add_argument(
         "--input-format",
         choices=("deliveries", "csv", "parquet"),
@@ -53,12 +72,10 @@ def _parser() -> argparse.ArgumentParser:
         default="csv",
         help="of cleaned trips, code table and gazetteer; parquet suits large runs",
     )
-    run.add_argument("--time-format", help="Spark pattern of the times, if not yyyy-MM-dd HH:mm:ss")
+    run.add_argument("--line-breaks", action="store_true", help="csv: quoted fields may span lines")
     run.add_argument("--strict", action="store_true", help="fail on invalid times and flags")
-    run.add_argument("--trips-table", default=TRIPS_TABLE)
     run.add_argument("--lookup-table", default=LOOKUP_TABLE)
-    run.add_argument("--database", help="catalog database, or schema of the SQL database")
-    run.add_argument("--jdbc-url", help="load this SQL database instead of the catalog")
+    run.add_argument("--offline", action="store_true", help="use the gazetteer alone, ask nobody")
     run.add_argument("--gazetteer", help="CSV or .parquet gazetteer to start from")
     run.add_argument("--recorded-replies", help="Parquet log to use instead of the live geocoder")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this; repeatable")
@@ -74,20 +91,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _session(arguments: argparse.Namespace) -> SparkSession:
     # Without a metastore, tables loaded into the catalog would end with this process.
     catalog = "in-memory" if arguments.jdbc_url else "hive"
-    spark = SparkSession.getActiveSession() or build_session(
+    return SparkSession.getActiveSession() or build_session(
         settings={"spark.sql.catalogImplementation": catalog}
     )
+
+
+def _geocoder(spark: SparkSession, arguments: argparse.Namespace) -> Geocoder:
     if arguments.recorded_replies:
-        geocoder = RecordedGeocoder(spark.read.parquet(arguments.recorded_replies))
-    else:
-        geocoder = configured_geocoder()
-    path = arguments.input
+        return RecordedGeocoder(spark.read.parquet(arguments.recorded_replies))
+    if arguments.offline or "geocode" not in (arguments.stage or STAGES):
+        return OfflineGeocoder()
+    if service := configured_geocoder():
+        return service
+    # A table is loaded only once, so missing coordinates must not slip in by an oversight.
+    raise SystemExit(f"set {URL_VARIABLE}, or pass --offline to do without a geocoding service")
+
+
+def _clean_csv(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    file, warehouse = WideFile(read_lines(spark, arguments.input)), _warehouse(spark, arguments)
+    clean_and_load(file, arguments.output, warehouse, arguments.trips_table, arguments.time_format)
+    print(json.dumps({"rejected_lines": file.rejected.count()}))
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    geocoder = _geocoder(spark, arguments)
+    path, breaks = arguments.input, arguments.line_breaks
     inputs = {
         "deliveries": {"lines": lambda: read_lines(spark, path)},
-        "csv": {"records": lambda: materialize(read_typed_csv(spark, path, TRIP_SCHEMA))},
+        "csv": {"records": lambda: materialize(read_typed_csv(spark, path, TRIP_SCHEMA, breaks))},
         "parquet": {"records": lambda: spark.read.parquet(path)},
     }
     run = TripRun(

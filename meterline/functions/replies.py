@@ -6,7 +6,9 @@ quoted number can be told from a number, and one malformed hit does not spoil th
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, column
@@ -15,7 +17,16 @@ HTTP_OK = 200
 
 # Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed as
 # the first element of an array; only a single, complete value leaves this mark in second place.
-_END_MARK = "meterline: end of reply"
+# It is drawn at random, so that no body can bring it along.
+_END_MARK = uuid.uuid4().hex
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys count, where Spark would reject the whole body.
+
+    Spark reads this setting only when a query runs, so it has to stay on in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_body(body: ColumnOrName) -> Column:

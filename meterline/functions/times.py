@@ -6,6 +6,8 @@ session's time zone nor a change of the clocks affects a result.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Watermarks accept only instants, and drop those up to 1970 as late. A shift by whole days lifts
-# every valid time clear of that and leaves windows aligned to midnight.
-_INSTANT_SHIFT_DAYS = 720_000
+# The spellings of a date that can be inferred, in order of preference.
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
+
+_MINUTES = r":[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
+_CLOCK = rf"(?:(?:[01]\d|2[0-3]){_MINUTES}|(?:0[1-9]|1[0-2]){_MINUTES} [AP]M)"
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -32,6 +36,26 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_any_time(text: ColumnOrName, date_format: str) -> Column:
+    """The time that a text with a date in one of the `DATE_FORMATS` spells, or null.
+
+    After the date come a space or T and HH:mm, optionally with seconds and up to six decimals, and
+    optionally a space and AM or PM. Widths and case are exact, and there is no zone.
+    """
+    text = column(text)
+
+    def number(start: int, length: int = 2) -> Column:
+        return F.substring(text, start + 1, length).try_cast("int")
+
+    year, month, day = (number(date_format.index(part), len(part)) for part in ("yyyy", "MM", "dd"))
+    half_day = number(11) % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    hour = F.when(text.endswith("M"), half_day).otherwise(number(11))
+    seconds = F.regexp_extract(text, r"\A.{16}:([\d.]+)", 1).try_cast("decimal(8,6)")
+    time = F.try_make_timestamp_ntz(year, month, day, hour, number(14), F.zeroifnull(seconds))
+    date = re.sub("[yMd]", "[0-9]", date_format)
+    return F.when(text.rlike(rf"\A{date}[ T]{_CLOCK}\z") & (year > 0), time)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed wall-clock seconds from `start` to `end`, as a double."""
     return (column(end) - column(start)).cast("decimal(20,6)").cast("double")
@@ -69,18 +93,6 @@ def from_clock_seconds(seconds: ColumnOrName) -> Column:
     return F.expr(_EPOCH) + column(seconds).cast("interval second")
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A stand-in for a wall-clock time, cut to the second, for watermarks and time windows."""
-    shift = F.expr(f"INTERVAL {_INSTANT_SHIFT_DAYS} DAYS")
-    return F.timestamp_seconds(clock_seconds(column(time) + shift))
-
-
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `as_instant`."""
-    shift = _INSTANT_SHIFT_DAYS * SECONDS_PER_DAY
-    return from_clock_seconds(F.unix_seconds(column(instant)) - shift)
-
-
 def days_spanned(first_second: Column, last_second: Column) -> Column:
     """The numbers of the calendar days that a stretch of `clock_seconds` touches, in order."""
     first, last = (F.floor(second / SECONDS_PER_DAY) for second in (first_second, last_second))

@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import evaluated_once
 from meterline.functions.geometry import CITY, Area
-from meterline.functions.replies import HTTP_OK, all_hits, hit_point, is_json_object, parse_body
+from meterline.functions.replies import (
+    HTTP_OK,
+    all_hits,
+    allow_repeated_keys,
+    hit_point,
+    is_json_object,
+    parse_body,
+)
 from meterline.operators.cleaning import nan_to_null
-from meterline.operators.geocoding import geocode, known_addresses, read_bodies
-from meterline.sources.geocoders import Geocoder, RecordedGeocoder, configured_geocoder
+from meterline.operators.geocoding import geocode, geocode_resumably, known_addresses, read_bodies
+from meterline.sources.geocoders import (
+    Geocoder,
+    OfflineGeocoder,
+    RecordedGeocoder,
+    configured_geocoder,
+)
 from meterline.sources.outputs import Output
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.tables import read_table
@@ -19,11 +31,13 @@ from meterline.sources.tables import read_table
 def locate(trips: DataFrame, cache: DataFrame, geocoder: Geocoder, output: Output) -> DataFrame:
     """Coordinates for the trips' addresses: from the cache if it lists them, else by asking.
 
-    The outcomes of the requests are saved to `output` before they are used.
+    The outcomes of the requests are saved to `output` before they are used. A call that failed
+    midway goes on from its saved answers.
     """
     addresses = checkpoint(known_addresses(trips))
     cached = nan_to_null(cache).withColumnRenamed("city", "address")
-    asked = output.save(geocode(addresses.join(cached, "address", "left_anti"), geocoder)).read()
+    uncached = addresses.join(cached, "address", "left_anti")
+    asked = output.save(geocode_resumably(uncached, geocoder, f"{output.path}/answers")).read()
     hits = cached.join(addresses, "address", "left_semi")
     return asked.drop("query_text").unionByName(
         hits.withColumns({"tries": F.lit(0), "outcome": F.lit("cached")})
@@ -44,6 +58,7 @@ def reply_outcomes(replies: DataFrame) -> DataFrame:
 
 def best_hits(replies: DataFrame, area: Area = CITY) -> DataFrame:
     """For each text, the first hit inside the area of the latest reply that has such a hit."""
+    allow_repeated_keys(replies.sparkSession)
     hit = F.struct("reply_id", (F.col("index") + 1).alias("hit_position"), "point.*")
     preference = F.struct("requested_at", "reply_id", -F.col("index"))
     return (
@@ -69,12 +84,12 @@ def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocode the raw trips' uncached addresses through the service that the environment names.
 
-    If it names none, nothing is sent, and those addresses come back as failed after 0 tries.
+    If it names none, nothing is sent, and those addresses come back as `not_asked`.
     """
     return locate(
         read_table(spark, data_dir, "raw_trips"),
         read_table(spark, data_dir, "gps_cache"),
-        configured_geocoder(),
+        configured_geocoder() or OfflineGeocoder(),
         Output(spark, work_folder(spark, "geocoded")),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import column, total
+from meterline.functions.columns import any_of, column, total
 from meterline.functions.geometry import CITY, Area
 from meterline.functions.places import is_known_address, request_text
 from meterline.operators.cleaning import distinct_records, nan_to_null
@@ -15,7 +15,6 @@ from meterline.plans.gazetteer import current_gazetteer, gazetteer_output
 from meterline.plans.load import (
     ENRICHMENT_COLUMNS,
     FILLED_ENDS,
-    INCOMPLETE,
     TRIPS_TABLE,
     lacks_point,
     load_archive,
@@ -23,6 +22,7 @@ from meterline.plans.load import (
 from meterline.schema import DROPOFF_TIME, ENDS, PICKUP_TIME, ROUTE
 from meterline.sources.outputs import Output
 from meterline.sources.scratch import checkpoint, work_folder
+from meterline.sources.stored_table import by_month
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import CatalogWarehouse
 
@@ -90,37 +90,45 @@ def refresh_saved_gazetteer(
 
 def backfill_points(
     warehouse: CatalogWarehouse, replies: DataFrame, trips_table: str = TRIPS_TABLE
-) -> bool:
-    """Give loaded trip ends without coordinates their newest recorded point. Says if any got one.
+) -> list[str]:
+    """Give loaded trip ends without coordinates their newest recorded point.
 
-    Only the partition of trips that were loaded incomplete is read, and it is swapped as a whole.
+    Only the pickup months in which a trip gains one are rewritten, each in a single step. Returns
+    their first days.
     """
-    if FILLED_ENDS not in warehouse.read(trips_table).columns:
-        table = warehouse.identifier(trips_table)
-        warehouse.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({FILLED_ENDS} int)")
-    trips = warehouse.read(trips_table).where(F.col(INCOMPLETE)).drop(INCOMPLETE)
-
     fresh = checkpoint(_fresh_points(replies))
     requests = {
         f"_{end}_request": F.when(lacks_point(end), request_text(f"{end}_location_address"))
         for end in ENDS
     }
     fetched = {f"_{end}_request": {"fresh": f"_{end}_point"} for end in ENDS}
-    answered = look_up(trips.withColumns(requests), fresh, "query_text", fetched)
     found = {end: F.col(f"_{end}_point") for end in ENDS}
     newly_filled = total(point.isNotNull().cast("int") for point in found.values())
-    if answered.where(newly_filled > 0).isEmpty():
-        return False
 
+    def answered(trips: DataFrame) -> DataFrame:
+        return look_up(trips.withColumns(requests), fresh, "query_text", fetched)
+
+    month = by_month(PICKUP_TIME)
+    lacking = warehouse.read(trips_table).where(any_of(map(lacks_point, ENDS)))
+    gaining = answered(lacking).where(newly_filled > 0).select(month).distinct()
+    months = sorted(row[0] for row in gaining.collect())
+    if not months:
+        return months
+
+    files = warehouse.files_table(trips_table)
+    if FILLED_ENDS not in warehouse.read(files).columns:
+        table = warehouse.identifier(files)
+        warehouse.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({FILLED_ENDS} int)")
+    trips = warehouse.read_partitions(trips_table, months)
     updates = {
         name: F.coalesce(point[axis], name)
         for end, point in found.items()
         for axis, name in point_columns(end).items()
     }
     updates[FILLED_ENDS] = F.coalesce(FILLED_ENDS, F.lit(0)) + newly_filled
-    filled = answered.withColumns(updates).select(*map(column, trips.columns))
-    warehouse.swap_partition(trips_table, f"{INCOMPLETE} = true", filled)
-    return True
+    filled = answered(trips).withColumns(updates).select(*map(column, trips.columns))
+    warehouse.replace_partitions(trips_table, month, months, filled)
+    return months
 
 
 def audit_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +150,9 @@ def refresh_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive, fill in coordinates from later replies, and list the trips that gained."""
     warehouse = load_archive(spark, data_dir)
-    backfill_points(warehouse, read_table(spark, data_dir, "geocoder_replies"))
-    gained = warehouse.read(TRIPS_TABLE).where(F.col(INCOMPLETE) & (F.col(FILLED_ENDS) > 0))
+    months = backfill_points(warehouse, read_table(spark, data_dir, "geocoder_replies"))
+    trips = warehouse.read_partitions(TRIPS_TABLE, months)
+    if not months:
+        trips = trips.withColumn(FILLED_ENDS, F.lit(0))
+    gained = trips.where(F.col(FILLED_ENDS) > 0)
     return gained.select(PICKUP_TIME, DROPOFF_TIME, *ENRICHMENT_COLUMNS, FILLED_ENDS)

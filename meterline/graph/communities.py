@@ -2,7 +2,8 @@
 
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes move to the
 neighbouring community that raises the modularity most; when that has stopped paying, each
-community becomes a node and the process repeats.
+community becomes a node and the process repeats. Where that hardly beats the boroughs, the regions
+of the result are searched again with moves that may lose at first.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ import logging
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.places import borough_of
+from meterline.graph.regions import redivide_regions
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
 from meterline.operators.graphs import Graph, Send, both_ways, connected_components, follow_labels
 from meterline.operators.joins import look_up
-from meterline.sources.scratch import checkpoint, materialize
+from meterline.sources.outputs import save_figures
+from meterline.sources.scratch import ScratchScope, checkpoint, materialize, work_folder
 from meterline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,9 +30,11 @@ log = logging.getLogger(__name__)
 # Moves that together raise the modularity by less than this are not worth another pass.
 MIN_GAIN = 0.003
 
-# Areas that beat the boroughs by less than this are searched for again, down to a finer gain.
-WANTED_LEAD = 0.02
+# Areas should beat the boroughs by this much. Until they do, the search goes on by finer means,
+# and ends only when so many searches of regions in a row have gained nothing.
+WANTED_LEAD = 0.01
 THOROUGH_MIN_GAIN = 0.0001
+PATIENCE = 2
 
 
 @dataclass(frozen=True)
@@ -70,19 +75,19 @@ def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Divi
     heavier = F.struct("other_volume", "other") > F.struct("volume", "label")
     may_move = ~stays & ((volume > degree) | heavier)
     offer = F.when(may_move, F.struct(appeal.alias("appeal"), "other"))
-    nodes = materialize(
-        options.groupBy("node", "label", "degree", "volume").agg(
-            F.max(offer)["other"].alias("move"),
-            (2 * (F.max(offer)["appeal"] - _sum_where(stays, appeal)) / total).alias("gain"),
-            _sum_where(stays, F.col("tie") + F.col("loop")).alias("inside"),
-        )
+    nodes = options.groupBy("node", "label", "degree", "volume").agg(
+        F.max(offer)["other"].alias("move"),
+        (2 * (F.max(offer)["appeal"] - _sum_where(stays, appeal)) / total).alias("gain"),
+        _sum_where(stays, F.col("tie") + F.col("loop")).alias("inside"),
     )
-    totals = nodes.agg(
-        F.sum(F.col("inside") / total - degree * volume / total**2),
-        _sum_where(F.col("gain") > 0, F.col("gain")),
-        F.max_by("node", F.struct("gain", "node")),
+    totals = Observation()
+    nodes = nodes.observe(
+        totals,
+        F.sum(F.col("inside") / total - degree * volume / total**2).alias("modularity"),
+        _sum_where(F.col("gain") > 0, F.col("gain")).alias("promised_gain"),
+        F.max_by("node", F.struct("gain", "node")).alias("keenest_node"),
     )
-    return _Division(nodes, *totals.first())
+    return _Division(materialize(nodes), **totals.get)
 
 
 def _sum_where(condition: Column, value: Column) -> Column:
@@ -140,8 +145,12 @@ def find_communities(
         coarse = Graph(_merged(coarse.relabelled_edges(labels)), communities)
     if not levels:
         return graph.nodes.withColumn("label", F.col("node"))
-    # A community can fall apart when a node leaves it. Splitting it only raises the modularity.
-    labelled = graph.labelled_edges(follow_labels(levels))
+    return _connected(graph, follow_labels(levels))
+
+
+def _connected(graph: Graph, labels: DataFrame) -> DataFrame:
+    """Split the communities that fell apart when a node left. That only raises the modularity."""
+    labelled = graph.labelled_edges(labels)
     inside = labelled.where(F.col("source_label") == F.col("target_label"))
     return connected_components(inside, graph.nodes)
 
@@ -159,16 +168,25 @@ def modularity(graph: Graph, labels: DataFrame) -> float | None:
 
 
 def _best_division(graph: Graph, boroughs: DataFrame) -> tuple[DataFrame, float | None]:
-    """Communities and their modularity, with more effort spent the closer the boroughs come."""
+    """Communities and their modularity, searched for until they beat the boroughs."""
     labels = find_communities(graph)
     reached, baseline = modularity(graph, labels), modularity(graph, boroughs)
+    if reached is None or reached >= baseline + WANTED_LEAD:
+        return labels, reached
+
+    def better(found: DataFrame) -> tuple[DataFrame, float]:
+        score = modularity(graph, found)
+        return (found, score) if score > reached + 1e-12 else (labels, reached)
+
     for start in (labels, boroughs):
-        if reached is None or reached >= baseline + WANTED_LEAD:
-            break
-        refined = find_communities(graph, start, THOROUGH_MIN_GAIN)
-        if (score := modularity(graph, refined)) > reached:
-            labels, reached = refined, score
-    log.info("service areas reach a modularity of %s, the boroughs %s", reached, baseline)
+        labels, reached = better(find_communities(graph, start, THOROUGH_MIN_GAIN))
+    seeds, fruitless = count(), 0
+    while reached < baseline + WANTED_LEAD and fruitless < PATIENCE:
+        before = reached
+        labels, reached = better(_connected(graph, redivide_regions(graph, labels, next(seeds))))
+        fruitless = 0 if reached > before else fruitless + 1
+    if reached < baseline + WANTED_LEAD:
+        log.warning("the best areas found score %s, and the boroughs %s", reached, baseline)
     return labels, reached
 
 
@@ -178,7 +196,9 @@ def service_areas(trips: DataFrame) -> tuple[DataFrame, float | None]:
     locations, edges = number_locations(routes)
     graph = Graph(_merged(both_ways(edges)), locations)
     boroughs = locations.select("node", F.xxhash64(borough_of("location")).alias("label"))
-    labels, reached = _best_division(graph, boroughs)
+    with ScratchScope(trips.sparkSession) as trials:
+        labels, reached = _best_division(graph, boroughs)
+        labels = trials.keep(labels)
 
     degrees = graph.outgoing("weight", "trips").withColumn("trips", F.col("trips").cast("bigint"))
     members = checkpoint(locations.join(labels, "node").join(degrees, "node"))
@@ -189,4 +209,6 @@ def service_areas(trips: DataFrame) -> tuple[DataFrame, float | None]:
 
 def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the city into service areas within which most trips stay."""
-    return service_areas(distinct_records(read_table(spark, data_dir, "raw_trips")))[0]
+    areas, reached = service_areas(distinct_records(read_table(spark, data_dir, "raw_trips")))
+    save_figures(spark, f"{work_folder(spark, 'areas')}/quality.json", {"modularity": reached})
+    return areas

@@ -125,6 +125,10 @@ def _linked_cells(points: DataFrame, grid: _Grid, within_km: float) -> DataFrame
         undecided = checkpoint(judged.join(edges[-1], _CELLS, "left_anti"))
         if undecided.isEmpty():
             break
+        cells = undecided.select(F.explode(F.array(*_CELLS)).alias("node")).distinct()
+        marks = cells.withColumn("undecided", F.lit(True))
+        marked = look_up(points, marks, "node", {"node": {"undecided": "undecided"}})
+        points = checkpoint(marked.where("undecided").select("node", "longitude", "latitude"))
         extents = _extents(points, grid.box(halvings))
         pairs = undecided.drop("linked")
         for side in ("a", "b"):

@@ -1,0 +1,86 @@
+"""Searching for better communities where moves that gain at once lead no further.
+
+Modularity is a sum over communities. So whole communities are dealt into regions of bounded size,
+and tasks divide the regions anew side by side, without one's gain spoiling another's.
+"""
+
+from __future__ import annotations
+
+import math
+import random
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterline.operators.graphs import Graph
+from meterline.operators.joins import look_up
+from meterline.sources.scratch import materialize
+
+# A region has about this many edges. A community with more stays as it is.
+REGION_EDGES = 100_000
+
+# A region gets this many moves in all, in as many restarts as allow each node its share.
+MOVES = 300_000
+MOVES_PER_NODE = 200
+MAX_RESTARTS = 30
+
+
+def redivide_regions(graph: Graph, labels: DataFrame, seed: int) -> DataFrame:
+    """Labels (node, label) at least as good as the given ones. Each label is a member's node."""
+    edges = materialize(graph.labelled_edges(labels).drop("target_label"))
+    total, count = edges.agg(F.sum("weight"), F.count("*")).first()
+    region = F.pmod(F.xxhash64("source_label", F.lit(seed)), math.ceil(count / REGION_EDGES))
+    sizes = edges.groupBy("source_label").count().where(F.col("count") <= REGION_EDGES)
+    regions = materialize(sizes.select("source_label", region.alias("region")))
+
+    def redivide(own: pd.DataFrame) -> pd.DataFrame:
+        start = dict(zip(own["source"], own["source_label"], strict=True))
+        links = own[["source", "target", "weight"]].itertuples(index=False)
+        return pd.DataFrame(anneal(links, start, total, seed).items(), columns=["node", "found"])
+
+    placed = look_up(edges, regions, "source_label", {"source_label": {"region": "region"}})
+    found = placed.dropna().groupBy("region").applyInPandas(redivide, "node long, found long")
+    label = F.coalesce("found", "label").alias("label")
+    return materialize(labels.join(found, "node", "left").select("node", label))
+
+
+def anneal(
+    edges: Iterable[tuple[int, int, float]], start: Mapping[int, int], total: float, seed: int
+) -> dict[int, int]:
+    """The best division of some nodes that simulated annealing meets, named by first members.
+
+    `edges` are all that leave these nodes, and `total` is the weight of the whole graph's. A node
+    moves to a neighbour's community or to a new one, at first also if that loses.
+    """
+    nodes, draw = sorted(start), random.Random(seed)
+    degrees, neighbours = Counter(), defaultdict(list)
+    for source, target, weight in sorted(edges):
+        degrees[source] += weight
+        if target in start:
+            neighbours[source].append((target, weight))
+
+    steps = min(MOVES, MOVES_PER_NODE * len(nodes))
+    best, heat = dict(start), degrees.total() / len(nodes) / 2
+    for restart in range(min(MAX_RESTARTS, MOVES // steps)):
+        labels, volumes, gained = dict(best), Counter(), 0.0
+        for node in nodes:
+            volumes[labels[node]] += degrees[node]
+        for step in range(steps):
+            node = draw.choice(nodes)
+            follows = neighbours[node] and draw.random() < 0.9
+            old = labels[node]
+            new = labels[draw.choice(neighbours[node])[0]] if follows else (restart, step)
+            if new == old:
+                continue
+            ties = sum(w * ((labels[n] == new) - (labels[n] == old)) for n, w in neighbours[node])
+            gain = ties - degrees[node] * (volumes[new] - volumes[old] + degrees[node]) / total
+            if gain >= -heat * 0.01 ** (step / steps) * draw.expovariate(1):
+                labels[node], gained = new, gained + gain
+                volumes.update({old: -degrees[node], new: degrees[node]})
+                if gained > 1e-12 * total:
+                    best, gained = dict(labels), 0.0
+    first = {best[node]: node for node in reversed(nodes)}
+    return {node: first[best[node]] for node in nodes}

@@ -6,6 +6,8 @@ a folder. Lines look up their file's header, so a huge file is parsed by many ta
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,26 +23,34 @@ from meterline.operators.joins import look_up
 from meterline.schema import MEASURE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from meterline.session import on_all_cores
 from meterline.sources.outputs import Output
+from meterline.sources.paths import SharedPath
 from meterline.sources.scratch import checkpoint, materialize, work_folder
 from meterline.sources.tables import read_table
 
 LINE_KEY = ("file_name", "line_no")
 
 # Lines end in LF or CR LF. Left to itself, Spark would also end one at a lone CR.
-TEXT_OPTIONS = {"lineSep": "\n"}
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
+_SCHEME_AND_HOST = r"\A[\w+.-]+:(//[^/]*)?"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of the files in a folder."""
-    return number_lines(with_file_position(spark.read.options(**TEXT_OPTIONS).text(folder)))
+    return number_lines(with_file_position(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
+
 
+def with_file_position(text: DataFrame, folder: str) -> DataFrame:
+    """Lines of Spark's text source, with their file and the start of the block they lie in.
 
-def with_file_position(text: DataFrame) -> DataFrame:
-    """Lines of Spark's text source, with their file and the start of the block they lie in."""
-    # The source gives the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    A file goes by its path below `folder`, since subfolders may hold files of the same name.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", SharedPath(text.sparkSession, folder).qualified()) + "/"
+    # The source gives the path as a URI, in which a plus sign stands for itself.
+    uri = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return text.select(
-        name.alias("file_name"),
+        F.regexp_replace(path, rf"\A{re.escape(root)}", "").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
@@ -97,8 +107,8 @@ def split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every data line, either as a trip or with the `reason` why it cannot become one."""
+def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every data line with its `fields`. Only one that is no trip has a `reason` and its text."""
     placed = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     layouts = headers.select(
         "file_name",
@@ -117,13 +127,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(any_of(~is_decimal(name) for name in MEASURE_COLUMNS), "bad_number")
     )
+    kept_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return texts.withColumn("reason", reason).withColumn("line_text", kept_text)
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every data line, either as a trip or with the `reason` why it cannot become one."""
     others = F.transform(
         "others", lambda field: F.concat(field["name"], F.lit("="), F.get("fields", field["at"]))
     )
-    return texts.withColumn("reason", reason).select(
+    return judge_lines(lines, headers).select(
         *LINE_KEY,
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        "line_text",
         *[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in TRIP_SCHEMA],
         F.sort_array(F.array_compact(others)).alias("other_fields"),
     )
@@ -159,8 +175,17 @@ def ingested_output(spark: SparkSession, path: str) -> Output:
 
 
 def ingest(lines: DataFrame, output: Output) -> Output:
-    """Save the three tables of `sort_out` to an `ingested_output`."""
-    return output.save(*sort_out(lines))
+    """Save the three tables of `sort_out` to an `ingested_output`, writing each line only once."""
+    headers = checkpoint(file_headers(lines))
+    parsed = parse_lines(lines, headers)
+    accepted, rejected = output.stage_split(parsed, F.col("reason").isNull())
+    written = output.spark.read.schema(parsed.schema).parquet(str(accepted), str(rejected))
+    output.publish(
+        (accepted, accepted_trips(parsed).schema),
+        (rejected, rejected_lines(parsed).schema),
+        output.stage(file_counts(written, headers)),
+    )
+    return output
 
 
 def ingest_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.columns import column
 from meterline.operators.cleaning import nan_to_null, normalize_names
-from meterline.sources.csv_files import infer_types, read_csv_text
-from meterline.sources.outputs import Output
+from meterline.sources.csv_files import infer_types, read_csv, read_csv_text, write_csv
+from meterline.sources.outputs import SCHEMA_FILE
+from meterline.sources.paths import SharedPath
 from meterline.sources.scratch import work_folder
 from meterline.sources.tables import read_table, table_path
 from meterline.sources.warehouse import CatalogWarehouse, Warehouse
@@ -22,14 +25,26 @@ def read_typed_csv(
     return infer_types(normalize_names(read_csv_text(spark, path, line_breaks)), declared)
 
 
-def export_csv(table: DataFrame, path: str) -> Output:
-    """Export a table as CSV, in place of any earlier export to this path.
+def export_csv(table: DataFrame, path: str) -> DataFrame:
+    """Export a table as CSV, in place of any earlier export to this path, and read it back.
 
+    The files are written beside the path and then swapped in, so the path never holds two exports
+    or half of one. The earlier export is kept as `<path>.superseded-*`, for its owner to delete.
     Other tools know only one kind of empty field, so NaN and empty text are written as null.
     """
+    spark, tag = table.sparkSession, uuid.uuid4().hex
+    target = SharedPath(spark, path)
+    if target.names() and not (target / SCHEMA_FILE).exists():
+        raise FileExistsError(f"{target} holds something other than an export")
     texts = [name for name, kind in table.dtypes if kind == "string"]
     blanked = nan_to_null(table).withColumns({n: F.nullif(column(n), F.lit("")) for n in texts})
-    return Output(table.sparkSession, path, file_format="csv").save(blanked)
+    staging = SharedPath(spark, f"{target}.staging-{tag}")
+    write_csv(blanked, str(staging))
+    (staging / SCHEMA_FILE).write_text(blanked.schema.json())
+    if target.exists():
+        target.move_to(SharedPath(spark, f"{target}.superseded-{tag}"))
+    staging.move_to(target)
+    return read_csv(spark, str(target), blanked.schema)
 
 
 def load_parquet(warehouse: Warehouse, name: str, path: str) -> bool:
@@ -40,7 +55,7 @@ def load_parquet(warehouse: Warehouse, name: str, path: str) -> bool:
 def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as CSV files and read them back under its schema."""
     arrivals = read_table(spark, data_dir, "trip_arrivals")
-    return export_csv(arrivals, work_folder(spark, "export")).read()
+    return export_csv(arrivals, work_folder(spark, "export"))
 
 
 def parquet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,6 @@ from meterline.operators.joins import look_up
 from meterline.sources.outputs import Output
 from meterline.sources.scratch import work_folder
 
-# A cohort with fewer trips gives way to the next broader one.
-MIN_COHORT_TRIPS = 50
-
 # The middle 95% of a normal distribution span 3.92 standard deviations. That range takes in a
 # cohort's minorities, yet leaves out the one faulty trip that even the smallest cohort may hold.
 QUANTILES = (0.025, 0.5, 0.975)
@@ -50,15 +47,18 @@ def _cohorts() -> dict[str, Column]:
     }
 
 
-def learn_norms(trips: DataFrame) -> DataFrame:
-    """For each cohort that is large enough, the `QUANTILES` of every measure as `norms`."""
+def learn_norms(trips: DataFrame, min_cohort_trips: int = 50) -> DataFrame:
+    """For each cohort, the `QUANTILES` of every measure as `norms`.
+
+    A cohort with fewer than `min_cohort_trips` gives way to the next broader one.
+    """
     quantiles = F.lit(list(QUANTILES))
     norms = {name: F.percentile_approx(v, quantiles, 1000) for name, v in _measures().items()}
     return (
         trips.withColumn("cohort", F.explode(F.array(*_cohorts().values())))
         .groupBy("cohort")
         .agg(F.count("*").alias("trips"), record(**norms).alias("norms"))
-        .where((F.col("trips") >= MIN_COHORT_TRIPS) | (F.col("cohort") == "all"))
+        .where((F.col("trips") >= min_cohort_trips) | (F.col("cohort") == "all"))
     )
 
 

@@ -31,7 +31,7 @@ def _examples(trips: DataFrame, inputs: dict[str, Column], label: str) -> DataFr
 def _logistic_stages(inputs: dict[str, Column]) -> list:
     return [
         FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=2048),
-        LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25),
+        LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=1000),
     ]
 
 

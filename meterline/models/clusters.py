@@ -44,7 +44,8 @@ def weighted_kmeans(rows: DataFrame, count: int) -> Centres:
 
     def fit(seed: int) -> tuple[float, Centres] | None:
         model = KMeans(k=count, weightCol="weight", seed=seed, tol=1e-9, maxIter=1000).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) < count:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled < count or model.summary.numIter >= model.getMaxIter():
             return None
         return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
 
@@ -52,7 +53,7 @@ def weighted_kmeans(rows: DataFrame, count: int) -> Centres:
         fits = side_by_side(rows.sparkSession, *[partial(fit, first + n) for n in range(STARTS)])
         if any(fits):
             return min(filter(None, fits))[1]
-    raise RuntimeError(f"{MAX_STARTS} starts of k-means all left a cluster empty")
+    raise RuntimeError(f"{MAX_STARTS} starts of k-means all left a cluster empty or never settled")
 
 
 def nearest_centre(features: str, centres: Centres) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.models.training import (
-    MAX_DISTANCE_KM,
-    MAX_FARE,
+    Limits,
     believable,
     category,
     fit_and_save,
@@ -24,17 +23,14 @@ from meterline.operators.features import PLAUSIBLE_SECONDS, where_derived
 from meterline.schema import PICKUP_TIME
 from meterline.sources.scratch import materialize, work_folder
 
-# Greater tips are keying errors.
-MAX_TIP = 100.0
-
 
 def _least_squares() -> LinearRegression:
     return LinearRegression(solver="normal", regParam=1e-3)
 
 
-def _tip_inputs() -> dict[str, Column]:
-    fare = believable("fare_amount", MAX_FARE)
-    distance = F.coalesce(believable("trip_distance", MAX_DISTANCE_KM), F.lit(0.0))
+def _tip_inputs(limits: Limits) -> dict[str, Column]:
+    fare = believable("fare_amount", limits.fare)
+    distance = F.coalesce(believable("trip_distance", limits.distance_km), F.lit(0.0))
     return {
         "payment_input": category("payment_type"),
         "fare_input": F.coalesce(fare, F.lit(0.0)),
@@ -43,9 +39,9 @@ def _tip_inputs() -> dict[str, Column]:
     }
 
 
-def train_tip_amount(trips: DataFrame, folder: str) -> float:
+def train_tip_amount(trips: DataFrame, folder: str, limits: Limits = Limits()) -> float:
     """Learn the tip as a share of the fare for each payment type. Returns the mean tip."""
-    inputs = _tip_inputs()
+    inputs = _tip_inputs(limits)
     payment, *amounts = inputs
     labelled = trips.withColumns(inputs).select(*inputs, F.col("tip_amount").alias("label"))
     examples = materialize(labelled.dropna())
@@ -55,19 +51,19 @@ def train_tip_amount(trips: DataFrame, folder: str) -> float:
         Interaction(inputCols=["payment", "amounts"], outputCol="features"),
         _least_squares(),
     ]
-    fit_and_save(stages, examples.where(F.col("label") <= MAX_TIP), folder)
+    fit_and_save(stages, examples.where(F.col("label") <= limits.tip), folder)
     return examples.agg(F.avg("label")).first()[0]
 
 
-def score_tip_amount(trips: DataFrame, folder: str) -> DataFrame:
+def score_tip_amount(trips: DataFrame, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Add `predicted_tip` from a saved model."""
-    scored = saved_model(folder).transform(trips.withColumns(_tip_inputs()))
+    scored = saved_model(folder).transform(trips.withColumns(_tip_inputs(limits)))
     tip = F.greatest("prediction", F.lit(0.0))
     return scored.select(*trips.columns, tip.alias("predicted_tip"))
 
 
-def _duration_categories() -> dict[str, Column]:
-    measured = believable("trip_distance", MAX_DISTANCE_KM).isNotNull()
+def _duration_categories(limits: Limits) -> dict[str, Column]:
+    measured = believable("trip_distance", limits.distance_km).isNotNull()
     same_place = F.col("pu_location") == F.col("do_location")
     # Where the distance is unknown, the route and the tariff have to stand in for it.
     return {
@@ -78,14 +74,14 @@ def _duration_categories() -> dict[str, Column]:
     }
 
 
-def _distance_terms() -> dict[str, Column]:
-    scale = F.log1p(F.coalesce(believable("trip_distance", MAX_DISTANCE_KM), F.lit(0.0)))
+def _distance_terms(limits: Limits) -> dict[str, Column]:
+    scale = F.log1p(F.coalesce(believable("trip_distance", limits.distance_km), F.lit(0.0)))
     return {"distance_input": scale, "short_distance_input": F.sqrt(scale)}
 
 
-def train_duration(trips: DataFrame, folder: str) -> float:
+def train_duration(trips: DataFrame, folder: str, limits: Limits = Limits()) -> float:
     """Learn the duration of plausible trips, on a logarithmic scale. Returns their median."""
-    categories, terms = _duration_categories(), _distance_terms()
+    categories, terms = _duration_categories(limits), _distance_terms(limits)
     examples = materialize(
         where_derived(trips, F.col("date_range").between(*PLAUSIBLE_SECONDS))
         .withColumns(categories | terms)
@@ -100,10 +96,10 @@ def train_duration(trips: DataFrame, folder: str) -> float:
     return math.exp(examples.agg(F.percentile_approx("label", 0.5)).first()[0])
 
 
-def score_duration(trips: DataFrame, folder: str) -> DataFrame:
+def score_duration(trips: DataFrame, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Add `predicted_seconds` from a saved model."""
     shortest, longest = (F.lit(float(seconds)) for seconds in PLAUSIBLE_SECONDS)
-    inputs = _duration_categories() | _distance_terms()
+    inputs = _duration_categories(limits) | _distance_terms(limits)
     seconds = F.least(F.greatest(F.exp("prediction"), shortest), longest)
     scored = saved_model(folder).transform(trips.withColumns(inputs))
     return scored.select(*trips.columns, seconds.alias("predicted_seconds"))
@@ -115,7 +111,7 @@ def predict_tip_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, arrived = stored_and_arrived(spark, data_dir)
     mean = train_tip_amount(stored, folder)
     scored = score_tip_amount(arrived, folder).select("arrival_id", "tip_amount", "predicted_tip")
-    actual = F.when(F.col("tip_amount") <= MAX_TIP, F.col("tip_amount"))
+    actual = F.when(F.col("tip_amount") <= Limits().tip, F.col("tip_amount"))
     report_quality(spark, folder, **mean_errors(scored, actual, "predicted_tip", mean))
     return scored
 

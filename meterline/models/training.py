@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-import json
-import logging
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import ColumnOrName, column
 from meterline.operators.cleaning import nan_to_null, repair_values
 from meterline.operators.features import add_features, parse_times, prepared_trips
-from meterline.sources.paths import SharedPath
+from meterline.sources.outputs import save_figures
 from meterline.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
-# Beyond these a value is a keying error or a meter fault, and counts as unknown.
-MAX_DISTANCE_KM = 500.0
-MAX_FARE = 1000.0
+@dataclass(frozen=True)
+class Limits:
+    """Beyond these a value is a keying error or a meter fault. Train and score with the same.
+
+    Such a distance or fare counts as unknown, and such a tip is not learnt from.
+    """
+
+    distance_km: float = 500.0
+    fare: float = 1000.0
+    tip: float = 100.0
 
 
 def stored_and_arrived(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,9 +46,15 @@ def believable(name: str, limit: float) -> Column:
 
 
 def fit_and_save(stages: list, examples: DataFrame, folder: str) -> None:
+    """Fit a pipeline and save it. A fit that runs out of iterations is an error."""
     if examples.isEmpty():
         raise ValueError("there are no trips to learn from")
-    Pipeline(stages=stages).fit(examples).save(f"{folder}/model")
+    model = Pipeline(stages=stages).fit(examples)
+    for stage in model.stages:
+        is_iterative = isinstance(stage, LogisticRegressionModel)
+        if is_iterative and stage.summary.totalIterations >= stage.getMaxIter():
+            raise RuntimeError(f"the fit did not converge in {stage.getMaxIter()} iterations")
+    model.save(f"{folder}/model")
 
 
 def saved_model(folder: str) -> PipelineModel:
@@ -51,8 +63,7 @@ def saved_model(folder: str) -> PipelineModel:
 
 def report_quality(spark: SparkSession, folder: str, **figures: float | None) -> None:
     """Log how a model did beside its baseline, and save that as `quality.json`."""
-    log.info("quality of %s: %s", folder, figures)
-    SharedPath(spark, f"{folder}/quality.json").write_text(json.dumps(figures))
+    save_figures(spark, f"{folder}/quality.json", figures)
 
 
 def mean_errors(scored: DataFrame, actual: Column, predicted: str, baseline: float) -> dict:

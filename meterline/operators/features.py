@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import evaluated_once
 from meterline.functions.places import borough_of
-from meterline.functions.times import is_weekend, parse_time, seconds_between, week_of_month
+from meterline.functions.times import (
+    DATE_FORMATS,
+    is_weekend,
+    parse_any_time,
+    parse_time,
+    seconds_between,
+    week_of_month,
+)
 from meterline.operators.cleaning import repaired_trips
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME
 
@@ -29,6 +38,36 @@ def respell_times(records: DataFrame, pattern: str) -> DataFrame:
     return records.withColumns(respelt)
 
 
+def infer_date_formats(table: DataFrame, texts: Mapping[str, Column]) -> dict[str, dict]:
+    """Those of the named texts that are times, with their `date_format` and `invalid_fields`.
+
+    A text gets whichever of the `DATE_FORMATS` makes most of its values valid, and is a time if
+    that is over half of those that are not null. One scan looks at every value.
+    """
+    names = list(texts)
+    cells = F.posexplode(F.array(*texts.values()).cast("array<string>")).alias("place", "text")
+    valid = F.array(*[F.count(parse_any_time("text", spelling)) for spelling in DATE_FORMATS])
+    counts = table.select(cells).groupBy("place").agg(F.count("text"), valid).collect()
+    return {
+        names[place]: {
+            "date_format": DATE_FORMATS[fitting.index(max(fitting))],
+            "invalid_fields": filled - max(fitting),
+        }
+        for place, filled, fitting in sorted(counts)
+        if 2 * max(fitting) > filled
+    }
+
+
+def respell_inferred_times(records: DataFrame) -> DataFrame:
+    """Bring both time texts from their inferred format into the accepted one, in whole seconds."""
+    respelt, texts = {}, {name: F.col(name) for name in (PICKUP_TIME, DROPOFF_TIME)}
+    for name, found in infer_date_formats(records, texts).items():
+        time = parse_any_time(name, found["date_format"]).cast("string")
+        # The mark keeps a text invalid even if it happens to be in the accepted spelling.
+        respelt[name] = F.coalesce(F.substring_index(time, ".", 1), F.concat(F.lit("?"), name))
+    return records.withColumns(respelt)
+
+
 def parse_times(trips: DataFrame) -> DataFrame:
     """Turn both time texts into wall-clock times, or null where they are not valid."""
     return trips.withColumns({name: parse_time(name) for name in (PICKUP_TIME, DROPOFF_TIME)})

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import evaluated_once
 from meterline.functions.places import is_known_address, request_text
-from meterline.functions.replies import HTTP_OK, first_hit, hit_point, is_json_object, parse_body
+from meterline.functions.replies import (
+    HTTP_OK,
+    allow_repeated_keys,
+    first_hit,
+    hit_point,
+    is_json_object,
+    parse_body,
+)
 from meterline.operators.cleaning import nan_to_null
 from meterline.operators.joins import look_up
 from meterline.schema import ENDS, ROUTE
 from meterline.sources.geocoders import Geocoder
+from meterline.sources.scratch import checkpoint, materialize
+from meterline.sources.stored_table import StoredTable
+
+# The outcomes after which an address deserves another try.
+UNANSWERED = ("failed", "not_asked")
 
 
 def trip_locations(trips: DataFrame) -> DataFrame:
@@ -37,6 +51,7 @@ def attach_points(trips: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def read_bodies(replies: DataFrame, succeeded: Column) -> DataFrame:
     """Replace `body` by `well_formed` and the first hit's `point`. Failures are not parsed."""
+    allow_repeated_keys(replies.sparkSession)
     well_formed = is_json_object("body")
     return (
         replies.withColumn("body", evaluated_once(F.when(succeeded, parse_body("body"))))
@@ -47,7 +62,7 @@ def read_bodies(replies: DataFrame, succeeded: Column) -> DataFrame:
 
 
 def geocode(addresses: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """Ask about each distinct `address`, and say how that ended: found, no_result or failed.
+    """Ask about each distinct `address`. Its outcome is found, no_result, failed or not_asked.
 
     Every use of the result asks the geocoder again, so save or checkpoint it first.
     """
@@ -55,6 +70,7 @@ def geocode(addresses: DataFrame, geocoder: Geocoder) -> DataFrame:
     outcome = (
         F.when(F.col("point").isNotNull(), "found")
         .when(F.col("answered"), "no_result")
+        .when(F.col("tries") == 0, "not_asked")
         .otherwise("failed")
     )
     return read_bodies(geocoder.ask(requests), F.col("answered")).select(
@@ -62,9 +78,34 @@ def geocode(addresses: DataFrame, geocoder: Geocoder) -> DataFrame:
     )
 
 
+def geocode_resumably(addresses: DataFrame, geocoder: Geocoder, log_path: str) -> DataFrame:
+    """The settled result of `geocode`: using it asks nobody again.
+
+    A geocoder whose requests are costly is asked a chunk at a time, and each chunk's outcomes are
+    saved under `log_path` before the next begins. After a failure, the same call asks only for the
+    addresses that have no saved answer.
+    """
+    if geocoder.chunk_addresses is None:
+        return checkpoint(geocode(addresses, geocoder))
+    log = StoredTable(addresses.sparkSession, log_path)
+    this_call, is_answered = log.version, ~F.col("outcome").isin(*UNANSWERED)
+    pending = addresses = materialize(addresses.select("address"))
+    if log.exists():
+        pending = addresses.join(log.read().where(is_answered), "address", "left_anti")
+    chunks = max(1, math.ceil(pending.count() / geocoder.chunk_addresses))
+    # Sorted by chunk, the files' statistics spare each chunk a scan of all the others.
+    numbered = pending.withColumn("chunk", F.pmod(F.xxhash64("address"), chunks))
+    pending = materialize(numbered.orderBy("chunk"))
+    for chunk in range(chunks):
+        outcomes = geocode(pending.where(F.col("chunk") == chunk), geocoder)
+        log.write(outcomes.withColumn("call", F.lit(this_call)))
+    latest = log.read().where(is_answered | (F.col("call") == this_call)).drop("call")
+    return latest.join(addresses, "address", "left_semi")
+
+
 def gazetteer_entries(outcomes: DataFrame) -> DataFrame:
     """What to remember of `geocode`: answers, also empty ones. Failures deserve another try."""
-    answered = outcomes.where(F.col("outcome") != "failed")
+    answered = outcomes.where(~F.col("outcome").isin(*UNANSWERED))
     return answered.select(F.col("address").alias("city"), "longitude", "latitude")
 
 

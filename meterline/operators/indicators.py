@@ -9,20 +9,14 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import column
 
-# Each value becomes part of the schema, so a column with more of them needs codes instead.
-MAX_INDICATORS = 1000
-
 # The column metadata under which an indicator records the value it stands for.
 _INDICATES = "indicates"
 
 
 def indicator_values(table: DataFrame, name: str) -> list[str]:
-    """The column's distinct non-null values in code-point order. Too many are an error."""
+    """The column's distinct non-null values in code-point order. They are to become a schema."""
     values = table.select(column(name)).where(column(name).isNotNull()).distinct()
-    found = [row[0] for row in values.take(MAX_INDICATORS + 1)]
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{name} has over {MAX_INDICATORS} values, too many for a column each")
-    return sorted(found)
+    return sorted(row[0] for row in values.collect())
 
 
 def indicator_names(name: str, values: Sequence[str], other_columns: Iterable[str]) -> list[str]:

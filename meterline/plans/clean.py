@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from meterline.functions.times import parse_time
 from meterline.operators.cleaning import DEFAULT_VALUES, SPARSE_COLUMNS, normalize_names
 from meterline.operators.encoding import BOOKED, encode, encode_flags, fit_code_table, fixed_code
-from meterline.operators.features import prepared_trips, respell_times
-from meterline.operators.indicators import (
-    indicator_columns,
-    indicator_values,
-    one_hot,
-    pack_indicators,
-)
+from meterline.operators.features import prepared_trips, respell_inferred_times, respell_times
+from meterline.operators.indicators import indicator_columns, one_hot, pack_indicators
 from meterline.plans.load import LOADED_COLUMNS
 from meterline.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_IDENTITY, TRIP_SCHEMA, require_columns
 from meterline.session import side_by_side
-from meterline.sources.outputs import Output
+from meterline.sources.outputs import Output, save_figures
 from meterline.sources.scratch import checkpoint, work_folder
 from meterline.sources.tables import read_table
 
@@ -38,6 +33,22 @@ NEEDED_COLUMNS = (
     *SPARSE_COLUMNS,
 )
 
+# The columns that cleaning adds, beside the vendors' indicators.
+ADDED_COLUMNS = (
+    "drop_off_neighborhood",
+    "pick_up_neighborhood",
+    "weekend",
+    "week_number",
+    "date_range",
+    BOOKED,
+)
+
+# In place of a time format, this has each time column's spelling inferred from its values.
+INFER = "infer"
+
+# Saved beside the code table. Readers of the folder pass over names that start like this.
+BAD_VALUES_FILE = "_bad_values.json"
+
 
 def cleaned_output(spark: SparkSession, path: str, file_format: str = "csv") -> Output:
     """Where cleaning saves. Codes mean nothing without their table, so the two count as one."""
@@ -48,6 +59,8 @@ def checked_records(raw: DataFrame, time_format: str | None = None) -> DataFrame
     """The records under normalized column names, provided that cleaning can work on them."""
     records = normalize_names(raw)
     require_columns(records, [TRIP_SCHEMA[name] for name in NEEDED_COLUMNS])
+    if time_format == INFER:
+        return respell_inferred_times(records)
     return respell_times(records, time_format) if time_format else records
 
 
@@ -56,8 +69,8 @@ def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFra
     return encode_flags(one_hot(trips, "vendor", vendors, reserved=(BOOKED, *LOADED_COLUMNS)))
 
 
-def count_bad_values(records: DataFrame) -> dict[str, int]:
-    """How many times and flags of the records are missing, and how many are invalid."""
+def take_stock(records: DataFrame) -> tuple[list[str], dict[str, int]]:
+    """In one scan: the sorted vendors, and how many times and flags are missing or invalid."""
     flag = "store_and_fwd_flag"
     readings = {
         "pickup_times": (PICKUP_TIME, parse_time(PICKUP_TIME)),
@@ -72,32 +85,36 @@ def count_bad_values(records: DataFrame) -> dict[str, int]:
             F.count_if(missing).alias(f"missing_{subject}"),
             F.count_if(~missing & reading.isNull()).alias(f"invalid_{subject}"),
         ]
-    return records.agg(*counts).first().asDict()
+    found = records.agg(F.collect_set("vendor").alias("vendors"), *counts).first().asDict()
+    return sorted(found.pop("vendors")), found
 
 
 def clean(
-    raw: DataFrame, output: Output, time_format: str | None = None, strict: bool = False
+    raw: DataFrame,
+    output: Output,
+    time_format: str | None = None,
+    strict: bool = False,
+    vendors: Sequence[str] | None = None,
 ) -> dict[str, int]:
-    """Clean and encode raw records and save them. Returns the result of `count_bad_values`.
+    """Clean and encode raw records and save them, with the counts of bad values that it returns.
 
-    Invalid times and flags become null, unless `strict` makes them an error.
+    Invalid times and flags become null, unless `strict` makes them an error. Give the `vendors`
+    of an earlier batch to get its indicator columns, instead of one for each vendor of this one.
 
     Removing repeats is the one shuffle of whole rows. It changes no dictionary, so all that has
     to be known beforehand comes from scans of a few columns of the raw records.
     """
     records = checked_records(raw, time_format)
-    codes, vendors, bad_values = side_by_side(
-        raw.sparkSession,
-        lambda: checkpoint(fit_code_table(records)),
-        lambda: indicator_values(records, "vendor"),
-        lambda: count_bad_values(records),
+    codes, (own_vendors, bad_values) = side_by_side(
+        raw.sparkSession, lambda: checkpoint(fit_code_table(records)), lambda: take_stock(records)
     )
+    vendors = own_vendors if vendors is None else vendors
     invalid = {kind: n for kind, n in bad_values.items() if n and kind.startswith("invalid")}
     if strict and invalid:
         raise ValueError(f"the records hold values that cleaning would lose: {invalid}")
     encoded = encode(prepared_trips(records), codes, skewed_like=records)
     output.save(encode_vendor_and_flags(encoded, vendors), codes)
-    log.info("cleaned into %s: %s", output.path, bad_values)
+    save_figures(output.spark, str(output.folder("codes") / BAD_VALUES_FILE), bad_values)
     return bad_values
 
 

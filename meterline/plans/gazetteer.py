@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from meterline.functions.places import is_known_address
 from meterline.operators.cleaning import nan_to_null
 from meterline.operators.encoding import LOCATION, domain_codes, fit_codes
-from meterline.operators.geocoding import gazetteer_entries, geocode
+from meterline.operators.geocoding import gazetteer_entries, geocode_resumably
 from meterline.schema import GAZETTEER_SCHEMA, ROUTE
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
 from meterline.sources.outputs import Output
-from meterline.sources.scratch import checkpoint, work_folder
+from meterline.sources.scratch import work_folder
 from meterline.sources.tables import empty_table, read_table
 
 
@@ -49,7 +49,8 @@ def extend_gazetteer(
     saves nothing.
     """
     known = current_gazetteer(output, cache)
-    answers = checkpoint(gazetteer_entries(geocode(missing_addresses(codes, known), geocoder)))
+    missing = missing_addresses(codes, known)
+    answers = gazetteer_entries(geocode_resumably(missing, geocoder, f"{output.path}/answers"))
     if not (output.is_complete() and answers.isEmpty()):
         output.save(known.unionByName(answers))
 

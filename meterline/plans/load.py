@@ -10,8 +10,9 @@ from meterline.functions.places import is_known_address
 from meterline.operators.encoding import LOCATION, domain_codes
 from meterline.operators.geocoding import point_columns
 from meterline.operators.joins import is_small, look_up, require_unique
-from meterline.schema import ENDS
+from meterline.schema import ENDS, PICKUP_TIME
 from meterline.session import side_by_side
+from meterline.sources.stored_table import by_month
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import CatalogWarehouse, Warehouse
 
@@ -27,12 +28,10 @@ ENRICHMENT_COLUMNS = (
     "pu_latitude",
 )
 
-# A catalog table keeps the trips that lacked coordinates in a partition of their own, so that a
-# backfill rewrites no others. The backfill adds a column counting the ends that it has filled.
-INCOMPLETE = "incomplete_at_load"
+# A backfill counts the ends that it has filled in this column, which the table does not show.
 FILLED_ENDS = "filled_ends"
 
-LOADED_COLUMNS = (*ENRICHMENT_COLUMNS, INCOMPLETE, FILLED_ENDS)
+LOADED_COLUMNS = (*ENRICHMENT_COLUMNS, FILLED_ENDS)
 
 
 def lacks_point(end: str) -> Column:
@@ -74,20 +73,14 @@ def load_trips(
 ) -> dict[str, bool]:
     """Load the enriched trips and their location codes. Says for each table if it was new."""
     enriched = enrich(trips, codes, gazetteer)
-    layout = {INCOMPLETE: any_of(map(lacks_point, ENDS))}
     loaded = side_by_side(
         warehouse.spark,
-        lambda: warehouse.load(trips_table, enriched, layout),
+        lambda: warehouse.load(trips_table, enriched, by_month(PICKUP_TIME)),
         lambda: warehouse.load(lookup_table, domain_codes(codes, LOCATION)),
     )
     return dict(zip((trips_table, lookup_table), loaded, strict=True))
 
 
-def loaded_trips(warehouse: Warehouse, trips_table: str = TRIPS_TABLE) -> DataFrame:
-    """The trips of a loaded table, without the column that only lays out its files."""
-    return warehouse.read(trips_table).drop(INCOMPLETE)
-
-
 def load_archive(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
     """Load a data folder's archive of encoded trips into a new warehouse."""
     warehouse = CatalogWarehouse.scratch(spark)
@@ -102,4 +95,4 @@ def load_archive(spark: SparkSession, data_dir: str) -> CatalogWarehouse:
 
 def enrich_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add addresses and coordinates to the archived trips, load them, and read the table back."""
-    return loaded_trips(load_archive(spark, data_dir))
+    return load_archive(spark, data_dir).read(TRIPS_TABLE)

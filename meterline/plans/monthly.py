@@ -20,7 +20,6 @@ from meterline.operators.encoding import (
     stack_categories,
 )
 from meterline.operators.features import prepared_trips
-from meterline.operators.indicators import indicator_values
 from meterline.plans.clean import checked_records, encode_vendor_and_flags
 from meterline.schema import CODE_SCHEMA, PICKUP_TIME
 from meterline.sources.csv_files import read_csv, write_csv
@@ -63,10 +62,8 @@ def clean_by_month(raw: DataFrame, folder: str) -> dict[str, bool]:
 
 
 def _vendors_by_month(records: DataFrame) -> dict[str, tuple[str, ...]]:
-    pairs = checkpoint(records.select(_MONTH, "vendor").distinct())
-    vendors = indicator_values(pairs, "vendor")
-    months = pairs.groupBy(_MONTH).agg(F.collect_set("vendor")).collect()
-    return {month: tuple(v for v in vendors if v in seen) for month, seen in sorted(months)}
+    months = records.groupBy(_MONTH).agg(F.collect_set("vendor")).collect()
+    return {month: tuple(sorted(vendors)) for month, vendors in sorted(months)}
 
 
 def _clean_months(records: DataFrame, vendors: dict[str, tuple[str, ...]], folder: str) -> None:

@@ -14,13 +14,7 @@ from meterline.ingest.deliveries import LINE_KEY, ingest, ingested_output
 from meterline.operators.indicators import indicator_columns
 from meterline.plans.clean import clean, cleaned_output, with_vendor_flags
 from meterline.plans.gazetteer import extend_gazetteer, gazetteer_output
-from meterline.plans.load import (
-    ENRICHMENT_COLUMNS,
-    LOOKUP_TABLE,
-    TRIPS_TABLE,
-    load_trips,
-    loaded_trips,
-)
+from meterline.plans.load import ENRICHMENT_COLUMNS, LOOKUP_TABLE, TRIPS_TABLE, load_trips
 from meterline.plans.report import report_output, save_report
 from meterline.session import on_all_cores
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
@@ -92,7 +86,7 @@ class TripRun:
     def loaded_trips(self) -> DataFrame:
         """The loaded table, with the vendor indicators folded into `vendor_flags`."""
         indicators = indicator_columns(self.cleaned.read("trips"))
-        return with_vendor_flags(loaded_trips(self.warehouse, self.trips_table), indicators)
+        return with_vendor_flags(self.warehouse.read(self.trips_table), indicators)
 
     def _stages(self) -> dict[str, tuple[Callable[[], bool], Callable[[], None]]]:
         stages = {

@@ -35,13 +35,13 @@ def validate(raw: DataFrame, path: str) -> Output:
     violations = _violations(*map(F.col, times))
     timed = nan_to_null(raw).withColumns(times)
     judged = timed.withColumn("failed_rules", evaluated_once(labels_where(violations))).drop(*times)
-    failed = F.size("failed_rules") > 0
-    counts = timed.agg(*[F.count_if(test).alias(rule) for rule, test in violations.items()])
-    return Output(raw.sparkSession, path, ("passed", "quarantined", "rule_counts")).save(
-        judged.where(~failed).drop("failed_rules"),
-        judged.where(failed),
-        counts.unpivot([], list(violations), "rule", "failing_rows"),
-    )
+    output = Output(raw.sparkSession, path, ("passed", "quarantined", "rule_counts"))
+    passed, quarantined = output.stage_split(judged, F.size("failed_rules") == 0)
+    failed = raw.sparkSession.read.schema(judged.schema).parquet(str(quarantined))
+    tallies = [F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in violations]
+    counts = failed.agg(*tallies).unpivot([], list(violations), "rule", "failing_rows")
+    output.publish((passed, raw.schema), (quarantined, judged.schema), output.stage(counts))
+    return output
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,13 @@ def read_csv(spark: SparkSession, folders: str | list[str], schema: StructType)
 def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read CSV files as text columns named by their header, with missing values as null.
 
-    Files whose headers disagree fail the job. Allow `line_breaks` within quoted fields only if
-    they occur: it keeps Spark from splitting a large file among tasks.
+    Files whose headers disagree fail the job, and so does a record with too many or too few
+    fields. Allow `line_breaks` within quoted fields only if they occur: it keeps Spark from
+    splitting a large file among tasks.
     """
-    table = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    # Spark counts a record's fields only if it parses them all.
+    strict = {"mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+    table = spark.read.options(**_DIALECT, **strict, multiLine=line_breaks).csv(path)
     return table.select(*[null_if_missing(name).alias(name) for name in table.columns])
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import time
 import urllib.error
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.replies import HTTP_OK
 
-log = logging.getLogger(__name__)
-
 MAX_TRIES = 3
 
 URL_VARIABLE = "GEOCODER_URL"
@@ -34,6 +31,9 @@ _KEY_REFUSED = (401, 403)
 class Geocoder(Protocol):
     """Anything that answers a table of requests."""
 
+    # How many addresses to ask for between saves, or None if asking again costs nothing.
+    chunk_addresses: int | None
+
     def ask(self, requests: DataFrame) -> DataFrame:
         """Turn (address, query_text) into (address, query_text, tries, answered, body).
 
@@ -47,6 +47,7 @@ class RecordedGeocoder:
 
     replies: DataFrame
     max_tries: int = MAX_TRIES
+    chunk_addresses: int | None = None
 
     def ask(self, requests: DataFrame) -> DataFrame:
         # Spark applies the limit on the rank before it shuffles, which thins out hot texts.
@@ -91,6 +92,7 @@ class HttpGeocoder:
     timeout_seconds: float = 10.0
     max_tries: int = MAX_TRIES
     backoff_seconds: float = 1.0
+    chunk_addresses: int = 2000
     get: Callable[[str, float], tuple[int, str | None]] = http_get
 
     def ask(self, requests: DataFrame) -> DataFrame:
@@ -136,6 +138,8 @@ def _turns(interval: float) -> Iterator[None]:
 class OfflineGeocoder:
     """Asks nobody. It lets a run go ahead on the saved gazetteer alone."""
 
+    chunk_addresses = None
+
     def ask(self, requests: DataFrame) -> DataFrame:
         return requests.select(
             "address",
@@ -146,12 +150,11 @@ class OfflineGeocoder:
         )
 
 
-def configured_geocoder() -> Geocoder:
-    """The live service that the environment names, or an `OfflineGeocoder` if it names none."""
+def configured_geocoder() -> Geocoder | None:
+    """The live service that the environment names, if it names one."""
     url, key = os.environ.get(URL_VARIABLE), os.environ.get(KEY_VARIABLE)
     if not url:
-        log.warning("%s is not set: uncached addresses stay without coordinates", URL_VARIABLE)
-        return OfflineGeocoder()
+        return None
     if not key:
         raise RuntimeError(f"{URL_VARIABLE} is set, but {KEY_VARIABLE} is not")
     rate = float(os.environ.get(RATE_VARIABLE, HttpGeocoder.requests_per_second))

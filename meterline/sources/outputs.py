@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterline.session import side_by_side
 from meterline.sources.csv_files import read_csv, write_csv
 from meterline.sources.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 # Written into a table's folder after its data, so it also marks the table as complete.
 SCHEMA_FILE = "_schema.json"
 
 _VERSION_NAME = re.compile(r"v\d{6}")
 
 
+def save_figures(spark: SparkSession, path: str, figures: Mapping) -> None:
+    """Log a job's few figures about its own work, and save them as a new JSON file."""
+    log.info("%s: %s", path, figures)
+    SharedPath(spark, path).write_text(json.dumps(figures))
+
+
 class Output:
     """One or more tables that a job saves together, as `<path>/v000001/<table>/part-*`.
 
@@ -84,6 +94,26 @@ class Output:
             rows.write.parquet(str(folder))
         (folder / SCHEMA_FILE).write_text(rows.schema.json())
 
+    def staging_folder(self) -> SharedPath:
+        """A new folder for files that are to be published, which then only have to be renamed."""
+        return self._root / "staging" / uuid.uuid4().hex
+
+    def stage_split(self, rows: DataFrame, condition: Column) -> tuple[SharedPath, SharedPath]:
+        """Write Parquet folders of the rows that meet a condition and of the rest, in one pass."""
+        folder = self.staging_folder()
+        marked = rows.withColumn("meets_condition", condition.eqNullSafe(True))
+        marked.write.partitionBy("meets_condition").parquet(str(folder))
+        halves = folder / "meets_condition=true", folder / "meets_condition=false"
+        for half in halves:
+            half.make_folder()
+        return halves
+
+    def stage(self, rows: DataFrame) -> tuple[SharedPath, StructType]:
+        """Write a Parquet table for `publish`."""
+        folder = self.staging_folder()
+        rows.write.parquet(str(folder))
+        return folder, rows.schema
+
     def publish(self, *written: tuple[SharedPath, StructType]) -> None:
         """Make a new version of folders that the caller has just written, one per table."""
         version = self._next_version()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.columns import ColumnOrName, column
+from meterline.functions.times import month_start
 from meterline.operators.joins import rows_not_in
 from meterline.session import session_settings
 from meterline.sources.paths import SharedPath
@@ -18,6 +19,10 @@ from meterline.sources.tables import empty_table
 
 _PARTITION = "part"
 
+# So many folders of one generation in a partition are merged into one of the next. The number of
+# folders, and of times that a row is rewritten, thus grows with the logarithm of the appends.
+FOLDERS_PER_MERGE = 8
+
 # Opening a file costs more than filling a small one, so many small partitions get many tasks.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -27,6 +32,11 @@ def by_date(time: ColumnOrName) -> Column:
     return F.coalesce(column(time).cast("date").cast("string"), F.lit("undated"))
 
 
+def by_month(time: ColumnOrName) -> Column:
+    """Partition labels for one partition per calendar month."""
+    return by_date(month_start(time))
+
+
 class StoredTable:
     """A table whose changes touch only the partitions concerned and take effect all at once.
 
@@ -77,19 +87,9 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some partitions or all. Later changes do not affect the frame."""
-        commit = self._commit(self.version)
-        if commit["schema"] is None:
-            raise FileNotFoundError(f"nothing has been written to {self._root}")
-        schema = StructType.fromJson(commit["schema"])
-        folders = [
-            f"{self._root}/data/{change}/{_PARTITION}={label}"
-            for label, changes in commit["partitions"].items()
-            if partitions is None or label in partitions
-            for change in changes
-        ]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        current = self._commit(self.version)["partitions"]
+        wanted = current if partitions is None else partitions
+        return self._rows({label: current.get(label, []) for label in wanted})
 
     def write(
         self, rows: DataFrame, *, replacing: Collection[str] = (), batch: int | None = None
@@ -97,24 +97,12 @@ class StoredTable:
         """Empty the partitions in `replacing` and add the rows, unless `batch` is already in."""
         if batch is not None and self.has_batch(batch):
             return
-        version = self.version
-        earlier = self._commit(version)
-        change = uuid.uuid4().hex
-        folder = self._root / "data" / change
-        schema = earlier["schema"] or rows.schema.jsonValue()
-        labelled = rows.select(*map(column, StructType.fromJson(schema).names), self._label)
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        balanced = labelled.hint("rebalance", *self._clustering)
-        with session_settings(rows.sparkSession, _MANY_WRITERS if self._clustering else {}):
-            balanced.write.partitionBy(_PARTITION).parquet(str(folder))
-
-        partitions = {k: v for k, v in earlier["partitions"].items() if k not in replacing}
-        for name in folder.names():
-            if name.startswith(f"{_PARTITION}="):
-                partitions.setdefault(name.partition("=")[2], []).append(change)
-        last_batch = earlier["batch"] if batch is None else batch
-        commit = {"schema": schema, "batch": last_batch, "partitions": partitions}
-        self._commit_file(version + 1).write_text(json.dumps(commit))
+        current = self._commit(self.version)["partitions"]
+        self._change(rows, {label: current.get(label, []) for label in replacing}, batch)
+        generation = 0
+        while crowded := self._crowded(generation):
+            generation += 1
+            self._change(self._rows(crowded), crowded, generation=generation)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
         """Add the rows in place of stored ones with their key, which must fix the partition.
@@ -139,6 +127,60 @@ class StoredTable:
         data = self._root / "data"
         return [str(data / name) for name in data.names() if name not in used]
 
+    def _rows(self, changes: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The rows that these changes wrote to these partitions."""
+        stated = self._commit(self.version)["schema"]
+        if stated is None:
+            raise FileNotFoundError(f"nothing has been written to {self._root}")
+        schema = StructType.fromJson(stated)
+        folders = [
+            f"{self._root}/data/{change}/{_PARTITION}={label}"
+            for label, own in changes.items()
+            for change in own
+        ]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _change(
+        self,
+        rows: DataFrame,
+        superseded: Mapping[str, Sequence[str]],
+        batch: int | None = None,
+        generation: int = 0,
+    ) -> None:
+        """Commit the rows in place of what some earlier changes wrote to some partitions."""
+        version = self.version
+        earlier = self._commit(version)
+        change = f"{generation}-{uuid.uuid4().hex}"
+        folder = self._root / "data" / change
+        schema = earlier["schema"] or rows.schema.jsonValue()
+        labelled = rows.select(*map(column, StructType.fromJson(schema).names), self._label)
+        # Rebalancing gives a small partition one file and splits a large one among tasks.
+        balanced = labelled.hint("rebalance", *self._clustering)
+        with session_settings(rows.sparkSession, _MANY_WRITERS if self._clustering else {}):
+            balanced.write.partitionBy(_PARTITION).parquet(str(folder))
+
+        partitions = {
+            label: kept
+            for label, changes in earlier["partitions"].items()
+            if (kept := [own for own in changes if own not in superseded.get(label, ())])
+        }
+        for name in folder.names():
+            if name.startswith(f"{_PARTITION}="):
+                partitions.setdefault(name.partition("=")[2], []).append(change)
+        last_batch = earlier["batch"] if batch is None else batch
+        commit = {"schema": schema, "batch": last_batch, "partitions": partitions}
+        self._commit_file(version + 1).write_text(json.dumps(commit))
+
+    def _crowded(self, generation: int) -> dict[str, list[str]]:
+        """The changes of one generation, for each partition that has enough of them to merge."""
+        own = {
+            label: [change for change in changes if change.startswith(f"{generation}-")]
+            for label, changes in self._commit(self.version)["partitions"].items()
+        }
+        return {label: found for label, found in own.items() if len(found) >= FOLDERS_PER_MERGE}
+
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / "commits" / f"{version:010d}.json"
 

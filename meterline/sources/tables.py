@@ -16,6 +16,8 @@ STANDARD_TABLES = (
     "saved_codes",
     "gps_cache",
     "geocoder_replies",
+    "wide_csv_lines",
+    "loaded_trips",
 )
 
 

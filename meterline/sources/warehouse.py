@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,10 @@ from meterline.sources.scratch import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
+# The column that lays out the files behind a partitioned table, and the property that names them.
+_PARTITION = "stored_in"
+_FILES_PROPERTY = "meterline.files"
+
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _JDBC_DEFAULTS = {"batchsize": 10_000, "preferTimestampNTZ": True}
 _STANDARD_RENAME = "ALTER TABLE {} RENAME TO {}"
@@ -41,22 +45,20 @@ class Warehouse(ABC):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.identifier(name))
 
-    def load(
-        self, name: str, rows: DataFrame, partition_by: Mapping[str, Column] | None = None
-    ) -> bool:
+    def load(self, name: str, rows: DataFrame, partition: Column | None = None) -> bool:
         """Create and fill a table, with NaN as null, unless it exists. Says whether it did.
 
         The rows go into a staging table that gets its name only when it is full, so a failed
-        load leaves nothing that the next run would skip. `partition_by` names derived columns to
-        lay the files out by; a warehouse without files ignores it.
+        load leaves nothing that the next run would skip. `partition` gives each row one of a few
+        labels, such as its month, to lay the files out by. It adds no column to the table.
         """
         if self.has(name):
             log.info("table %s exists: load skipped", name)
             return False
-        staging = f"staging_{uuid.uuid4().hex}"
+        staging = f"{'staging' if partition is None else 'files'}_{uuid.uuid4().hex}"
         try:
-            self._fill(staging, nan_to_null(rows), partition_by or {})
-            self._rename(staging, name)
+            self._fill(staging, nan_to_null(rows), partition)
+            self._publish(staging, name)
         except BaseException:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(staging)}")
             raise
@@ -64,18 +66,19 @@ class Warehouse(ABC):
         return True
 
     @abstractmethod
-    def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
+    def _fill(self, name: str, rows: DataFrame, partition: Column | None) -> None:
         """Create a new table holding exactly these rows, or raise."""
 
     @abstractmethod
-    def _rename(self, name: str, new_name: str) -> None:
-        """Give a table an unused name, in a single step."""
+    def _publish(self, name: str, new_name: str) -> None:
+        """Make a table known under an unused name, in a single step."""
 
 
 class CatalogWarehouse(Warehouse):
     """A database of the session's catalog, holding Parquet tables with their files in `folder`.
 
-    The tables are external, so renaming one or swapping a partition moves no files.
+    The tables are external, so renaming one or swapping a partition moves no files. A partitioned
+    table is published as a view, which shows the loaded columns and none of the bookkeeping.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
@@ -88,24 +91,51 @@ class CatalogWarehouse(Warehouse):
         """A new, empty warehouse in the scratch folder."""
         return cls(spark, f"meterline_{uuid.uuid4().hex}", work_folder(spark, "warehouse"))
 
-    def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
-        rows.withColumns(dict(partition_by)).write.saveAsTable(
-            self.identifier(name),
-            format="parquet",
-            partitionBy=list(partition_by) or None,
-            path=self._new_folder(),
-        )
+    def _fill(self, name: str, rows: DataFrame, partition: Column | None) -> None:
+        writer = rows.write
+        if partition is not None:
+            writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+        writer.saveAsTable(self.identifier(name), format="parquet", path=self._new_folder())
 
-    def _rename(self, name: str, new_name: str) -> None:
+    def _publish(self, name: str, new_name: str) -> None:
         target = f"{quoted(self._namespace[-1])}.{quoted(new_name)}"
-        self.spark.sql(f"ALTER TABLE {self.identifier(name)} RENAME TO {target}")
-
-    def swap_partition(self, name: str, partition: str, rows: DataFrame) -> None:
-        """Replace the rows of one partition, given as in SQL (`flag = true`), in a single step."""
-        folder = self._new_folder()
-        rows.write.parquet(folder)
-        table = self.identifier(name)
-        self.spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET {_location(folder)}")
+        *shown, last = self.read(name).columns
+        if last == _PARTITION:
+            self.spark.sql(
+                f"CREATE VIEW {target} TBLPROPERTIES ('{_FILES_PROPERTY}' = '{name}')"
+                f" AS SELECT {', '.join(map(quoted, shown))} FROM {self.identifier(name)}"
+            )
+        else:
+            self.spark.sql(f"ALTER TABLE {self.identifier(name)} RENAME TO {target}")
+
+    def files_table(self, name: str) -> str:
+        """The name of the table behind one that was loaded with a `partition`."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(name)}").collect())
+        if _FILES_PROPERTY not in properties:
+            raise ValueError(f"table {name} was not loaded in partitions")
+        return properties[_FILES_PROPERTY]
+
+    def read_partitions(self, name: str, labels: Collection[str]) -> DataFrame:
+        """Some partitions of the `files_table`, with any columns that were added only there."""
+        files = self.read(self.files_table(name))
+        return files.where(files[_PARTITION].isin(*labels)).drop(_PARTITION)
+
+    def replace_partitions(
+        self, name: str, partition: Column, labels: Collection[str], rows: DataFrame
+    ) -> None:
+        """Put the rows in place of the partitions with these labels, each in a single step."""
+        folder = SharedPath(self.spark, self._new_folder())
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(str(folder))
+        alter, written = f"ALTER TABLE {self.identifier(self.files_table(name))}", folder.names()
+        for label in labels:
+            part, files = f"PARTITION ({_PARTITION} = '{label}')", f"{_PARTITION}={label}"
+            if files in written:
+                location = _location(str(folder / files))
+                self.spark.sql(f"{alter} ADD IF NOT EXISTS {part} {location}")
+                self.spark.sql(f"{alter} {part} SET {location}")
+            else:
+                self.spark.sql(f"{alter} DROP IF EXISTS {part}")
 
     def _new_folder(self) -> str:
         return f"{self._folder}/files-{uuid.uuid4().hex}"
@@ -138,7 +168,7 @@ class JdbcWarehouse(Warehouse):
         for option, value in settings.items():
             spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
 
-    def _fill(self, name: str, rows: DataFrame, partition_by: Mapping[str, Column]) -> None:
+    def _fill(self, name: str, rows: DataFrame, partition: Column | None) -> None:
         rows = materialize(nested_as_json(rows))
         rows.writeTo(self.identifier(name)).create()
         # Each task commits on its own, so one that is retried after its commit inserts twice.
@@ -146,7 +176,7 @@ class JdbcWarehouse(Warehouse):
         if loaded != expected:
             raise RuntimeError(f"the database received {loaded} rows instead of {expected}")
 
-    def _rename(self, name: str, new_name: str) -> None:
+    def _publish(self, name: str, new_name: str) -> None:
         # Spark's own rename leaves the new name unquoted, so the database would change its case.
         java = self.spark._jvm.java
         properties = java.util.Properties()

@@ -7,30 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.functions.times import (
-    SECONDS_PER_HOUR,
+    SECONDS_PER_DAY,
     clock_seconds,
     from_clock_seconds,
     seconds_between,
 )
 from meterline.operators.cleaning import nan_to_null
+from meterline.operators.joins import narrowed_to, pair_up
 from meterline.schema import PICKUP_TIME, TRIP_IDENTITY
-from meterline.sources.scratch import work_folder
-from meterline.sources.stored_table import StoredTable
+from meterline.sources.scratch import materialize, work_folder
+from meterline.sources.stored_table import StoredTable, by_date
 from meterline.sources.tables import read_table
 from meterline.streaming.base import StreamingJob, for_each_batch
-from meterline.streaming.feed import (
-    DISORDER_SECONDS,
-    MAX_DELAY_SECONDS,
-    by_arrival,
-    replay,
-    timely_trips,
-)
+from meterline.streaming.feed import replay, timely_trips
+from meterline.streaming.repeats import SeenRecords
 
 SPELL_GAP_SECONDS = 15 * 60
-MATCH_WINDOW_SECONDS = 48 * SECONDS_PER_HOUR
+MATCH_WINDOW_DAYS = 2
 
-# Charges with one key are spread over this many groups of the join's state.
-MATCH_SALTS = 8
+_MATCH_KEY = ("trip", "amount")
 
 
 class BusySpells(StreamingJob):
@@ -38,41 +33,37 @@ class BusySpells(StreamingJob):
 
     Spark's session windows would show a spell only two days after its end, and give all pickups
     of a busy location to one task. Here each batch is first summed into slots as long as the gap,
-    and those are joined to the spells that late records can still reach. Older ones are left be.
+    and those are joined to the stored spells of their dates. Reading joins spells across midnight.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        state = F.when(F.col("is_open"), "open").otherwise("closed")
-        self._spells = StoredTable(spark, f"{folder}/spells", state)
+        self._seen = SeenRecords(spark, f"{folder}/seen")
+        self._spells = StoredTable(spark, f"{folder}/spells", by_date("date"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        trips = timely_trips(stream.where(F.col("pu_location").isNotNull()))
-        pickups = trips.select("pu_location", clock_seconds(PICKUP_TIME).alias("second"))
-        return {"spells": for_each_batch(pickups, self._extend)}
-
-    def _extend(self, pickups: DataFrame, number: int) -> None:
-        pieces = (
-            pickups.withColumn("slot", F.floor(F.col("second") / SPELL_GAP_SECONDS))
-            .groupBy("pu_location", "slot")
+        return {"spells": for_each_batch(stream.dropna(subset="pu_location"), self._extend)}
+
+    def _extend(self, batch: DataFrame, number: int) -> None:
+        second, date = clock_seconds(PICKUP_TIME), F.col(PICKUP_TIME).cast("date").alias("date")
+        pieces = materialize(
+            timely_trips(batch, number, self._seen)
+            .groupBy("pu_location", date, F.floor(second / SPELL_GAP_SECONDS).alias("slot"))
             .agg(
-                F.min("second").alias("first"),
-                F.max("second").alias("last"),
+                F.min(second).alias("first"),
+                F.max(second).alias("last"),
                 F.count("*").alias("trips"),
             )
             .drop("slot")
         )
+        dates = self._spells.partitions_of(pieces)
         if self._spells.exists():
-            pieces = pieces.unionByName(self._spells.read(["open"]).drop("is_open"))
-        latest = pickups.agg(F.max("second")).first()[0]
-        reach = MAX_DELAY_SECONDS + DISORDER_SECONDS + SPELL_GAP_SECONDS
-        is_open = F.lit(True) if latest is None else F.col("last") >= latest - reach
-        spells = _join_pieces(pieces).withColumn("is_open", is_open)
-        self._spells.write(spells, replacing=["open"], batch=number)
+            pieces = pieces.unionByName(self._spells.read(dates))
+        self._spells.write(_join_pieces(pieces, "date"), replacing=dates, batch=number)
 
     def spells(self, min_trips: int = 2) -> DataFrame:
         """The spells so far, open ones included."""
-        spells = self._spells.read().where(F.col("trips") >= min_trips)
+        spells = _join_pieces(self._spells.read()).where(F.col("trips") >= min_trips)
         return spells.select(
             "pu_location",
             from_clock_seconds("first").alias("first_pickup"),
@@ -81,14 +72,14 @@ class BusySpells(StreamingJob):
         )
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
+def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
     """Merge each location's stretches of pickups that overlap or lie within the gap."""
-    in_order = Window.partitionBy("pu_location").orderBy("first")
+    in_order = Window.partitionBy("pu_location", *within).orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("after_gap", F.col("first") - reached > SPELL_GAP_SECONDS)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("pu_location", "spell")
+        .groupBy("pu_location", *within, "spell")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -101,50 +92,54 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
 class ReversalMatching(StreamingJob):
     """Pairs each reversal with the equal charges that arrive within two days of it, either way.
 
-    An outer join would report an unmatched reversal only two days later. So every reversal is
-    also written at once without a charge, and that row counts until a pair supersedes it.
+    Both kinds are stored by their date of arrival, and each batch is joined with the dates within
+    its reach, so records may come in any order. Every reversal is also written at once without a
+    charge, and that row counts until a pair supersedes it.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._entries = StoredTable(spark, f"{folder}/entries", by_date("arrived_at"))
+        self._matches = StoredTable(spark, f"{folder}/matches")
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         total = F.col("total_amount")
-        records = by_arrival(nan_to_null(stream), "received")
-
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(
-                F.struct(*TRIP_IDENTITY).alias("trip"),
-                F.abs(total).alias("amount"),
-                F.col("arrival_id").alias(f"{name}_id"),
-                F.col("arrived_at").alias(f"{name}_at"),
-                F.col("received").alias(f"{name}_received"),
-            )
+        entries = nan_to_null(stream).where(total != 0)
+        entries = entries.select(
+            F.struct(*TRIP_IDENTITY).alias("trip"),
+            F.abs(total).alias("amount"),
+            (total < 0).alias("is_reversal"),
+            "arrival_id",
+            "arrived_at",
+        )
+        return {"matches": for_each_batch(entries, self._match)}
+
+    def _match(self, batch: DataFrame, number: int) -> None:
+        self._entries.write(batch.withColumn("batch", F.lit(number)), batch=number)
+        date = F.col("arrived_at").cast("date")
+        reach = F.explode(F.sequence(date - MATCH_WINDOW_DAYS, date + MATCH_WINDOW_DAYS))
+        dates = self._entries.partitions_of(batch.select(reach.alias("arrived_at")))
+        entries = materialize(narrowed_to(self._entries.read(dates), batch, _MATCH_KEY))
+
+        def side(name: str) -> DataFrame:
+            own = entries.where(F.col("is_reversal") == (name == "reversal"))
+            own = own.select(*_MATCH_KEY, "arrival_id", "arrived_at", "batch")
+            return own.toDF(*_MATCH_KEY, f"{name}_id", f"{name}_at", f"{name}_batch")
 
-        reversals = side(records.where(total < 0), "reversal")
-        charges = side(records.where(total > 0), "charge")
-        # This range, on whole seconds, tells Spark when to forget. The exact test follows it.
-        span = F.expr(f"INTERVAL {MATCH_WINDOW_SECONDS + 1} SECONDS")
-        received = F.col("charge_received")
         pairs = (
-            reversals.withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
-            .join(
-                charges.withColumn("salt", F.pmod(F.hash("charge_id"), MATCH_SALTS)),
-                ["trip", "amount", "salt"],
-            )
-            .where(F.col("reversal_received").between(received - span, received + span))
+            pair_up(side("reversal"), side("charge"), _MATCH_KEY)
+            .where(F.greatest("reversal_batch", "charge_batch") == number)
             .withColumn("lag_seconds", seconds_between("charge_at", "reversal_at"))
-            .where(F.abs("lag_seconds") <= MATCH_WINDOW_SECONDS)
+            .where(F.abs("lag_seconds") <= MATCH_WINDOW_DAYS * SECONDS_PER_DAY)
             .select("reversal_id", "charge_id", "amount", "lag_seconds")
         )
-        unpaired = reversals.select("reversal_id", "amount")
-        rows = pairs.unionByName(unpaired, allowMissingColumns=True)
-        return {"matches": rows.writeStream.format("parquet").option("path", self._table)}
-
-    @property
-    def _table(self) -> str:
-        return f"{self.folder}/matches"
+        new = side("reversal").where(F.col("reversal_batch") == number)
+        rows = pairs.unionByName(new.select("reversal_id", "amount"), allowMissingColumns=True)
+        self._matches.write(rows, batch=number)
 
     def matches(self) -> DataFrame:
         """One row per pair so far, and one without a charge for each reversal that has none."""
-        rows = self.spark.read.parquet(self._table)
+        rows = self._matches.read()
         pairs = rows.where(F.col("charge_id").isNotNull())
         matched = pairs.select("reversal_id").distinct()
         alone = rows.where(F.col("charge_id").isNull()).join(matched, "reversal_id", "left_anti")

@@ -18,21 +18,27 @@ from meterline.operators.encoding import (
     encode_flags,
     stack_categories,
 )
-from meterline.operators.geocoding import attach_points, gazetteer_entries, geocode
+from meterline.operators.geocoding import (
+    UNANSWERED,
+    attach_points,
+    gazetteer_entries,
+    geocode_resumably,
+)
 from meterline.plans.load import ENRICHMENT_COLUMNS
 from meterline.schema import CODE_SCHEMA, GAZETTEER_SCHEMA, RECEIPT, ROUTE
 from meterline.sources.geocoders import Geocoder, RecordedGeocoder
-from meterline.sources.scratch import checkpoint, work_folder
+from meterline.sources.scratch import materialize, work_folder
 from meterline.sources.stored_table import StoredTable
 from meterline.sources.tables import read_table
 from meterline.streaming.base import StreamingJob, for_each_batch
-from meterline.streaming.feed import FILES_PER_BATCH, PICKED_UP, is_timely, replay, timely_trips
+from meterline.streaming.feed import FILES_PER_BATCH, is_timely, replay, timely_trips
+from meterline.streaming.repeats import SeenRecords
 
 
 def watch_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of the CSV files that are put into a folder, as a stream of whole files."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
-    return with_file_position(reader.text(inbox))
+    return with_file_position(reader.text(inbox), inbox)
 
 
 class LiveIngest(StreamingJob):
@@ -75,20 +81,20 @@ class LiveIngest(StreamingJob):
 
 
 class LiveCleaning(StreamingJob):
-    """Appends cleaned timely trips to the Parquet table `trips`, and all others to `untimely`."""
+    """Appends cleaned timely trips to the table `trips`, and all other records to `untimely`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.trips = StoredTable(spark, f"{folder}/trips")
+        self.untimely = StoredTable(spark, f"{folder}/untimely")
+        self._seen = SeenRecords(spark, f"{folder}/seen")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        tables = {
-            "trips": timely_trips(stream).drop(PICKED_UP),
-            "untimely": stream.where(~is_timely()),
-        }
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
+        return {"clean": for_each_batch(stream, self._clean)}
 
-    def read(self, table: str = "trips") -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}")
+    def _clean(self, batch: DataFrame, number: int) -> None:
+        self.trips.write(timely_trips(batch, number, self._seen), batch=number)
+        self.untimely.write(batch.where(~is_timely()), batch=number)
 
 
 class LiveEncoding(StreamingJob):
@@ -128,26 +134,42 @@ class LiveGeocoding(StreamingJob):
         super().__init__(spark, folder)
         self.geocoder = geocoder
         self.gazetteer = StoredTable(spark, f"{folder}/gazetteer")
-        self.requests = StoredTable(spark, f"{folder}/requests")
+        self.requests = StoredTable(spark, f"{folder}/requests", F.col("outcome"))
         if not self.gazetteer.exists():
             self.gazetteer.write(nan_to_null(cache.select(*GAZETTEER_SCHEMA.names)))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"geocode": for_each_batch(stream.select("arrived_at", *ROUTE), self._geocode)}
 
+    def retry_failed(self) -> None:
+        """Ask again for the addresses that got no answer, as after an outage of the service.
+
+        Call it while the stream is stopped. Answers go to the gazetteer; `requests` stays the log
+        of each address's first request.
+        """
+        if self.requests.exists():
+            failed = self.requests.read(UNANSWERED).join(self._located(), "address", "left_anti")
+            self.gazetteer.write(gazetteer_entries(self._ask(failed)))
+
+    def _located(self) -> DataFrame:
+        return self.gazetteer.read().select(F.col("city").alias("address"))
+
+    def _ask(self, addresses: DataFrame) -> DataFrame:
+        return geocode_resumably(addresses, self.geocoder, f"{self.folder}/answers")
+
     def _geocode(self, batch: DataFrame, number: int) -> None:
         # The outcomes are logged first, so a batch that comes again asks for nothing again.
         if not self.requests.has_batch(number):
-            new = checkpoint(self._new_addresses(batch))
-            outcomes = new.join(checkpoint(geocode(new, self.geocoder)), "address")
+            new = materialize(self._new_addresses(batch))
+            outcomes = new.join(self._ask(new), "address")
             self.requests.write(outcomes.withColumn("batch", F.lit(number)), batch=number)
         logged = self.requests.read().where(F.col("batch") == number)
         self.gazetteer.write(gazetteer_entries(logged), batch=number)
 
     def _new_addresses(self, batch: DataFrame) -> DataFrame:
-        seen = self.gazetteer.read().select(F.col("city").alias("address"))
+        seen = self._located()
         if self.requests.exists():
-            seen = seen.union(self.requests.read().select("address"))
+            seen = seen.union(self.requests.read(UNANSWERED).select("address"))
         return (
             batch.select(F.explode(F.array(*ROUTE)).alias("address"), "arrived_at")
             .where(is_known_address("address"))
@@ -181,7 +203,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate, repair and derive features for the recorded feed's trips as they arrive."""
     job = LiveCleaning(spark, work_folder(spark, "live-cleaning"))
     replay(read_table(spark, data_dir, "trip_arrivals"), job)
-    return job.read()
+    return job.trips.read()
 
 
 def stream_extend_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +223,7 @@ def stream_geocode_new_addresses(spark: SparkSession, data_dir: str) -> DataFram
         RecordedGeocoder(read_table(spark, data_dir, "geocoder_replies")),
     )
     replay(read_table(spark, data_dir, "trip_arrivals"), job)
-    answered = (F.col("outcome") != "failed").alias("answered")
+    answered = (~F.col("outcome").isin(*UNANSWERED)).alias("answered")
     return job.requests.read().select(
         F.col("address").alias("city"), "first_seen", answered, "longitude", "latitude"
     )

@@ -225,6 +225,29 @@ def _replies(draw):
     ]
 
 
+def _wide_lines():
+    """A header, a record twice in different spellings, two more, and four that are no trips."""
+    lines = [
+        "\ufeffToll,Vendor,Offset,Fare Amount,Weekend,Sent.At,Blank",
+        "-1.5,Acme,-3,7,-2,13/01/2024 08:00 PM,",
+        '"-1.50",Acme,-003,7.0,-2,13/01/2024 08:00 PM,NA',
+        f"1e3,Acme,{2**62 + 1},-7,,02/01/2024 12:30 AM,",
+        f".5,Acme,+{2**62 + 2},7,4,2024-01-02 10:00,",
+        "",
+        "text,Acme,text,free,text,text,text",
+        "text,Acme,text",
+        'text,Ac"me,text,7,text,text,text',
+    ]
+    return [{"line_no": number, "line_text": text} for number, text in enumerate(lines, 3)][::-1]
+
+
+def _drifted(archive):
+    """The archive with some rows missing, some loaded twice, and some changed or moved."""
+    changed = [row | {"tip_amount": 99.0} for row in archive[40:43]]
+    moved = archive[43] | {"lpep_pickup_datetime": datetime(2001, 1, 1)}
+    return [*archive[:30], *changed, moved, *archive[44:], *archive[60:63]]
+
+
 def write_all(folder, seed=0):
     draw = random.Random(seed)
     stored = _trips(draw, 300)
@@ -245,6 +268,8 @@ def write_all(folder, seed=0):
         "saved_codes": (_codes(), to_arrow_schema(CODE_SCHEMA)),
         "gps_cache": (_cache(), to_arrow_schema(GAZETTEER_SCHEMA)),
         "geocoder_replies": (_replies(draw), reply_schema),
+        "wide_csv_lines": (_wide_lines(), None),
     }
+    tables["loaded_trips"] = (_drifted(tables["coded_trips"][0]), None)
     for name, (rows, schema) in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

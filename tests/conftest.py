@@ -29,16 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest folder of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir():
     """A folder of sample tables large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

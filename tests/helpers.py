@@ -133,6 +133,7 @@ class ListeningGeocoder:
 
     def __init__(self, geocoder):
         self.geocoder = geocoder
+        self.chunk_addresses = geocoder.chunk_addresses
         self.asked = []
 
     def ask(self, requests):

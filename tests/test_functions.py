@@ -35,7 +35,7 @@ def test_times_ignore_changes_of_the_clocks(spark):
         return evaluate(spark, "timestamp_ntz", moments, expression)
 
     assert of_moments(times.hour_start("value")) == [m.replace(minute=0) for m in moments]
-    assert of_moments(times.as_wall_clock(times.as_instant("value"))) == moments
+    assert of_moments(times.from_clock_seconds(times.clock_seconds("value"))) == moments
     midnight = F.col("value").cast("date").cast("timestamp_ntz")
     assert of_moments(times.seconds_between(midnight, "value")) == [9000, 5400, 1800, 84600]
 
@@ -114,3 +114,10 @@ def test_great_circle_distances(spark):
 def test_fingerprints_tell_which_column_is_null(spark):
     rows = table(spark, "a string, b string", [("x", None), (None, "x")])
     assert rows.select(fingerprint(["a", "b"])).distinct().count() == 2
+
+
+def test_repeated_keys_do_not_spoil_a_reply_but_trailing_text_does(spark):
+    body = '{"data": [{"label": 1, "label": 2, "longitude": 3, "latitude": 4}, {"a": 1, "a": 1}]}'
+    bodies = [(0, 200, body), (1, 200, body + ',"meterline: end of reply"] junk')]
+    replies = table(spark.newSession(), "reply_id int, http_status int, body string", bodies)
+    assert_rows(reply_outcomes(replies), [(0, "found", 3.0, 4.0), (1, "invalid", None, None)])

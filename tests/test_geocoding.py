@@ -18,13 +18,15 @@ from meterline.geo.lookups import geocode_live_service, locate
 from meterline.geo.upkeep import backfill_points, refresh_saved_gazetteer
 from meterline.operators.encoding import fit_code_table
 from meterline.plans.gazetteer import extend_gazetteer, gazetteer_output
-from meterline.plans.load import FILLED_ENDS, load_archive, loaded_trips
+from meterline.plans.load import load_archive
 from meterline.schema import GAZETTEER_SCHEMA
 from meterline.sources import geocoders
 from meterline.sources.geocoders import HttpGeocoder, RecordedGeocoder
 from meterline.sources.outputs import Output
 from meterline.sources.tables import read_table
-from tests.helpers import ListeningGeocoder, raw_table, rows_of, table, trip
+from meterline.streaming.feed import replay
+from meterline.streaming.stages import LiveGeocoding
+from tests.helpers import ListeningGeocoder, feed_table, raw_table, rows_of, table, trip
 
 URL = "https://geocoder.invalid/forward?key={key}&query={query}"
 QUICK = {"requests_per_second": 10_000, "backoff_seconds": 0}
@@ -106,7 +108,7 @@ def test_the_service_is_configured_by_the_environment(monkeypatch):
 def test_without_a_service_nothing_is_requested(spark, sample_dir, monkeypatch):
     monkeypatch.delenv(geocoders.URL_VARIABLE, raising=False)
     outcomes = geocode_live_service(spark, sample_dir).select("outcome", "tries").distinct()
-    assert rows_of(outcomes) == [("cached", 0), ("failed", 0)]
+    assert rows_of(outcomes) == [("cached", 0), ("not_asked", 0)]
 
 
 def test_a_second_run_asks_only_for_the_unanswered_addresses(spark, sample_dir, tmp_path):
@@ -134,11 +136,45 @@ def test_a_second_refresh_keeps_every_entry(spark, awkward_dir, tmp_path):
 def test_a_backfill_changes_only_coordinates_and_only_once(spark, awkward_dir):
     warehouse = load_archive(spark, awkward_dir)
     replies = read_table(spark, awkward_dir, "geocoder_replies")
-    changing = ("do_longitude", "do_latitude", "pu_longitude", "pu_latitude", FILLED_ENDS)
-    before = rows_of(loaded_trips(warehouse).drop(*changing))
-
-    assert backfill_points(warehouse, replies)
-    after = rows_of(loaded_trips(warehouse))
-    assert rows_of(loaded_trips(warehouse).drop(*changing)) == before
+    changing = ("do_longitude", "do_latitude", "pu_longitude", "pu_latitude")
+    before = rows_of(warehouse.read("trips").drop(*changing))
+    files = set(warehouse.read("trips").inputFiles())
+
+    months = backfill_points(warehouse, replies)
+    replaced = files - set(warehouse.read("trips").inputFiles())
+    assert months and {file.split("/")[-2].partition("=")[2] for file in replaced} == set(months)
+    assert len(warehouse.read("trips").columns) == 20
+    after = rows_of(warehouse.read("trips"))
+    assert rows_of(warehouse.read("trips").drop(*changing)) == before
     assert not backfill_points(warehouse, replies)
-    assert rows_of(loaded_trips(warehouse)) == after
+    assert rows_of(warehouse.read("trips")) == after
+
+
+def test_geocoding_goes_on_from_its_last_saved_chunk(spark, tmp_path):
+    class RefusedLater(ListeningGeocoder):
+        def ask(self, requests):
+            if self.asked:
+                raise PermissionError
+            return super().ask(requests)
+
+    service = HttpGeocoder(URL, "made-up", get=pretend_service, chunk_addresses=10, **QUICK)
+    codes = fit_code_table(raw_table(spark, [trip(do_location=f"East,{n}") for n in range(24)]))
+    output, stopped = gazetteer_output(spark, tmp_path), RefusedLater(service)
+    with pytest.raises(PermissionError):
+        extend_gazetteer(output, codes, stopped)
+    resumed = ListeningGeocoder(service)
+    extend_gazetteer(output, codes, resumed)
+    asked = [address for call in stopped.asked + resumed.asked for address in call]
+    assert stopped.asked[0]
+    assert len(asked) == len(set(asked)) == output.read().dropna().count() == 25
+
+
+def test_a_stream_can_ask_again_after_an_outage(spark, tmp_path):
+    down = HttpGeocoder(URL, "made-up", get=lambda *_: (503, None), **QUICK)
+    job = LiveGeocoding(spark, str(tmp_path), table(spark, GAZETTEER_SCHEMA, []), down)
+    replay(feed_table(spark, [("2023-12-01", trip())]), job)
+    assert job.gazetteer.read().count() == 0
+    job.geocoder = HttpGeocoder(URL, "made-up", get=pretend_service, **QUICK)
+    job.retry_failed()
+    assert job.gazetteer.read().dropna().count() == 2
+    assert rows_of(job.requests.read().select("outcome")) == [("failed",)] * 2

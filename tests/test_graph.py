@@ -14,6 +14,7 @@ from meterline.graph.communities import location_communities, service_areas
 from meterline.graph.interpolation import estimate_points, infer_missing_coordinates
 from meterline.graph.nearby import group_nearby, merge_nearby_addresses
 from meterline.graph.pagerank import location_pagerank, rank_locations
+from meterline.graph.regions import anneal
 from meterline.graph.travel_times import fastest_travel_times, times_from_busiest
 from meterline.schema import GAZETTEER_SCHEMA
 from tests.helpers import assert_rows, rows_of, sql_rows, table
@@ -168,6 +169,30 @@ def test_boroughs_that_cannot_be_beaten_are_matched(spark):
     assert reached == pytest.approx(12 / 15 - 0.5)
 
 
+def test_a_ring_is_divided_better_than_single_moves_can(spark):
+    names = [f"{'NS'[n // 4]},{n}" for n in range(8)]
+    routes = [(names[n], names[(n + 1) % 8]) for n in range(8) for _ in range(21 - n % 2)]
+    assert service_areas(route_table(spark, routes))[1] == pytest.approx(0.2843, abs=1e-4)
+
+
+def divisions(size):
+    labellings = [[0]]
+    for _ in range(size - 1):
+        labellings = [[*own, label] for own in labellings for label in range(max(own) + 2)]
+    return labellings
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_annealing_finds_the_best_division_of_a_small_graph(seed):
+    draw = random.Random(seed)
+    _, weights = weight_matrix([draw.sample(range(5 + seed % 5), 2) for _ in range(25)])
+    weights += weights.T
+    edges = [(*ends, weights[*ends]) for ends in np.argwhere(weights).tolist()]
+    found = anneal(edges, dict.fromkeys(range(len(weights)), 0), weights.sum(), seed)
+    best = max(modularity(weights, labels) for labels in divisions(len(weights)))
+    assert modularity(weights, list(found.values())) == pytest.approx(best)
+
+
 def assert_places(places, points):
     names, longitudes, latitudes = zip(*sorted(points), strict=True)
     x, y = np.radians(longitudes), np.radians(latitudes)

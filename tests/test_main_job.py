@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from meterline import cli
-from meterline.ingest.deliveries import read_lines
-from meterline.plans.clean import clean, clean_once, cleaned_output
+from meterline.ingest.deliveries import read_lines, sort_out
+from meterline.operators.indicators import indicator_columns
+from meterline.operators.joins import BROADCAST_SETTING
+from meterline.plans.clean import BAD_VALUES_FILE, clean, clean_once, cleaned_output
 from meterline.plans.load import enrich
 from meterline.plans.monthly import clean_by_month
 from meterline.plans.report import report_figures, report_output
-from meterline.plans.run import TripRun
+from meterline.plans.run import TripRun, run_all_stages
 from meterline.quality.validation import validate
 from meterline.schema import SchemaError
 from meterline.session import session_settings
@@ -22,6 +24,7 @@ from meterline.sources.tables import read_table
 from meterline.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.helpers import (
     ListeningGeocoder,
+    assert_matches_sql,
     assert_rows,
     files_under,
     raw_table,
@@ -74,9 +77,10 @@ def run_command(spark, tmp_path, capsys, monkeypatch):
     (tmp_path / "in" / "trips.csv").write_text(f"{HEADER}\n{LINES}")
     (tmp_path / "points.csv").write_text('city,longitude,latitude\n"Q,Z",1.5,2.5\n')
 
-    def run(*options):
-        paths = {"--input": "in", "--output": "out", "--gazetteer": "points.csv"}
-        cli.main(["run", *[f"{flag}={tmp_path / name}" for flag, name in paths.items()], *options])
+    def run(*options, command="run"):
+        paths = [f"--input={tmp_path / 'in'}", f"--output={tmp_path / 'out'}"]
+        gazetteer = [f"--gazetteer={tmp_path / 'points.csv'}"] if command == "run" else []
+        cli.main([command, *paths, *gazetteer, *options])
         return json.loads(capsys.readouterr().out)
 
     return run
@@ -84,7 +88,9 @@ def run_command(spark, tmp_path, capsys, monkeypatch):
 
 def test_the_command_line_runs_every_stage_once(spark, tmp_path, run_command):
     database = f"test_{uuid.uuid4().hex}"
-    options = ("--database", database, "--trips-table", "november")
+    options = ("--database", database, "--trips-table", "november", "--offline")
+    with pytest.raises(SystemExit, match=URL_VARIABLE):
+        run_command(*options[:-1])
     stages = ["ingest", "clean", "geocode", "load", "report"]
     assert run_command(*options) == dict.fromkeys(stages, "ran")
 
@@ -107,7 +113,7 @@ def test_one_csv_with_further_columns_reaches_a_sql_database(spark, run_command)
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     options = ("--input-format", "csv", "--output-format", "parquet", "--jdbc-url", url)
     for stage in ("clean", "geocode", "load"):
-        assert run_command(*options, "--stage", stage) == {stage: "ran"}
+        assert run_command(*options, "--offline", "--stage", stage) == {stage: "ran"}
     loaded = JdbcWarehouse(spark, url).read("trips").where("toll is not null or date_range < 0")
     assert rows_of(loaded.select("toll", "date_range", "weekend", "`Beta Inc.`")) == [
         (None, -2400.0, True, False),
@@ -143,7 +149,7 @@ def test_a_stopped_run_resumes_where_it_has_to(spark, awkward_dir, tmp_path, mon
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(run.warehouse, "_rename", stop)
+        patch.setattr(run.warehouse, "_publish", stop)
         run.start()
     assert not run.warehouse.has("trips") and not run.report.is_complete()
     run.start()
@@ -165,6 +171,8 @@ def test_cleaning_reports_bad_times_and_is_done_once(spark, tmp_path):
         ("missing_pickup_times", 1),
         ("invalid_pickup_times", 2),
     ]
+    saved = json.loads((output.folder("codes") / BAD_VALUES_FILE).read_text())
+    assert saved["invalid_pickup_times"] == 2
     assert not clean_once(raw, output)
 
 
@@ -233,3 +241,41 @@ def test_lines_are_numbered_through_files_that_many_tasks_read(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = rows_of(read_lines(spark, str(tmp_path)))
     assert numbered == [(name, *line) for name in files for line in enumerate(files[name], 1)]
+
+
+def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
+    texts = {"a": "Fare Amount,Tip Amount\n20,2\n", "b": "Tip Amount,Fare Amount\n3,30\nbad\n"}
+    for depot, text in texts.items():
+        (tmp_path / f"depot={depot}").mkdir()
+        (tmp_path / f"depot={depot}" / "trips.csv").write_text(text)
+    trips, _, files = sort_out(read_lines(spark, str(tmp_path)))
+    assert rows_of(trips.select("line_no", "fare_amount", "tip_amount")) == [(2, 20, 2), (2, 30, 3)]
+    assert rows_of(files) == [("depot=a/trips.csv", 1, 0), ("depot=b/trips.csv", 1, 1)]
+
+
+def test_a_quoted_line_break_survives_the_command_line(spark, tmp_path, run_command):
+    (tmp_path / "in" / "trips.csv").write_text(f"{HEADER}\n{LINES}".replace("EWR,F", "EWR,\nF"))
+    run_command("--input-format", "csv", "--line-breaks", "--stage", "clean")
+    cleaned = cleaned_output(spark, tmp_path / "out" / "cleaned")
+    assert cleaned.read("trips").count() == 8
+    assert ("EWR,\nF",) in rows_of(cleaned.read("codes").select("original_value"))
+
+
+def test_the_command_line_cleans_and_loads_a_single_file(spark, run_command):
+    database = f"test_{uuid.uuid4().hex}"
+    assert run_command("--database", database, command="clean-csv") == {"rejected_lines": 0}
+    assert rows_of(spark.table(f"{database}.trips").select("toll").dropna()) == [(1.0,), (1.0,)]
+
+
+def test_cleaning_takes_any_number_of_vendors_or_a_saved_list(spark, tmp_path):
+    raw = raw_table(spark, [trip(vendor=f"v{number}") for number in range(1001)])
+    output = cleaned_output(spark, tmp_path)
+    clean(raw, output)
+    assert len(indicator_columns(output.read())) == 1001
+    clean(raw, output, vendors=["v7", "gone"])
+    assert indicator_columns(output.read()) == ["v7", "gone"]
+
+
+def test_the_main_job_is_the_same_when_only_hot_codes_may_be_broadcast(spark, training_dir):
+    with session_settings(spark, {BROADCAST_SETTING: "8000"}):
+        assert_matches_sql(run_all_stages, spark, training_dir)

@@ -6,12 +6,14 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from meterline.jobs import stated_sql
 from meterline.models import anomalies, classifiers, clusters, forecast, regressions
 from meterline.models.tip_factors import tip_drivers_by_borough, tip_factors
-from meterline.models.training import report_quality, stored_and_arrived
+from meterline.models.training import fit_and_save, report_quality, stored_and_arrived
 from meterline.operators.features import prepared_trips
 from meterline.plans.gazetteer import build_gazetteer
 from meterline.sources.tables import read_table
@@ -221,3 +223,12 @@ def test_planted_faults_are_flagged_and_ordinary_trips_are_not(spark, training_d
     assert alert_share(ordinary) < 0.01
     for measure, fault in faults.items():
         assert alert_share(ordinary.withColumns(fault), measure) > 0.95, measure
+
+
+def test_a_fit_that_runs_out_of_iterations_is_not_saved(spark, tmp_path):
+    rows = [([float(n), float(n % 3)], float(n % 7 > 2)) for n in range(30)]
+    examples = table(spark, "features array<double>, label double", rows)
+    examples = examples.withColumn("features", array_to_vector("features"))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_and_save([LogisticRegression(maxIter=1)], examples, str(tmp_path))
+    assert not list(tmp_path.iterdir())

@@ -139,9 +139,16 @@ def test_indicator_names_never_clash():
     assert names == ["vendor_", "A", "vendor_Extra", "vendor_a", "vendor_vendor_a"]
 
 
-def test_too_many_values_for_indicators_are_an_error(spark):
-    with pytest.raises(ValueError, match="too many"):
-        indicators.indicator_values(spark.range(indicators.MAX_INDICATORS + 1), "id")
+def test_any_number_of_values_gets_indicators(spark):
+    assert indicators.indicator_values(spark.range(1001), "id") == list(range(1001))
+
+
+def test_a_key_is_copied_only_in_proportion_to_its_share(spark):
+    key = F.when(F.col("id") % 10 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = spark.range(100_000).select(key)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "250"}):
+        copies = HotKeys(facts, [["key"]]).copy(facts.distinct(), ["key"])
+    assert rows_of(copies.groupBy("key").count().where("count > 1")) == [(0, 128)]
 
 
 @pytest.mark.usefixtures("either_join")

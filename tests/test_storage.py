@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from meterline.ingest.transfer import export_csv, load_parquet, read_typed_csv
 from meterline.operators.cleaning import nan_to_null
+from meterline.plans.load import load_archive
+from meterline.quality.reconciliation import reconcile, repair
 from meterline.schema import TRIP_SCHEMA
 from meterline.sources.outputs import SCHEMA_FILE, Output
-from meterline.sources.scratch import CHECKPOINT_SETTING, scratch_root, work_folder
+from meterline.sources.paths import SharedPath
+from meterline.sources.scratch import (
+    CHECKPOINT_SETTING,
+    ScratchScope,
+    materialize,
+    scratch_root,
+    work_folder,
+)
 from meterline.sources.stored_table import StoredTable, by_date
 from meterline.sources.tables import read_table, table_path
 from meterline.sources.warehouse import CatalogWarehouse, JdbcWarehouse
@@ -58,11 +67,13 @@ def test_saving_once_redoes_only_what_is_half_written(spark, tmp_path):
 
 
 def test_an_export_replaces_the_earlier_one_and_suits_other_readers(spark, tmp_path):
-    export_csv(spark.range(50), tmp_path)
+    export_csv(spark.range(50), tmp_path / "export")
     rows = [("", float("nan")), ('a,"b"', 1.5)]
-    export = export_csv(table(spark, "text string, x double", rows), tmp_path)
+    export_csv(table(spark, "text string, x double", rows), tmp_path / "export")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), tmp_path)
     lines = []
-    for path in Path(str(export.folder())).glob("*.csv"):
+    for path in (tmp_path / "export").rglob("*.csv"):
         with path.open(newline="") as file:
             header, *records = csv.reader(file)
         assert header == ["text", "x"]
@@ -77,6 +88,44 @@ def test_csv_types_are_declared_or_inferred_from_all_values(spark, tmp_path):
     assert rows_of(rows) == [(1.0, -1, None, "7"), (2.0, 2, -3.0, 'x,"y"')]
 
 
+@pytest.mark.parametrize("line", ['B,N,1,"S,2"', "B,N", 'B,"two\nlines",1'])
+def test_a_record_is_never_cut_to_fit_its_header(spark, tmp_path, line):
+    (tmp_path / "in.csv").write_text(f"vendor,rate type,extra\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_typed_csv(spark, str(tmp_path), TRIP_SCHEMA).select("vendor").collect()
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterline.sources.stored_table.FOLDERS_PER_MERGE", 3)
+    stored = StoredTable(spark, tmp_path)
+    for batch in range(10):
+        stored.write(spark.range(batch, batch + 1), batch=batch)
+    assert rows_of(stored.read()) == [(number,) for number in range(10)]
+    assert (len(stored.read().inputFiles()), stored.last_batch) == (2, 9)
+
+
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    outside = materialize(spark.range(2))
+    with ScratchScope(spark) as scope:
+        passing = materialize(spark.range(3))
+        kept = scope.keep(passing)
+    assert (outside.count(), kept.count()) == (2, 3)
+    assert not SharedPath(spark, passing.inputFiles()[0]).exists()
+
+
+def test_a_repair_touches_only_stale_dates_and_only_once(spark, tmp_path):
+    def days(*rows):
+        return table(spark, "day date, tip double", [(date(2023, 8, d), tip) for d, tip in rows])
+
+    warehouse, wanted = CatalogWarehouse.scratch(spark), days((1, -0.0), (2, 1), (2, 3), (4, None))
+    warehouse.load("trips", days((1, 0.0), (2, 2), (2, 2), (3, 1)), by_date("day"))
+    sound = warehouse.read_partitions("trips", ["2023-08-01"]).select(F.input_file_name()).first()
+    assert repair(wanted, warehouse, by_date("day")) == [f"2023-08-0{day}" for day in (2, 3, 4)]
+    assert rows_of(warehouse.read("trips")) == rows_of(wanted)
+    assert sound in warehouse.read("trips").select(F.input_file_name()).collect()
+    assert repair(wanted, warehouse, by_date("day")) == []
+
+
 def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path):
     schema = "day date, key string, value int"
     stored = StoredTable(spark, tmp_path, by_date("day"))
@@ -144,3 +193,9 @@ def test_a_failed_load_leaves_no_table_behind(spark, warehouse):
     assert not [name for name in listed if name.startswith(("staging", "numbers"))]
     assert warehouse.load("numbers", spark.range(100))
     assert warehouse.read("numbers").count() == 100
+
+
+def test_a_freshly_loaded_table_reconciles(spark, awkward_dir):
+    cleaned = read_table(spark, awkward_dir, "coded_trips")
+    statuses = reconcile(cleaned, load_archive(spark, awkward_dir)).select("status").distinct()
+    assert rows_of(statuses) == [("match",)]
