@@ -20,6 +20,8 @@ def byte_slices(texts: pa.Array) -> Iterator[slice]:
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     for start, stop in pairwise([*starts, len(texts)]):
         yield slice(start, stop)
+    # A Python worker outlives its task, and should not sit on the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def index_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.llm.batches import binary_column, run_starts
+from meterline.llm.batches import run_starts
 from meterline.session import shuffle_partitions
 
 # A task works on about this many entries at a time.
@@ -59,7 +59,7 @@ def exchange(rows: DataFrame, emit: Emit, buckets: int, key: Key = _first_field)
 def each_bucket(batches: Batches) -> Iterator[np.ndarray]:
     """All entries of one bucket after another."""
     for _, cells in groupby(_numbered_cells(batches), key=itemgetter(0)):
-        yield np.concatenate([entries for _, entries in cells])
+        yield np.ascontiguousarray(np.concatenate([entries for _, entries in cells]))
 
 
 def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -83,13 +83,14 @@ def _cells(rows: DataFrame, emit: Emit, buckets: int, key: Key, stride: int) ->
             spread = key(entries).astype(np.uint64) * _SPREAD >> 32
             bucket = ((spread * buckets >> 32) // stride).astype(np.min_scalar_type(buckets))
             order = bucket.argsort(kind="stable")
-            starts, width = run_starts(bucket[order]), entries.shape[1]
-            offsets = np.append(starts, len(entries)) * width * entries.itemsize
+            starts = run_starts(bucket[order])
+            cells = np.split(entries.take(order, axis=0), starts[1:])
             yield pa.record_batch(
                 {
                     "bucket": bucket[order[starts]].astype(np.int64),
-                    "width": np.full(len(starts), width),
-                    "entries": binary_column(offsets, entries.take(order, axis=0)),
+                    "width": np.full(len(cells), entries.shape[1]),
+                    # Field by field, similar values lie together and compress better.
+                    "entries": pa.array([cell.T.tobytes() for cell in cells], pa.binary()),
                 }
             )
 
@@ -100,7 +101,7 @@ def _numbered_cells(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         buckets, widths = batch["bucket"].to_pylist(), batch["width"].to_pylist()
         for bucket, width, cell in zip(buckets, widths, batch["entries"], strict=True):
-            yield bucket, np.frombuffer(cell.as_buffer(), np.int64).reshape(-1, width)
+            yield bucket, np.frombuffer(cell.as_buffer(), np.int64).reshape(width, -1).T
 
 
 def _each_cell(batches: Batches) -> Iterator[np.ndarray]:

@@ -26,11 +26,16 @@ from meterline.llm.shingles import shingle_sets
 from meterline.llm.summaries import with_summary
 from meterline.operators.graphs import connected_components
 from meterline.operators.joins import is_small
+from meterline.session import session_settings
 from meterline.sources.scratch import ScratchScope, materialize
 
 # The screening sample holds this many times the share of a set's shingles that a partner may lack.
 _SCREEN_MARGIN = 1.6
 
+# Shuffles of shingles are large, and useless once their result is written. Without this, Spark
+# keeps their files until it happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Links(NamedTuple):
     """All links of a corpus, with equal sets stated once.
@@ -153,7 +158,8 @@ class JaccardJoin:
                 F.count("*").alias("members"),
             )
         )
-        ranked = self._ranked(texts, self._suspects(rows, sets))
+        with session_settings(documents.sparkSession, _FREE_SHUFFLES):
+            ranked = self._ranked(texts, self._suspects(rows, sets))
         return rows, sets, Neighbourhoods(ranked, self._threshold, self._block_shingles)
 
     def _suspects(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
