@@ -62,7 +62,7 @@ def _is_job(signature: inspect.Signature) -> bool:
 
 def stated_sql(job: Job) -> str | None:
     """The self-contained statement of a job's result, or None if it has none."""
-    statement = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    statement = files(inspect.getmodule(job)) / "sql" / f"{job.__name__}.sql"
     return with_shared_sql(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
