@@ -1,17 +1,15 @@
 """A Bloom filter of the stored records, kept as a table so that it can outgrow any one machine.
 
-The filter is blocked: a record sets all its bits in one 64-bit word. Building it is an
-aggregation by word, and testing a record is a single lookup.
+Each row is a block of eight 64-bit words, and a record sets one bit in every word of one block.
+Building the filter is an aggregation by block, and testing a record is a single lookup.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import fingerprint
+from meterline.functions.columns import any_of, fingerprint
 from meterline.operators.cleaning import nan_to_null
 from meterline.operators.joins import look_up
 from meterline.schema import TRIP_COLUMNS
@@ -19,41 +17,51 @@ from meterline.sources.outputs import Output
 from meterline.sources.scratch import work_folder
 from meterline.sources.tables import read_table
 
-# Four bytes per record, which let about one new record in 3,000 pass as stored.
-RECORDS_PER_WORD = 2
-BITS_PER_RECORD = 8
+# Two bytes per record, which let about one new record in 1,000 pass as stored.
+RECORDS_PER_BLOCK = 32
+WORDS = tuple(f"word_{number}" for number in range(8))
 
 
 def filter_output(spark: SparkSession, path: str) -> Output:
-    return Output(spark, path, ("words", "shape"))
+    return Output(spark, path, ("blocks", "shape"))
 
 
-def _signatures(records: DataFrame, word_count: int, *keep: str) -> DataFrame:
-    """Each record's `word` of the filter, and the `mask` of its bits there."""
-    code = F.col("code")
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(code, F.lit(n)), 64))
-        for n in range(BITS_PER_RECORD)
-    ]
+def _hashed(records: DataFrame, block_count: int, *keep: str) -> DataFrame:
+    """Each record's hash `code`, and its `block` of the filter."""
     hashed = nan_to_null(records).select(*keep, fingerprint(TRIP_COLUMNS).alias("code"))
-    mask = reduce(Column.bitwiseOR, bits)
-    return hashed.select(*keep, F.pmod(code, word_count).alias("word"), mask.alias("mask"))
+    return hashed.withColumn("block", F.pmod("code", F.lit(block_count)))
+
+
+def _bit(code: Column, word: str) -> Column:
+    """The bit that a record with this hash sets in one word of its block."""
+    place = F.pmod(F.xxhash64(code, F.lit(WORDS.index(word))), 64).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def save_filter(records: DataFrame, output: Output) -> Output:
-    """Save the filter of some raw records to a `filter_output`."""
-    word_count = records.count() // RECORDS_PER_WORD + 1
-    words = _signatures(records, word_count).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    shape = output.spark.range(1, numPartitions=1).select(F.lit(word_count).alias("word_count"))
-    return output.save(words, shape)
+    """Save the filter of some raw records to a `filter_output`.
+
+    Only hashes are shuffled. A block gets a few dozen, however often a record is repeated.
+    """
+
+    def filled(word: str) -> Column:
+        empty = F.lit(0).cast("long")
+        return F.aggregate("codes", empty, lambda bits, code: bits.bitwiseOR(_bit(code, word)))
+
+    block_count = records.count() // RECORDS_PER_BLOCK + 1
+    codes = _hashed(records, block_count).groupBy("block").agg(F.collect_set("code").alias("codes"))
+    blocks = codes.select("block", *[filled(word).alias(word) for word in WORDS])
+    shape = output.spark.range(1, numPartitions=1).select(F.lit(block_count).alias("block_count"))
+    return output.save(blocks, shape)
 
 
 def screen(arrivals: DataFrame, saved: Output) -> DataFrame:
     """For each arrival, whether a saved filter may hold its record. False is certain."""
-    signatures = _signatures(arrivals, saved.read("shape").first()["word_count"], "arrival_id")
-    probed = look_up(signatures, saved.read("words"), "word", {"word": {"bits": "bits"}})
-    all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return probed.select("arrival_id", all_set.alias("maybe_stored"))
+    hashed = _hashed(arrivals, saved.read("shape").first()["block_count"], "arrival_id")
+    fetched = {"block": {word: word for word in WORDS}}
+    probed = look_up(hashed, saved.read("blocks"), "block", fetched)
+    unset = [F.zeroifnull(word).bitwiseAND(_bit(F.col("code"), word)) == 0 for word in WORDS]
+    return probed.select("arrival_id", (~any_of(unset)).alias("maybe_stored"))
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.sketches import estimates
-from meterline.sketches.membership import approx_seen_before
+from meterline.sketches.membership import approx_seen_before, filter_output, save_filter, screen
 from tests.helpers import raw_table, rows_of, sql_rows, timed, trip
 
 
@@ -81,3 +82,16 @@ def test_screening_misses_no_stored_record_and_passes_few_others(spark, data_dir
     flagged = {arrival for arrival, maybe in answers.items() if maybe}
     assert stored and stored <= flagged and None not in answers.values()
     assert len(flagged - stored) <= 0.01 * (len(answers) - len(stored))
+
+
+def test_the_filter_takes_under_three_bytes_a_record(spark, tmp_path):
+    stored = 50_000
+    ids = F.explode(F.sequence(F.lit(0), F.lit(2 * stored - 1)))
+    records = raw_table(spark, [trip()]).withColumn("arrival_id", ids)
+    records = records.withColumn("fare_amount", F.col("arrival_id").cast("double"))
+    is_stored = F.col("arrival_id") < stored
+    saved = save_filter(records.where(is_stored), filter_output(spark, tmp_path))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * stored
+    flagged = screen(records, saved).where("maybe_stored")
+    rightly, wrongly = flagged.agg(F.count_if(is_stored), F.count_if(~is_stored)).first()
+    assert rightly == stored and wrongly < 0.003 * stored
