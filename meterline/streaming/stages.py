@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.functions.columns import ColumnOrName, column
 from meterline.functions.places import is_known_address
 from meterline.ingest.deliveries import TEXT_OPTIONS, number_lines, sort_out, with_file_position
 from meterline.operators.cleaning import nan_to_null
@@ -58,21 +59,25 @@ class LiveIngest(StreamingJob):
         for table, rows in zip(tables, sort_out(number_lines(lines)), strict=True):
             table.write(rows, batch=number)
 
-    def file_report(self) -> DataFrame:
-        """For each file, what the two tables hold of it."""
-        accepted = (
-            self.trips.read()
-            .groupBy("file_name")
-            .agg(
-                F.count("*").alias("accepted"),
-                F.count_if(F.col("tip_amount") > 0).alias("tipped"),
-                F.count_distinct("pu_location").alias("locations"),
-            )
+    def file_report(self, name: ColumnOrName = "file_name") -> DataFrame:
+        """For each file, what the two tables hold of it.
+
+        Files count as one if `name`, an expression over `file_name`, is the same for them. That
+        suits a delivery that comes as a folder of parts.
+        """
+        trips, quarantine, files = (
+            table.read().withColumn("file_name", column(name))
+            for table in (self.trips, self.quarantine, self.files)
+        )
+        accepted = trips.groupBy("file_name").agg(
+            F.count("*").alias("accepted"),
+            F.count_if(F.col("tip_amount") > 0).alias("tipped"),
+            F.count_distinct("pu_location").alias("locations"),
         )
-        rejected = self.quarantine.read().groupBy("file_name").agg(F.count("*").alias("rejected"))
+        rejected = quarantine.groupBy("file_name").agg(F.count("*").alias("rejected"))
         return (
-            self.files.read()
-            .select("file_name")
+            files.select("file_name")
+            .distinct()
             .join(accepted, "file_name", "left")
             .join(rejected, "file_name", "left")
             .select("file_name", "accepted", "rejected", "tipped", "locations")
