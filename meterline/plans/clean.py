@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import parse_time
 from meterline.operators.cleaning import DEFAULT_VALUES, SPARSE_COLUMNS, normalize_names
-from meterline.operators.encoding import BOOKED, encode, encode_flags, fit_code_table, fixed_code
+from meterline.operators.encoding import (
+    BOOKED,
+    CATEGORY,
+    FITTED_DOMAINS,
+    encode,
+    encode_flags,
+    fixed_code,
+    number_categories,
+    stack_categories,
+    with_fixed_codes,
+)
 from meterline.operators.features import prepared_trips, respell_inferred_times, respell_times
 from meterline.operators.indicators import indicator_columns, one_hot, pack_indicators
 from meterline.plans.load import LOADED_COLUMNS
@@ -69,8 +79,8 @@ def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFra
     return encode_flags(one_hot(trips, "vendor", vendors, reserved=(BOOKED, *LOADED_COLUMNS)))
 
 
-def take_stock(records: DataFrame) -> tuple[list[str], dict[str, int]]:
-    """In one scan: the sorted vendors, and how many times and flags are missing or invalid."""
+def take_stock(records: DataFrame) -> tuple[DataFrame, list[str], dict[str, int]]:
+    """From one scan: the code table, the sorted vendors and the counts of bad times and flags."""
     flag = "store_and_fwd_flag"
     readings = {
         "pickup_times": (PICKUP_TIME, parse_time(PICKUP_TIME)),
@@ -78,15 +88,29 @@ def take_stock(records: DataFrame) -> tuple[list[str], dict[str, int]]:
         "flags": (flag, fixed_code(flag, flag)),
         "trip_types": ("trip_type", fixed_code("trip_type", BOOKED)),
     }
-    counts = []
-    for subject, (name, reading) in readings.items():
-        missing = F.col(name).isNull()
-        counts += [
-            F.count_if(missing).alias(f"missing_{subject}"),
-            F.count_if(~missing & reading.isNull()).alias(f"invalid_{subject}"),
-        ]
-    found = records.agg(F.collect_set("vendor").alias("vendors"), *counts).first().asDict()
-    return sorted(found.pop("vendors")), found
+    # A bad value becomes the name of its fault, and is then counted like any other category.
+    faults = {
+        name: F.when(F.isnull(name), f"missing_{kind}").when(reading.isNull(), f"invalid_{kind}")
+        for kind, (name, reading) in readings.items()
+    }
+    domains = {**FITTED_DOMAINS, "vendor": ("vendor",), "fault": tuple(faults)}
+    gets_code = F.col("column_name").isin(*FITTED_DOMAINS)
+    counts = checkpoint(
+        stack_categories(records.withColumns(faults), domains)
+        .where(gets_code | F.col("original_value").isNotNull())
+        .groupBy(*CATEGORY)
+        .count()
+    )
+    categories = counts.where(gets_code).select(*CATEGORY)
+    codes, others = side_by_side(
+        records.sparkSession,
+        lambda: checkpoint(with_fixed_codes(number_categories(categories))),
+        counts.where(~gets_code).collect,
+    )
+    vendors = sorted(value for domain, value, _ in others if domain == "vendor")
+    no_faults = {f"{fault}_{kind}": 0 for kind in readings for fault in ("missing", "invalid")}
+    found = {value: rows for domain, value, rows in others if domain == "fault"}
+    return codes, vendors, no_faults | found
 
 
 def clean(
@@ -102,12 +126,10 @@ def clean(
     of an earlier batch to get its indicator columns, instead of one for each vendor of this one.
 
     Removing repeats is the one shuffle of whole rows. It changes no dictionary, so all that has
-    to be known beforehand comes from scans of a few columns of the raw records.
+    to be known beforehand comes from one scan of some columns of the raw records.
     """
     records = checked_records(raw, time_format)
-    codes, (own_vendors, bad_values) = side_by_side(
-        raw.sparkSession, lambda: checkpoint(fit_code_table(records)), lambda: take_stock(records)
-    )
+    codes, own_vendors, bad_values = take_stock(records)
     vendors = own_vendors if vendors is None else vendors
     invalid = {kind: n for kind, n in bad_values.items() if n and kind.startswith("invalid")}
     if strict and invalid:

@@ -67,6 +67,7 @@ class TripRun:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
         outcomes: dict[str, str] = {}
+        self._just_loaded = False
         try:
             for name, (is_complete, work) in self._stages().items():
                 if name not in stages:
@@ -116,10 +117,18 @@ class TripRun:
     def _load(self) -> None:
         trips, codes = self.cleaned.read("trips"), self.cleaned.read("codes")
         gazetteer = self.gazetteer.read()
-        load_trips(self.warehouse, trips, codes, gazetteer, self.trips_table, self.lookup_table)
+        tables = self.trips_table, self.lookup_table
+        was_new = load_trips(self.warehouse, trips, codes, gazetteer, *tables)
+        self._just_loaded = was_new[self.trips_table]
 
     def _report(self) -> None:
-        save_report(self.report, self.cleaned.read("trips"), self.cleaned.read("codes"))
+        # Four columns of the table just loaded cost less than parsing the cleaned files again.
+        # A table that was there before may hold other trips.
+        if self._just_loaded and self.warehouse.is_columnar:
+            trips = self.warehouse.read(self.trips_table)
+        else:
+            trips = self.cleaned.read("trips")
+        save_report(self.report, trips, self.cleaned.read("codes"))
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

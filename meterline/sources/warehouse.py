@@ -31,6 +31,9 @@ _RENAME_STATEMENTS = {"derby": "RENAME TABLE {} TO {}", "db2": "RENAME TABLE {}
 class Warehouse(ABC):
     """A set of named tables, each of which is loaded once."""
 
+    # Whether all executors can scan single columns of a loaded table side by side.
+    is_columnar = False
+
     def __init__(self, spark: SparkSession, namespace: Sequence[str]) -> None:
         self.spark = spark
         self._namespace = tuple(namespace)
@@ -81,6 +84,8 @@ class CatalogWarehouse(Warehouse):
     table is published as a view, which shows the loaded columns and none of the bookkeeping.
     """
 
+    is_columnar = True
+
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         super().__init__(spark, ("spark_catalog", database))
         self._folder = SharedPath(spark, folder).qualified()

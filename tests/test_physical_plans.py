@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.jobs import all_jobs
 from meterline.operators.geocoding import geocode, known_addresses
 from meterline.operators.graphs import Graph
-from meterline.sources.geocoders import RecordedGeocoder
+from meterline.plans import run as run_plan
+from meterline.plans.clean import clean, cleaned_output
+from meterline.plans.report import report_figures, save_report
+from meterline.sources.geocoders import OfflineGeocoder, RecordedGeocoder
 from meterline.sources.tables import read_table
-from tests.helpers import plan_of
+from meterline.sources.warehouse import CatalogWarehouse
+from tests.helpers import plan_of, raw_table, rows_of, trip
 
 JOBS = all_jobs()
 ANALYSES = [
@@ -68,3 +73,34 @@ def test_a_reply_is_parsed_once_and_only_if_it_succeeded(spark, sample_dir):
     plan = plan_of(JOBS["best_geocode_hit"](spark, sample_dir))
     assert plan.count("parseJson") == 1
     assert "EqualTo(http_status,200)" in plan
+
+
+def test_cleaning_scans_the_raw_records_twice(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    raw = raw_table(spark, [trip(fare_amount=float(fare)) for fare in range(10)])
+    clean(raw.where(counted.asNondeterministic()()), cleaned_output(spark, tmp_path))
+    assert rows_read.value == 2 * 10
+
+
+def test_the_report_reads_the_loaded_table_only_after_its_own_load(spark, tmp_path, monkeypatch):
+    formats_read = []
+
+    def noting_formats(output, trips, codes):
+        formats_read.append({file.rpartition(".")[2] for file in trips.inputFiles()})
+        save_report(output, trips, codes)
+
+    monkeypatch.setattr(run_plan, "save_report", noting_formats)
+    raw = raw_table(spark, [trip(), trip(tip_amount=None), trip(do_location="East,Dock")])
+    warehouse = CatalogWarehouse.scratch(spark)
+    run = run_plan.TripRun(spark, str(tmp_path), warehouse, OfflineGeocoder(), records=lambda: raw)
+    run.start()
+    figures = rows_of(report_figures(run.report))
+    run.start(["load", "report"], redo=True)
+    assert formats_read == [{"parquet"}, {"csv"}]
+    assert rows_of(report_figures(run.report)) == figures

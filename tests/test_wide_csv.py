@@ -57,4 +57,5 @@ def test_cleaning_can_infer_the_format_of_its_times(spark):
     records = checked_records(raw, INFER)
     respelt = [row["lpep_pickup_datetime"] for row in records.collect()]
     assert respelt[:2] == ["2024-01-31 08:00:00", "2024-02-01 21:00:05"]
-    assert take_stock(records)[1]["invalid_pickup_times"] == 1
+    *_, bad_values = take_stock(records)
+    assert bad_values["invalid_pickup_times"] == 1
