@@ -65,8 +65,8 @@ def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Divi
         )
     )
     fetched = {"node": {name: name for name in ("label", "degree", "volume")}}
-    receivers = graph.edges.select(F.col("target").alias("node"))
-    options = look_up(ties, members, "node", fetched, small=graph.is_small, skewed_like=receivers)
+    # Edges go both ways, so the nodes that send most also receive most.
+    options = look_up(ties, members, "node", fetched, small=graph.is_small, hot=graph.hubs)
 
     degree, volume, stays = F.col("degree"), F.col("volume"), F.col("other") == F.col("label")
     others_there = F.col("other_volume") - F.when(stays, degree).otherwise(0)

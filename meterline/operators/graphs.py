@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,11 @@ class Graph:
         self.size, self._link_count = self._links.agg(F.count_if("own"), F.count("*")).first()
         self.is_small = may_broadcast(edges.sparkSession, self.size * _NODE_BYTES)
 
+    @cached_property
+    def hubs(self) -> HotKeys | None:
+        """The nodes that most edges leave, found once. A small graph's joins need no salt."""
+        return None if self.is_small else HotKeys(self._links, [["source"]])
+
     @contextmanager
     def messenger(self) -> Iterator[Send]:
         """Yields a function that sends a table of node values along the links.
@@ -54,8 +60,7 @@ class Graph:
         shuffles them: by receiver if the values may be broadcast, else by salted source.
         """
         spark = self._links.sparkSession
-        links = self._links.withColumnRenamed("target", "node")
-        hubs = None if self.is_small else HotKeys(links, [["source"]])
+        links, hubs = self._links.withColumnRenamed("target", "node"), self.hubs
         if hubs is None:
             wanted = math.ceil(self._link_count / MIN_LINKS_PER_TASK)
             most = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -150,6 +150,7 @@ def look_up(
     within: Sequence[str] = (),
     small: bool | None = None,
     skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add columns of a lookup table to facts, keeping every fact. Null matches null.
 
@@ -161,7 +162,7 @@ def look_up(
     measured it can pass `small`. Otherwise the join is salted for the `HotKeys` of the facts, or
     of `skewed_like`, a table with the same hot keys that is cheaper to sample. If most facts have
     only hot keys, as most trips run between a few zones, then those get the hot part of the table
-    by broadcast, and only the others are shuffled.
+    by broadcast, and only the others are shuffled. Pass `hot` if the hot keys are known already.
     """
     types = [table.schema[name].dataType for name in (*within, key)]
     keys = {
@@ -184,7 +185,7 @@ def look_up(
     if is_small(table) if small is None else small:
         return joined(facts, table)
 
-    hot = HotKeys(facts if skewed_like is None else skewed_like, list(keys.values()))
+    hot = hot or HotKeys(facts if skewed_like is None else skewed_like, list(keys.values()))
     hot_part = table.where(hot.is_hot((*within, key)))
     if hot.share < MOSTLY_HOT or not is_small(hot_part):
         return joined(facts, table, hot)
