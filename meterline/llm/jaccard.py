@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, and the removal of near duplicates built on it.
 
-1. Equal sets are collapsed, so copies cost nothing further however many there are.
-2. A set with too many shingles that no other has cannot be linked. A sample of the shingles by
-   value proves that for most documents, and only the others are shingled in full.
+1. A document with too many shingles that no other has cannot be linked. A sample of the shingles by
+   value proves that for most documents.
+2. Equal sets are collapsed, so copies cost nothing further however many there are. Only the sets
+   that may still be linked, the suspects, are shingled in full.
 3. Their shingles are counted (`holders`) and ordered rarest first. Each set chooses how many prefix
    matches to require, by estimated cost (`prefixes`).
 4. Sets that share a prefix shingle meet in tiles (`neighbourhoods`), where candidates with enough
@@ -146,39 +147,45 @@ class JaccardJoin:
     def _prepared(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, Neighbourhoods]:
         """The shingled rows, their distinct sets, and the neighbourhoods of those."""
         texts = documents.select(self._identity(), column(self._text_column).alias("text"))
-        screened = shingle_sets(texts, self._words, self._screened_share)
-        # Once written, the numbers stay the same whatever task is run again.
-        rows = materialize(screened.withColumn("node", F.monotonically_increasing_id()))
-        sets = materialize(
-            rows.where(F.col("size") > 0)
-            .groupBy("fingerprint", "size")
-            .agg(
-                F.min("node").alias("node"),
-                F.min("identity").alias("first"),
-                F.count("*").alias("members"),
-            )
-        )
         with session_settings(documents.sparkSession, _FREE_SHUFFLES):
-            ranked = self._ranked(texts, self._suspects(rows, sets))
+            rows = self._screened(texts)
+            sets = materialize(
+                rows.where(F.col("size") > 0)
+                .groupBy("fingerprint", "size")
+                .agg(
+                    F.min("node").alias("node"),
+                    F.min("identity").alias("first"),
+                    F.count("*").alias("members"),
+                    F.bool_or("is_suspect").alias("is_suspect"),
+                )
+            )
+            suspects = sets.where("is_suspect").select("node", F.col("first").alias("identity"))
+            ranked = self._ranked(texts, suspects)
         return rows, sets, Neighbourhoods(ranked, self._threshold, self._block_shingles)
 
-    def _suspects(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
-        """The `node` and an `identity` of each set that the sample does not prove to be alone."""
-        sampled = rows.join(sets.select("node"), "node", "left_semi").select("node", "shingles")
-        unshared = unshared_counts(sampled, self._screened_share * _total_size(sets))
-        return materialize(
-            sets.join(unshared, "node", "left")
-            .where(F.zeroifnull("unshared") <= self._threshold.spare(F.col("size")))
-            .select("node", F.col("first").alias("identity"))
-        )
+    def _screened(self, texts: DataFrame) -> DataFrame:
+        """Each row with a `node` number. It `is_suspect` unless its sample proves it to be alone.
+
+        Copies take part like any other row: leaving them out would take a shuffle of all samples.
+        """
+        sampled = shingle_sets(texts, self._words, self._screened_share)
+        with ScratchScope(texts.sparkSession) as scope:
+            # Once written, the numbers stay the same whatever task is run again.
+            rows = materialize(sampled.withColumn("node", F.monotonically_increasing_id()))
+            shingles = self._screened_share * _total_size(rows)
+            unshared = unshared_counts(rows.select("node", "shingles"), shingles)
+            is_suspect = F.zeroifnull("unshared") <= self._threshold.spare(F.col("size"))
+            judged = rows.join(unshared, "node", "left").withColumn("is_suspect", is_suspect)
+            return scope.keep(judged.drop("shingles", "unshared"))
 
     def _ranked(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
         """A `RankedSet` for each suspect that shares enough of its shingles with other suspects."""
         wanted = F.broadcast(suspects) if is_small(suspects) else suspects
         suspected = texts.join(wanted, "identity").select("node", "text").dropDuplicates(["node"])
-        whole = materialize(shingle_sets(suspected, self._words).drop("fingerprint"))
-        shingles = _total_size(whole)
-        return materialize(ranked_sets(whole, shingles, self._threshold, self._max_matches))
+        with ScratchScope(texts.sparkSession) as scope:
+            whole = materialize(shingle_sets(suspected, self._words).drop("fingerprint"))
+            shingles = _total_size(whole)
+            return scope.keep(ranked_sets(whole, shingles, self._threshold, self._max_matches))
 
 
 def _total_size(sets: DataFrame) -> int:

@@ -5,14 +5,20 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.llm import jaccard
 from meterline.llm.jaccard import JaccardJoin
 from meterline.llm.jobs import near_duplicate_components
+from meterline.llm.neighbourhoods import Neighbourhoods
 from meterline.llm.prefixes import RankedSet, Threshold, TileJoin, rank_set
+from meterline.sources.scratch import scratch_root
 from tests.helpers import assert_matches_sql, assert_rows, table
 from tests.llm.samples import ODD_TEXTS, prose, text_table
 
@@ -119,3 +125,21 @@ def test_one_row_of_each_group_stays_also_with_odd_ids(spark):
 def test_a_threshold_out_of_range_is_refused(threshold):
     with pytest.raises(ValueError):
         JaccardJoin(threshold=threshold)
+
+
+def test_tables_of_shingles_are_freed_before_the_sets_meet(spark, monkeypatch):
+    def stored_columns():
+        files = set(scratch.rglob("*.parquet")) - earlier
+        return {name for file in files for name in pq.read_schema(file).names}
+
+    def watched(*arguments):
+        stored.update(stored_columns())
+        return Neighbourhoods(*arguments)
+
+    scratch, stored = Path(urlparse(scratch_root(spark)).path), set()
+    earlier = set(scratch.rglob("*.parquet"))
+    monkeypatch.setattr(jaccard, "Neighbourhoods", watched)
+    texts = [prose(1, 200), prose(1, 195), prose(2, 200), prose(2, 200), prose(3, 200)]
+    found = JaccardJoin().components(text_table(spark, texts)).drop("n_shingles")
+    assert_rows(found, enumerate([0, 0, 2, 2, 4]))
+    assert "shared" in stored and "shingles" not in stored
