@@ -53,32 +53,45 @@ def _with_volumes(graph: Graph, members: DataFrame) -> DataFrame:
     return look_up(members, volumes, "label", {"label": {"volume": "volume"}}, small=graph.is_small)
 
 
-def _assess(graph: Graph, send: Send, members: DataFrame, total: float) -> _Division:
-    """Score a division (node, label, degree, volume) and find each node's best move."""
+def _with_degrees(graph: Graph) -> Graph:
+    """The graph with each edge's `target_degree`, which no move changes."""
+    degrees, fetched = graph.outgoing("weight", "degree"), {"target": {"degree": "target_degree"}}
+    # Edges go both ways, so the nodes that send most also receive most.
+    edges = look_up(graph.edges, degrees, "node", fetched, small=graph.is_small, hot=graph.hubs)
+    return Graph(edges, graph.nodes)
+
+
+def _assess(send: Send, members: DataFrame, total: float) -> _Division:
+    """Score a division (node, label, degree, volume) and find each node's best move.
+
+    A node learns its degree from the edges and its label from its own link, so its ties to the
+    communities around it need not be joined with the members again.
+    """
     is_loop = F.col("source") == F.col("node")
     ties = (
         send(members)
-        .groupBy("node", F.col("label").alias("other"), F.col("volume").alias("other_volume"))
+        .withColumn("degree", F.coalesce("target_degree", "degree"))
+        .groupBy("node", "degree", "label", "volume")
         .agg(
+            F.bool_or("own").alias("stays"),
             _sum_where(~is_loop, F.col("weight")).alias("tie"),
             _sum_where(is_loop, F.col("weight")).alias("loop"),
         )
     )
-    fetched = {"node": {name: name for name in ("label", "degree", "volume")}}
-    # Edges go both ways, so the nodes that send most also receive most.
-    options = look_up(ties, members, "node", fetched, small=graph.is_small, hot=graph.hubs)
-
-    degree, volume, stays = F.col("degree"), F.col("volume"), F.col("other") == F.col("label")
-    others_there = F.col("other_volume") - F.when(stays, degree).otherwise(0)
+    degree, volume, stays = F.col("degree"), F.col("volume"), F.col("stays")
+    others_there = volume - F.when(stays, degree).otherwise(0)
     appeal = F.col("tie") - degree * others_there / total
+    offer = F.when(~stays, F.struct(appeal.alias("appeal"), "label"))
+    own_volume = _sum_where(stays, volume)
     # A node on its own moves only to a heavier community, or two such nodes would just swap.
-    heavier = F.struct("other_volume", "other") > F.struct("volume", "label")
-    may_move = ~stays & ((volume > degree) | heavier)
-    offer = F.when(may_move, F.struct(appeal.alias("appeal"), "other"))
+    heavier = F.struct("volume", "label") > F.struct("degree", "node")
+    best = F.when(own_volume > degree, F.max(offer)).otherwise(F.max(F.when(heavier, offer)))
     nodes = materialize(
-        options.groupBy("node", "label", "degree", "volume").agg(
-            F.max(offer)["other"].alias("move"),
-            (2 * (F.max(offer)["appeal"] - _sum_where(stays, appeal)) / total).alias("gain"),
+        ties.groupBy("node", "degree").agg(
+            F.max(F.when(stays, F.col("label"))).alias("label"),
+            own_volume.alias("volume"),
+            best["label"].alias("move"),
+            (2 * (best["appeal"] - _sum_where(stays, appeal)) / total).alias("gain"),
             _sum_where(stays, F.col("tie") + F.col("loop")).alias("inside"),
         )
     )
@@ -103,7 +116,7 @@ def _move_nodes(
         members = degrees.withColumns({"label": F.col("node"), "volume": F.col("degree")})
     else:
         members = _with_volumes(graph, checkpoint(degrees.join(start, "node")))
-    first = best = _assess(graph, send, members, total)
+    first = best = _assess(send, members, total)
     # Moves made at once can spoil each other. Then only one node in `thinning` gets to move,
     # down to the keenest alone, whose gain is certain.
     thinning = 1
@@ -114,7 +127,7 @@ def _move_nodes(
         moves = (F.col("gain") > 0) & (drawn | (F.col("node") == best.keenest_node))
         label = F.when(moves, F.col("move")).otherwise(F.col("label")).alias("label")
         members = _with_volumes(graph, best.nodes.select("node", label, "degree"))
-        trial = _assess(graph, send, members, total)
+        trial = _assess(send, members, total)
         gain = trial.modularity - best.modularity
         if gain <= 0:
             thinning *= 2
@@ -136,7 +149,7 @@ def find_communities(
     total = graph.edges.agg(F.sum("weight")).first()[0]
     levels, coarse = [], graph
     while total:
-        with coarse.messenger() as send:
+        with _with_degrees(coarse).messenger() as send:
             labels = _move_nodes(coarse, send, total, None if levels else start, min_gain)
         if labels is None:
             break
