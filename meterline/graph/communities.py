@@ -2,13 +2,15 @@
 
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes move to the
 neighbouring community that raises the modularity most; when that has stopped paying, each
-community becomes a node and the process repeats. Where that hardly beats the boroughs, the regions
-of the result are searched again with moves that may lose at first.
+community becomes a node and the process repeats. Where that hardly beats the boroughs, the
+communities are cut into ever finer pieces, which are annealed: they make moves that may lose at
+first. Every step runs on Spark, and a node gets as many moves in a large graph as in a small one.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.places import borough_of
-from meterline.graph.regions import redivide_regions
+from meterline.graph.pieces import ever_finer_pieces, uniform
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
 from meterline.operators.graphs import Graph, Send, both_ways, connected_components, follow_labels
@@ -36,6 +38,12 @@ WANTED_LEAD = 0.01
 THOROUGH_MIN_GAIN = 0.0001
 PATIENCE = 2
 
+# Annealing cools this many copies of a graph side by side, moving a share of the nodes at a time.
+# A heat is the loss that a node of the hottest copy readily takes, as a part of its degree.
+COPIES = 16
+MOVING_SHARE = 0.4
+HEATS = tuple(0.4 * 0.85**step for step in range(24))
+
 
 @dataclass(frozen=True)
 class _Division:
@@ -61,8 +69,8 @@ def _with_degrees(graph: Graph) -> Graph:
     return Graph(edges, graph.nodes)
 
 
-def _assess(send: Send, members: DataFrame, total: float) -> _Division:
-    """Score a division (node, label, degree, volume) and find each node's best move.
+def _ties(send: Send, members: DataFrame, total: float) -> DataFrame:
+    """Each node's `tie` to the communities around it and the one it `stays` in, and their `appeal`.
 
     A node learns its degree from the edges and its label from its own link, so its ties to the
     communities around it need not be joined with the members again.
@@ -78,9 +86,19 @@ def _assess(send: Send, members: DataFrame, total: float) -> _Division:
             _sum_where(is_loop, F.col("weight")).alias("loop"),
         )
     )
+    others_there = F.col("volume") - F.when(F.col("stays"), F.col("degree")).otherwise(0)
+    return ties.withColumn("appeal", F.col("tie") - F.col("degree") * others_there / total)
+
+
+def _score(total: float) -> Column:
+    """The modularity, as an aggregate over nodes with the weight they have `inside` their label."""
+    return F.sum(F.col("inside") / total - F.col("degree") * F.col("volume") / total**2)
+
+
+def _assess(send: Send, members: DataFrame, total: float) -> _Division:
+    """Score a division (node, label, degree, volume) and find each node's best move."""
+    ties, appeal = _ties(send, members, total), F.col("appeal")
     degree, volume, stays = F.col("degree"), F.col("volume"), F.col("stays")
-    others_there = volume - F.when(stays, degree).otherwise(0)
-    appeal = F.col("tie") - degree * others_there / total
     offer = F.when(~stays, F.struct(appeal.alias("appeal"), "label"))
     own_volume = _sum_where(stays, volume)
     # A node on its own moves only to a heavier community, or two such nodes would just swap.
@@ -96,7 +114,7 @@ def _assess(send: Send, members: DataFrame, total: float) -> _Division:
         )
     )
     totals = nodes.agg(
-        F.sum(F.col("inside") / total - degree * volume / total**2),
+        _score(total),
         _sum_where(F.col("gain") > 0, F.col("gain")),
         F.max_by("node", F.struct("gain", "node")),
     )
@@ -180,6 +198,65 @@ def modularity(graph: Graph, labels: DataFrame) -> float | None:
     return parts.agg(F.sum("inside") / total - F.sum(F.col("volume") ** 2) / total**2).first()[0]
 
 
+def _draw_moves(ties: DataFrame, heat: Column, seed: Column) -> DataFrame:
+    """Each node's `label` and a `move`, drawn with odds that grow with its appeal.
+
+    The choices are to stay, to join a neighbour and to found a new community. Taking the highest
+    appeal after adding Gumbel noise draws among them by Boltzmann's law.
+    """
+
+    def noise(choice: Column) -> Column:
+        return -heat * F.col("degree") * F.log(-F.log(uniform("node", choice, seed)))
+
+    stays, label = F.col("stays"), F.col("label")
+    drawn = F.max(F.struct((F.col("appeal") + noise(label)).alias("appeal"), label))
+    founds = noise(F.lit("alone")) > drawn["appeal"]
+    return ties.groupBy("node", "degree").agg(
+        F.max(F.when(stays, label)).alias("label"),
+        _sum_where(stays, F.col("volume")).alias("volume"),
+        F.when(founds, F.xxhash64("node", seed)).otherwise(drawn["label"]).alias("move"),
+        _sum_where(stays, F.col("tie") + F.col("loop")).alias("inside"),
+    )
+
+
+def _anneal(graph: Graph, start: DataFrame, seed: int) -> DataFrame:
+    """The best division (node, label) that any copy of the graph meets after leaving `start`."""
+
+    def copied(rows: DataFrame, *numbers: str) -> DataFrame:
+        rows = rows.withColumn("copy", F.explode(F.lit(list(range(COPIES)))))
+        renumbered = {name: F.col(name) * COPIES + F.col("copy") for name in numbers}
+        return rows.withColumns(renumbered).drop("copy")
+
+    total = graph.edges.agg(F.sum("weight")).first()[0]
+    edges = copied(_with_degrees(graph).edges, "source", "target")
+    copies, copy = Graph(edges, copied(graph.nodes, "node")), F.col("node") % COPIES
+    members = graph.outgoing("weight", "degree").join(start, "node")
+    members, met = materialize(copied(members, "node", "label")), []
+    with copies.messenger() as send:
+        for step, heat in enumerate(HEATS):
+            draw = F.lit(seed * len(HEATS) + step)
+            ties = _ties(send, _with_volumes(copies, members), total)
+            nodes = materialize(_draw_moves(ties, heat * (copy + 1) / COPIES, draw))
+            if step:
+                met += [(*own, nodes) for own in nodes.groupBy(copy).agg(_score(total)).collect()]
+            moves = uniform("node", draw) < MOVING_SHARE
+            label = F.when(moves, F.col("move")).otherwise(F.col("label")).alias("label")
+            members = nodes.select("node", label, "degree")
+    best, _, nodes = max(met, key=lambda own: (round(own[1], 12), own[0]))
+    return nodes.where(copy == best).select(F.expr(f"node div {COPIES}").alias("node"), "label")
+
+
+def _redivisions(graph: Graph, labels: DataFrame, seed: int) -> Iterator[DataFrame]:
+    """Other divisions, from annealing ever finer pieces of the communities and refining that."""
+    for pieces in ever_finer_pieces(graph, labels, seed):
+        with ScratchScope(labels.sparkSession) as steps:
+            nodes = pieces.select(F.col("label").alias("node")).distinct()
+            annealed = _anneal(Graph(_merged(graph.relabelled_edges(pieces)), nodes), labels, seed)
+            start = follow_labels([pieces, annealed])
+            found = steps.keep(find_communities(graph, start, THOROUGH_MIN_GAIN))
+        yield found
+
+
 def _best_division(graph: Graph, boroughs: DataFrame) -> tuple[DataFrame, float | None]:
     """Communities and their modularity, searched for until they beat the boroughs."""
     labels = find_communities(graph)
@@ -196,7 +273,10 @@ def _best_division(graph: Graph, boroughs: DataFrame) -> tuple[DataFrame, float
     seeds, fruitless = count(), 0
     while reached < baseline + WANTED_LEAD and fruitless < PATIENCE:
         before = reached
-        labels, reached = better(_connected(graph, redivide_regions(graph, labels, next(seeds))))
+        for found in _redivisions(graph, labels, next(seeds)):
+            labels, reached = better(found)
+            if reached >= baseline + WANTED_LEAD:
+                break
         fruitless = 0 if reached > before else fruitless + 1
     if reached < baseline + WANTED_LEAD:
         log.warning("the best areas found score %s, and the boroughs %s", reached, baseline)

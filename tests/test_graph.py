@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.functions.geometry import CITY
 from meterline.graph.communities import location_communities, service_areas
@@ -175,6 +176,19 @@ def test_a_ring_is_divided_better_than_single_moves_can(spark):
     assert service_areas(route_table(spark, routes))[1] == pytest.approx(0.2843, abs=1e-4)
 
 
+def test_a_ring_of_large_communities_is_divided_as_well_as_a_small_one(spark):
+    names = [f"{'NS'[n // 4]},{n}" for n in range(8)]
+    routes = [(names[n], names[(n + 1) % 8]) for n in range(8) for _ in range(21 - n % 2)]
+    ring = spark.range(100_000).crossJoin(route_table(spark, routes)).drop("id")
+    # One more address on every other zone makes the first moves pair the zones, which falls short.
+    zones = table(spark, "zone string, n int", [(names[n], 30_000 + n % 2) for n in range(8)])
+    zones = zones.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    areas, reached = service_areas(ring.union(zones.select("zone", F.concat_ws(" ", "zone", "n"))))
+    sizes = sorted(size for _, size in areas.groupBy("community").count().collect())
+    assert reached == pytest.approx(1 - 6_100_000 / 16_640_004 - (4 + 9 + 9) / 64)
+    assert [size // 30_000 for size in sizes] == [2, 3, 3]
+
+
 def divisions(size):
     labellings = [[0]]
     for _ in range(size - 1):
