@@ -59,9 +59,11 @@ def find_secrets(
     the leftmost that do not overlap; different kinds may overlap. A null text has no secrets, and
     every row is scanned on its own.
 
-    Each run of at least `min_token` letters, digits and `+/_-` takes the randomness tests. Of the
-    runs that a document reports, about `false_discovery_rate` at most are ordinary, so one with
-    many such runs needs stronger evidence for each.
+    Each run of at least `min_token` letters, digits and `+/_-` takes the randomness tests. No key
+    has both one of `+/` and one of `_-`, so such a run is tested by its maximal base64 and
+    base64url stretches of that length, which may overlap. Of the tokens that a document reports,
+    about `false_discovery_rate` at most are ordinary, so one with many tokens needs stronger
+    evidence for each.
     """
     text = or_empty(column(text_column))
     found = [_located(text, rule) for rule in rules]
@@ -117,6 +119,24 @@ def _located(text: Column, rule: Rule) -> Column:
     return let(F.regexp_extract_all(text, pattern, rule.group), spans)
 
 
+def _tokens(text: Column, min_token: int) -> Column:
+    """The spans that may be keys: whole runs, or their stretches if no one alphabet spells them."""
+
+    def runs(within: Column, signs: str) -> Column:
+        return _located(within, Rule(RANDOM, f"[A-Za-z0-9{signs}]{{{min_token},}}={{0,2}}"))
+
+    def spelt(run: Column) -> Column:
+        def placed(part: Column) -> Column:
+            start, end = (run["start"] + part[border] for border in ("start", "end"))
+            return record(start=start, end=end, value=part["value"])
+
+        value = run["value"]
+        stretches = F.transform(F.concat(runs(value, "+/"), runs(value, "_-")), placed)
+        return F.when(value.rlike("[+/]") & value.rlike("[_-]"), stretches).otherwise(F.array(run))
+
+    return F.flatten(F.transform(runs(text, "+/_-"), spelt))
+
+
 def _random_tokens(text: Column, min_token: int, rate: float) -> Column:
     def tested(span: Column) -> Column:
         return record(span=span, p=let(F.btrim(span["value"], F.lit("=")), p_ordinary))
@@ -125,8 +145,7 @@ def _random_tokens(text: Column, min_token: int, rate: float) -> Column:
         cutoff = discovery_cutoff(tests["p"], rate)
         return let(cutoff, lambda most: F.filter(tests, lambda test: test["p"] <= most))["span"]
 
-    tokens = _located(text, Rule(RANDOM, f"[A-Za-z0-9+/_-]{{{min_token},}}={{0,2}}"))
-    return let(F.transform(tokens, tested), discoveries)
+    return let(F.transform(_tokens(text, min_token), tested), discoveries)
 
 
 def _merged_borders(spans: Column) -> Column:

@@ -90,6 +90,22 @@ def test_the_battery_finds_random_keys_and_leaves_ordinary_tokens(spark):
     assert sum(found) > 0.97 * len(keys)
 
 
+def test_keys_are_found_in_runs_that_mix_the_signs_of_two_alphabets(spark):
+    # The keys and addresses are made up for the test.
+    key = "".join(random.Random(0).choices(ALPHABETS["base62"], k=40))
+    cases = [
+        ("é example.com/api-v2/keys/", key, " ."),
+        ("😀 backup_", f"{key[:14]}+{key[14:28]}/{key[28:]}==", ""),
+        ("example.com/reset/", f"{key[:14]}-{key[14:28]}_{key[28:]}", "/confirm"),
+    ]
+    path = "usr/local/share/applications/state-of-the-art-results-2024"
+    *rows, ordinary = scanned(spark, [*map("".join, cases), path])
+    for row, (before, secret, _) in zip(rows, cases, strict=True):
+        assert ("random", len(before), len(before + secret)) in row["secrets"]
+        assert key[:14] not in row["clean"] and key[28:] not in row["clean"]
+    assert (ordinary["secrets"], ordinary["clean"]) == ([], path)
+
+
 def test_longer_random_tokens_give_stronger_evidence(spark):
     key = "".join(random.Random(0).choices(ALPHABETS["base64"], k=80))
     tokens = table(spark, "token string", [(key[:20],), (key[:40],), (key,), ("not spelt!",)])
