@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 MIN_GAIN = 0.003
 
 # Areas should beat the boroughs by this much. Until they do, the search goes on by finer means,
-# and ends only when so many searches of regions in a row have gained nothing.
+# and ends only when so many searches of pieces in a row have gained nothing.
 WANTED_LEAD = 0.01
 THOROUGH_MIN_GAIN = 0.0001
 PATIENCE = 2

@@ -15,11 +15,20 @@ from meterline.graph.communities import location_communities, service_areas
 from meterline.graph.interpolation import estimate_points, infer_missing_coordinates
 from meterline.graph.nearby import group_nearby, merge_nearby_addresses
 from meterline.graph.pagerank import location_pagerank, rank_locations
-from meterline.graph.regions import anneal
 from meterline.graph.travel_times import fastest_travel_times, times_from_busiest
 from meterline.schema import GAZETTEER_SCHEMA
+from meterline.session import session_settings
 from tests.helpers import assert_rows, rows_of, sql_rows, table
 
+# On a handful of rows, compiling and replanning a step takes longer than running it.
+TINY_TABLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -197,14 +206,18 @@ def divisions(size):
 
 
 @pytest.mark.parametrize("seed", range(10))
-def test_annealing_finds_the_best_division_of_a_small_graph(seed):
+def test_areas_are_the_best_division_if_none_has_the_wanted_lead(spark, monkeypatch, seed):
+    monkeypatch.setattr("meterline.graph.communities.WANTED_LEAD", math.inf)
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandas", None)
     draw = random.Random(seed)
-    _, weights = weight_matrix([draw.sample(range(5 + seed % 5), 2) for _ in range(25)])
+    routes = [[f"N,{n}" for n in draw.sample(range(5 + seed % 5), 2)] for _ in range(25)]
+    names, weights = weight_matrix(routes)
     weights += weights.T
-    edges = [(*ends, weights[*ends]) for ends in np.argwhere(weights).tolist()]
-    found = anneal(edges, dict.fromkeys(range(len(weights)), 0), weights.sum(), seed)
+    with session_settings(spark, TINY_TABLES):
+        areas, _ = service_areas(route_table(spark, routes))
+    found = [names.index(community) for *_, community in rows_of(areas)]
     best = max(modularity(weights, labels) for labels in divisions(len(weights)))
-    assert modularity(weights, list(found.values())) == pytest.approx(best)
+    assert modularity(weights, found) == pytest.approx(best)
 
 
 def assert_places(places, points):
