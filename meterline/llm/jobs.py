@@ -67,7 +67,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long")
 
     by_rule = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *[counted(rule.kind).alias(f"n_{rule.kind}") for rule in RULES],
         F.sha2(listed(by_rule), 256).alias("base_sha256"),

@@ -48,6 +48,7 @@ def find_secrets(
     documents: DataFrame,
     *,
     rules: Sequence[Rule] = RULES,
+    whole_matches: bool = False,
     min_token: int = 20,
     false_discovery_rate: float = 0.05,
     text_column: str = "text",
@@ -57,7 +58,8 @@ def find_secrets(
     It lists the `kind`, `start` and exclusive `end` of each secret in the whole text, in code
     points, by start and then in the order of the rules, with `random` last. A rule's matches are
     the leftmost that do not overlap; different kinds may overlap. A null text has no secrets, and
-    every row is scanned on its own.
+    every row is scanned on its own. A span covers the rule's group, which is the part to redact,
+    or with `whole_matches` all of the match, such as an assignment from its name on.
 
     Each run of at least `min_token` letters, digits and `+/_-` takes the randomness tests. No key
     has both one of `+/` and one of `_-`, so such a run is tested by its maximal base64 and
@@ -66,7 +68,7 @@ def find_secrets(
     evidence for each.
     """
     text = or_empty(column(text_column))
-    found = [_located(text, rule) for rule in rules]
+    found = [_located(text, rule, whole_matches) for rule in rules]
     found.append(_random_tokens(text, min_token, false_discovery_rate))
     kinds = F.lit([*(rule.kind for rule in rules), RANDOM])
 
@@ -96,8 +98,8 @@ def redacted(text: Column, secrets: Column, placeholder: str = "<redacted>") ->
     return F.when(F.size(secrets) > 0, cut).otherwise(text)
 
 
-def _located(text: Column, rule: Rule) -> Column:
-    """The `start`, `end` and `value` of each of a rule's secrets.
+def _located(text: Column, rule: Rule, whole_matches: bool = False) -> Column:
+    """The `start`, `end` and `value` of each of a rule's secrets, or of the match that holds it.
 
     Spark does not say where a pattern matches. Adding up the lengths of the matches and of the
     stretches between them does.
@@ -111,8 +113,8 @@ def _located(text: Column, rule: Rule) -> Column:
         matches = F.regexp_extract_all(text, pattern, 0) if rule.group else values
         before = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running_totals(F.zip_with(before, matches, lambda a, b: F.length(a) + F.length(b)))
-        located = F.zip_with(ends, values, ending_at)
-        long_enough = F.filter(located, lambda span: F.length(span["value"]) >= rule.min_length)
+        located = F.zip_with(ends, matches if whole_matches else values, ending_at)
+        long_enough = F.filter(located, lambda _, at: F.length(values[at]) >= rule.min_length)
         # Most texts have no match, and are not scanned a second time.
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
 

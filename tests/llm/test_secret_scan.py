@@ -33,14 +33,14 @@ ORDINARY = [
 ]
 
 
-def plain_secrets(text):
+def plain_secrets(text, whole_matches=False):
     rules = [
         ("assign", ASSIGN, 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -119,10 +119,27 @@ def test_the_cutoff_is_that_of_benjamini_and_hochberg(spark):
     assert [row[0] for row in cutoffs.collect()] == [0.04, None, 0.03, None]
 
 
+def test_the_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["😀 Token = '" + "a" * 32 + "'", "password=1234567 secret:12345678", None]
+    text_table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = scan_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, spans in zip(rows, ["assign:2:43,hex:11:43", "assign:17:32", ""], strict=True):
+        assert row["spans"] == spans
+        assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_whole_matches_are_those_of_plain_patterns(spark, jumbled):
+    documents = text_table(spark, [row["text"] for row in jumbled])
+    for row in find_secrets(documents, whole_matches=True).collect():
+        by_rule = [tuple(secret) for secret in row["secrets"] if secret["kind"] != "random"]
+        assert by_rule == plain_secrets(row["text"], whole_matches=True)
+
+
 def test_the_job_digests_the_rules_secrets_without_python(spark, training_dir):
     expected = []
     for row in sample_rows(training_dir, "documents"):
-        secrets = plain_secrets(row["text"])
+        secrets = plain_secrets(row["text"], whole_matches=True)
         counts = [sum(secret[0] == kind for secret in secrets) for kind in KINDS]
         listed = ",".join("{}:{}:{}".format(*secret) for secret in secrets)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
