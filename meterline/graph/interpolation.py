@@ -4,6 +4,9 @@ Each such place is put at the trip-weighted mean of its neighbours. For all of t
 is a sparse, symmetric linear system per axis. It is solved by conjugate gradients in the form of
 Chronopoulos and Gear, which needs one global sum per step, with two passes of averaging as the
 preconditioner. Averaging alone would take n² steps on a chain of n places.
+
+Every step moves the values of all the places in the system. Those with few neighbours, such as
+most street addresses, are therefore eliminated beforehand and placed afterwards.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.geometry import CITY, Area
 from meterline.functions.places import is_known_address
+from meterline.graph.elimination import eliminate, merge_ties, substitute
 from meterline.graph.routes import number_locations, route_weights
 from meterline.operators.cleaning import distinct_records
 from meterline.operators.graphs import Graph, Send, both_ways, own
@@ -110,27 +114,39 @@ def _aliased(columns: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def _offsets(ties: DataFrame) -> DataFrame:
+    """Solve a system of ties by iteration, for the nodes that are connected to an anchor."""
+    axes = [_Axis(name) for name in AXES]
+    from_anchor = F.col("source").isNull()
+    start = {"degree": F.sum("weight"), "reached": F.bool_or(from_anchor)}
+    for axis in axes:
+        zero = F.lit(0.0)
+        pull = F.coalesce(F.sum(axis.name), zero)
+        start |= axis.named(offset=zero, residual=pull, direction=zero, effect=zero)
+    state = checkpoint(ties.groupBy(F.col("target").alias("node")).agg(*_aliased(start)))
+    graph = Graph(ties.where(~from_anchor).select("source", "target", "weight"), state)
+    offsets = [axis["offset"].alias(axis.name) for axis in axes]
+    with graph.messenger() as send:
+        return _solve(send, state, axes).where("reached").select("node", *offsets)
+
+
 def interpolate(edges: DataFrame, anchors: DataFrame, origin: tuple[float, float]) -> DataFrame:
     """The points of the nodes that are no anchors but are connected to one, along weighted edges.
 
     Points are computed as offsets from `origin`, which should lie near them, to spare precision.
     """
-    axes = [_Axis(name) for name in AXES]
     fetched = {"source": dict(zip(AXES, AXES, strict=True)), "target": {"node": "anchored_target"}}
-    inward = materialize(
-        look_up(both_ways(edges), anchors, "node", fetched).where(F.col("anchored_target").isNull())
+    inward = look_up(both_ways(edges), anchors, "node", fetched)
+    centres = dict(zip(AXES, origin, strict=True))
+    ties = inward.where(F.col("anchored_target").isNull()).select(
+        F.when(F.col(AXES[0]).isNull(), F.col("source")).alias("source"),
+        "target",
+        "weight",
+        *[(F.col("weight") * (F.col(name) - centres[name])).alias(name) for name in AXES],
     )
-    from_anchor = F.col(AXES[0]).isNotNull()
-    start = {"degree": F.sum("weight"), "reached": F.bool_or(from_anchor)}
-    for axis, centre in zip(axes, origin, strict=True):
-        zero = F.lit(0.0)
-        pull = F.coalesce(F.sum(F.col("weight") * (F.col(axis.name) - centre)), zero)
-        start |= axis.named(offset=zero, residual=pull, direction=zero, effect=zero)
-    state = checkpoint(inward.groupBy(F.col("target").alias("node")).agg(*_aliased(start)))
-    graph = Graph(inward.where(~from_anchor).select("source", "target", "weight"), state)
-    points = [(a["offset"] + centre).alias(a.name) for a, centre in zip(axes, origin, strict=True)]
-    with graph.messenger() as send:
-        return _solve(send, state, axes).where("reached").select("node", *points)
+    core, passes = eliminate(materialize(merge_ties(ties, AXES)), AXES)
+    offsets = substitute(_offsets(core), passes, AXES)
+    return offsets.withColumns({name: F.col(name) + centres[name] for name in AXES})
 
 
 def estimate_points(trips: DataFrame, gazetteer: DataFrame, area: Area = CITY) -> DataFrame:

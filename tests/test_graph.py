@@ -16,6 +16,7 @@ from meterline.graph.interpolation import estimate_points, infer_missing_coordin
 from meterline.graph.nearby import group_nearby, merge_nearby_addresses
 from meterline.graph.pagerank import location_pagerank, rank_locations
 from meterline.graph.travel_times import fastest_travel_times, times_from_busiest
+from meterline.operators.graphs import Graph
 from meterline.schema import GAZETTEER_SCHEMA
 from meterline.session import session_settings
 from tests.helpers import assert_rows, rows_of, sql_rows, table
@@ -143,6 +144,26 @@ def test_points_spread_along_chains_but_not_to_islands(spark):
     assert_interpolated(estimates, routes, anchors)
 
 
+def test_places_with_few_neighbours_are_placed_without_iterating(spark, monkeypatch):
+    zones = [f"zone {n}" for n in range(5)]
+    routes = [*itertools.combinations(zones, 2), ("west", zones[0]), (zones[1], "east")]
+    for n in range(60):
+        ends = [*(zones * 2)[n % 5 :][: n % 4], *["west", "east"][: n % 3], f"yard {n}"]
+        routes += [(f"house {n}", end) for end in ends] + [(ends[0], f"house {n}")] * (n % 7)
+    anchors = {"west": (-31.7, 44.4), "east": (-31.1, 44.8)}
+    gazetteer = table(spark, GAZETTEER_SCHEMA, [(name, *point) for name, point in anchors.items()])
+    sizes, messenger = [], Graph.messenger
+
+    def noting_size(graph):
+        sizes.append(graph.size)
+        return messenger(graph)
+
+    monkeypatch.setattr(Graph, "messenger", noting_size)
+    monkeypatch.setattr("meterline.graph.elimination.MIN_LINKS_PER_TASK", 25)
+    assert_interpolated(estimate_points(route_table(spark, routes), gazetteer), routes, anchors)
+    assert sizes == [len(zones)]
+
+
 def modularity(weights, labels):
     together = np.equal.outer(labels, labels)
     degrees = weights.sum(axis=1)
