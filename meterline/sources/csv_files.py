@@ -21,8 +21,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
-# A file whose fields may hold line breaks is read by one task, so files are kept moderate.
-ROWS_PER_FILE = 2_000_000
+# A file whose fields may hold line breaks is read by one task. With rows of up to 500 bytes, this
+# many stay within the 128 MB that Spark gives a task of a scan.
+ROWS_PER_FILE = 250_000
 
 _NESTED = (ArrayType, MapType, StructType)
 

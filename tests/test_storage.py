@@ -14,6 +14,7 @@ from meterline.operators.cleaning import nan_to_null
 from meterline.plans.load import load_archive
 from meterline.quality.reconciliation import reconcile, repair
 from meterline.schema import TRIP_SCHEMA
+from meterline.sources.csv_files import read_csv_text, write_csv
 from meterline.sources.outputs import SCHEMA_FILE, Output
 from meterline.sources.paths import SharedPath
 from meterline.sources.scratch import (
@@ -95,6 +96,13 @@ def test_a_record_is_never_cut_to_fit_its_header(spark, tmp_path, line):
         read_typed_csv(spark, str(tmp_path), TRIP_SCHEMA).select("vendor").collect()
 
 
+def test_no_task_reads_more_csv_than_a_scan_partition_holds(spark, tmp_path):
+    rows = spark.range(800_000, numPartitions=1).selectExpr("id", "repeat('x', 170) AS note")
+    write_csv(rows, str(tmp_path / "rows"))
+    assert max(path.stat().st_size for path in tmp_path.rglob("*.csv")) <= 128 * 1024 * 1024
+    assert read_csv_text(spark, str(tmp_path / "rows"), line_breaks=True).count() == 800_000
+
+
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("meterline.sources.stored_table.FOLDERS_PER_MERGE", 3)
     stored = StoredTable(spark, tmp_path)
