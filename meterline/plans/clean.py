@@ -14,6 +14,7 @@ from meterline.operators.encoding import (
     BOOKED,
     CATEGORY,
     FITTED_DOMAINS,
+    domain_codes,
     encode,
     encode_flags,
     fixed_code,
@@ -59,6 +60,10 @@ INFER = "infer"
 # Saved beside the code table. Readers of the folder pass over names that start like this.
 BAD_VALUES_FILE = "_bad_values.json"
 
+# Plain CSV takes several times the space of the records. A batch of more than this, which is about
+# what a spreadsheet can open, has its trips compressed.
+PLAIN_CSV_RECORDS = 1_000_000
+
 
 def cleaned_output(spark: SparkSession, path: str, file_format: str = "csv") -> Output:
     """Where cleaning saves. Codes mean nothing without their table, so the two count as one."""
@@ -79,8 +84,8 @@ def encode_vendor_and_flags(trips: DataFrame, vendors: Sequence[str]) -> DataFra
     return encode_flags(one_hot(trips, "vendor", vendors, reserved=(BOOKED, *LOADED_COLUMNS)))
 
 
-def take_stock(records: DataFrame) -> tuple[DataFrame, list[str], dict[str, int]]:
-    """From one scan: the code table, the sorted vendors and the counts of bad times and flags."""
+def take_stock(records: DataFrame) -> tuple[DataFrame, list[str], int, dict[str, int]]:
+    """From one scan: the code table, the sorted vendors, and counts of records and bad values."""
     flag = "store_and_fwd_flag"
     readings = {
         "pickup_times": (PICKUP_TIME, parse_time(PICKUP_TIME)),
@@ -102,15 +107,17 @@ def take_stock(records: DataFrame) -> tuple[DataFrame, list[str], dict[str, int]
         .count()
     )
     categories = counts.where(gets_code).select(*CATEGORY)
-    codes, others = side_by_side(
+    codes, others, (size,) = side_by_side(
         records.sparkSession,
         lambda: checkpoint(with_fixed_codes(number_categories(categories))),
         counts.where(~gets_code).collect,
+        # Each record has one rate type, if only null.
+        domain_codes(counts, "rate_type").agg(F.sum("count")).first,
     )
     vendors = sorted(value for domain, value, _ in others if domain == "vendor")
     no_faults = {f"{fault}_{kind}": 0 for kind in readings for fault in ("missing", "invalid")}
     found = {value: rows for domain, value, rows in others if domain == "fault"}
-    return codes, vendors, no_faults | found
+    return codes, vendors, size or 0, no_faults | found
 
 
 def clean(
@@ -129,13 +136,14 @@ def clean(
     to be known beforehand comes from one scan of some columns of the raw records.
     """
     records = checked_records(raw, time_format)
-    codes, own_vendors, bad_values = take_stock(records)
+    codes, own_vendors, size, bad_values = take_stock(records)
     vendors = own_vendors if vendors is None else vendors
     invalid = {kind: n for kind, n in bad_values.items() if n and kind.startswith("invalid")}
     if strict and invalid:
         raise ValueError(f"the records hold values that cleaning would lose: {invalid}")
     encoded = encode(prepared_trips(records), codes, skewed_like=records)
-    output.save(encode_vendor_and_flags(encoded, vendors), codes)
+    gzip = ["trips"] if size > PLAIN_CSV_RECORDS else []
+    output.save(encode_vendor_and_flags(encoded, vendors), codes, gzip=gzip)
     save_figures(output.spark, str(output.folder("codes") / BAD_VALUES_FILE), bad_values)
     return bad_values
 

@@ -25,11 +25,16 @@ _DIALECT = {
 # many stay within the 128 MB that Spark gives a task of a scan.
 ROWS_PER_FILE = 250_000
 
+# The fastest level gains most of what gzip can, for a fraction of the time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _NESTED = (ArrayType, MapType, StructType)
 
 
-def write_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of RFC 4180 files, each with a header.
+def write_csv(
+    table: DataFrame, folder: str, partition_by: Sequence[str] = (), gzip: bool = False
+) -> None:
+    """Write a new folder of RFC 4180 files, each with a header, as `.csv.gz` if `gzip` is set.
 
     Null is an empty field and empty text is `""`. Times keep their microseconds, and nested
     columns are written as JSON.
@@ -37,7 +42,7 @@ def write_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     times = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
     flat = nested_as_json(table).withColumns({name: column(name).cast("string") for name in times})
     writer = flat.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(folder)
+    writer.options(**(_GZIP if gzip else {})).partitionBy(*partition_by).csv(folder)
 
 
 def nested_as_json(table: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,11 +72,15 @@ class Output:
             return read_csv(self.spark, str(folder), schema)
         return self.spark.read.schema(schema).parquet(str(folder))
 
-    def save(self, *frames: DataFrame) -> Output:
-        """Save a new version from one frame per table. The tables are written side by side."""
+    def save(self, *frames: DataFrame, gzip: Collection[str] = ()) -> Output:
+        """Save a new version from one frame per table. The tables are written side by side.
+
+        `gzip` names the tables to compress if they are saved as CSV. Parquet always is compressed.
+        """
         version = self._next_version()
         named = zip(self.tables, frames, strict=True)
-        side_by_side(self.spark, *[partial(self.write, rows, version / n) for n, rows in named])
+        writes = [partial(self.write, rows, version / name, name in gzip) for name, rows in named]
+        side_by_side(self.spark, *writes)
         return self
 
     def save_once(self, compute: Callable[[], Sequence[DataFrame]]) -> bool:
@@ -86,10 +90,10 @@ class Output:
         self.save(*compute())
         return True
 
-    def write(self, rows: DataFrame, folder: SharedPath) -> None:
+    def write(self, rows: DataFrame, folder: SharedPath, gzip: bool = False) -> None:
         """Write one table of a new version and mark it complete."""
         if self.file_format == "csv":
-            write_csv(rows, str(folder))
+            write_csv(rows, str(folder), gzip=gzip)
         else:
             rows.write.parquet(str(folder))
         (folder / SCHEMA_FILE).write_text(rows.schema.json())

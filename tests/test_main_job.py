@@ -1,5 +1,6 @@
 """The stages of the main job together: from the command line, after stops, and month by month."""
 
+import gzip
 import json
 import uuid
 from pathlib import Path
@@ -176,6 +177,19 @@ def test_cleaning_reports_bad_times_and_is_done_once(spark, tmp_path):
     assert not clean_once(raw, output)
 
 
+def test_a_large_batch_is_saved_as_the_same_csv_compressed(spark, tmp_path, monkeypatch):
+    raw = raw_table(spark, [trip(), trip(rate_type=None), trip(do_location='É"a\nst,Dock')])
+    small, large = (cleaned_output(spark, tmp_path / name) for name in ("small", "large"))
+    for output, most in ((small, 3), (large, 2)):
+        monkeypatch.setattr("meterline.plans.clean.PLAIN_CSV_RECORDS", most)
+        clean(raw, output)
+    plain = [path.read_bytes() for path in tmp_path.glob("small/*/trips/*.csv")]
+    packed = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("large/*/trips/part-*")]
+    assert plain and sorted(b"".join(packed).splitlines()) == sorted(b"".join(plain).splitlines())
+    for name in small.tables:
+        assert rows_of(large.read(name)) == rows_of(small.read(name))
+
+
 def test_strict_cleaning_fails_unless_it_can_read_every_time(spark, tmp_path):
     raw = raw_table(spark, [trip(lpep_pickup_datetime="Mar 12, 2023 02:30 AM")])
     output = cleaned_output(spark, tmp_path)

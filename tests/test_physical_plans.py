@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterline.jobs import all_jobs
@@ -88,6 +89,21 @@ def test_cleaning_scans_the_raw_records_twice(spark, tmp_path):
     assert rows_read.value == 2 * 10
 
 
+def test_a_partitioned_load_opens_a_file_per_label_instead_of_sorting(spark, monkeypatch):
+    setting, save = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.saveAsTable
+    open_files = []
+
+    def noting_setting(writer, *arguments, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noting_setting)
+    warehouse = CatalogWarehouse.scratch(spark)
+    warehouse.load("rows", spark.range(200, numPartitions=1), (F.col("id") % 70).cast("string"))
+    assert 12 <= open_files[0] < 70 and spark.conf.get(setting) == "0"
+    assert rows_of(warehouse.read("rows")) == [(number,) for number in range(200)]
+
+
 def test_the_report_reads_the_loaded_table_only_after_its_own_load(spark, tmp_path, monkeypatch):
     formats_read = []
 
